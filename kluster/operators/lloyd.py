@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from kluster import workdir
 from kluster.operators.vectors import MARKER_BUCKET, VectorSpace
@@ -60,9 +61,13 @@ def init_centroids(space: VectorSpace, k: int, seed: int = 42) -> DataFrame:
     if len(rows) < k:
         raise ValueError(f"k={k} but only {len(rows)} distinct vectors")
     spark = space.members.sparkSession
+    m = space.members.schema
+    schema = T.StructType(
+        [T.StructField("cluster", T.IntegerType())]
+        + [T.StructField(f, m[f].dataType) for f in ("member", "signature", "file_path", "line_no")]
+    )
     return spark.createDataFrame(
-        [(i, r.member, r.signature, r.file_path, r.line_no) for i, r in enumerate(rows)],
-        "cluster int, member bigint, signature string, file_path string, line_no bigint",
+        [(i, r.member, r.signature, r.file_path, r.line_no) for i, r in enumerate(rows)], schema
     )
 
 
@@ -291,3 +296,30 @@ def _trace_row(r: int, scored: DataFrame, prev_assign: DataFrame | None, k: int)
         cur = marker.select("member", F.col("cluster").alias("now"))
         moved = cur.join(prev_assign, "member").where(F.col("now") != F.col("cluster")).count()
     return {"round": r, "wsse": wsse, "moved": moved, "empty_clusters": empty}
+
+
+# ---------------------------------------------------------------------------
+# scoring new documents against fixed centroids
+
+
+def nearest_centroids(vectors: DataFrame, ids: DataFrame, key: str, centroids: DataFrame, k: int, broadcast_ok: bool = True) -> DataFrame:
+    """Nearest of k fixed centroids for every document: ``key, cluster, sq_dist``.
+
+    ``vectors`` is long form (``key, bucket, val``) and ``ids`` lists every
+    document, so one without any bucket still gets the centroid nearest the
+    origin.  Buckets a document has that no centroid has still add their
+    squared values.  Same nearest rule as the Lloyd rounds.
+    """
+    norms = centroid_norms(centroids, k)
+    wide = _wide(centroids, k)
+    if broadcast_ok:
+        wide = F.broadcast(wide)
+    per_doc = vectors.join(wide, "bucket", "left").groupBy(key).agg(
+        F.sum(F.col("val") * F.col("val")).alias("x2"),
+        *[F.sum(F.col("val") * F.coalesce(F.col(f"v{c}"), F.lit(0.0))).alias(f"d{c}") for c in range(k)],
+    )
+    scored = ids.select(key).join(per_doc, key, "left")
+    x2 = F.coalesce(F.col("x2"), F.lit(0.0))
+    sq = [F.greatest(x2 + F.lit(norms[c]) - 2.0 * F.coalesce(F.col(f"d{c}"), F.lit(0.0)), F.lit(0.0)) for c in range(k)]
+    best = _nearest(sq)
+    return scored.select(key, best.alias("b")).select(key, F.col("b.cluster").alias("cluster"), F.col("b.sq_dist").alias("sq_dist"))

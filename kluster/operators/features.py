@@ -52,21 +52,16 @@ def idf_expr(m: F.Column, df: F.Column) -> F.Column:
     return F.log((m.cast("double") + 1.0) / (df.cast("double") + 1.0))
 
 
-def fit_idf(counts: DataFrame, num_docs: DataFrame | int) -> DataFrame:
+def fit_idf(counts: DataFrame, num_docs: int) -> DataFrame:
     """Document frequency and IDF per occupied bucket.
 
     ``counts`` is long-form term counts with a ``bucket`` column and one row
     per document and bucket.  ``num_docs`` is the number of documents ``m``,
-    all of them, documents without tokens included; it may be given as a
-    one-row DataFrame with column ``m`` so the count stays on the executors.
+    all of them, documents without tokens included.
     """
     df = counts.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
-    if isinstance(num_docs, int):
-        m = F.lit(num_docs).cast("bigint")
-        return df.select("bucket", "df", idf_expr(m, F.col("df")).alias("idf"))
-    # one-row table: a broadcast nested-loop join of a single row
-    joined = df.crossJoin(F.broadcast(num_docs.select("m")))
-    return joined.select("bucket", "df", idf_expr(F.col("m"), F.col("df")).alias("idf"))
+    m = F.lit(int(num_docs)).cast("bigint")
+    return df.select("bucket", "df", idf_expr(m, F.col("df")).alias("idf"))
 
 
 def tfidf(counts: DataFrame, idf: DataFrame) -> DataFrame:

@@ -116,7 +116,7 @@ def build_space(
 
     idf = None
     if mode == "T":
-        m = lines.select(F.count(F.lit(1)).alias("m"))
+        m = lines.count()
         idf = fit_idf(counts, m)
         # at most one row per bucket of the feature space
         idf_side = idf.select("bucket", "idf")

@@ -54,7 +54,7 @@ def term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _counts_and_m(spark, tables_dir):
     lines = read_corpus_table(spark, f"{tables_dir}/review_lines.parquet")
     counts = feat.term_counts(lines, LINE_KEY)
-    m = lines.select(F.count(F.lit(1)).alias("m"))
+    m = lines.count()
     return counts, m
 
 
@@ -238,7 +238,7 @@ def cluster_feature_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = corpus(spark, tables_dir)
     run = lloyd_run(lines, "W", K, ITERATIONS, SEED)
     counts = feat.term_counts(lines, ["doc_id"])
-    m = lines.select(F.count(F.lit(1)).alias("m"))
+    m = lines.count()
     weights = feat.tfidf(counts, feat.fit_idf(counts, m))
     labelled = weights.join(run.assignments.select("doc_id", "cluster"), "doc_id")
     return labelled.groupBy("cluster", "bucket").agg(

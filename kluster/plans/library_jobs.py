@@ -40,7 +40,7 @@ class LibraryRun:
 def tfidf_long(lines: DataFrame, key: str = "doc_id", text_col: str = "value", num_features: int = NUM_FEATURES):
     """``(counts, weights)`` long tables with IDF over all given documents."""
     counts = feat.term_counts(lines, [key], text_col, num_features)
-    m = lines.select(F.count(F.lit(1)).alias("m"))
+    m = lines.count()
     weights = feat.tfidf(counts, feat.fit_idf(counts, m))
     return counts, weights
 

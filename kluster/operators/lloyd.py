@@ -84,19 +84,20 @@ def seed_centroids(space: VectorSpace, seeds: DataFrame) -> DataFrame:
 
 
 def _wide(centroids: DataFrame, k: int) -> DataFrame:
-    """Centroids as one row per bucket with k value columns ``v0..v{k-1}``."""
-    return centroids.groupBy("bucket").agg(
+    """Centroids as one row per bucket with k value columns ``v0..v{k-1}``.
+
+    One extra row with the marker bucket holds each centroid's squared length,
+    so the plan carries the norms as data and its generated code is the same in
+    every round.
+    """
+    per_bucket = centroids.groupBy("bucket").agg(
         *[F.max(F.when(F.col("cluster") == c, F.col("value"))).alias(f"v{c}") for c in range(k)]
     )
-
-
-def centroid_norms(centroids: DataFrame, k: int) -> list[float]:
-    """Squared length of each centroid (k numbers; 0 for an all-zero centroid)."""
-    rows = centroids.groupBy("cluster").agg(F.sum(F.col("value") * F.col("value")).alias("n")).collect()
-    norms = [0.0] * k
-    for r in rows:
-        norms[r.cluster] = float(r.n or 0.0)
-    return norms
+    sq = F.col("value") * F.col("value")
+    norms = centroids.agg(
+        *[F.coalesce(F.sum(F.when(F.col("cluster") == c, sq)), F.lit(0.0)).alias(f"v{c}") for c in range(k)]
+    ).select(F.lit(MARKER_BUCKET).alias("bucket"), *[f"v{c}" for c in range(k)])
+    return per_bucket.unionByName(norms)
 
 
 def _nearest(sq: list[F.Column]) -> F.Column:
@@ -110,19 +111,23 @@ def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Colu
 
     Adds ``w`` (member weight), ``sq0..`` (squared distance to each centroid),
     ``cluster`` and ``sq_dist``.  The window is per member over features that
-    are already partitioned and sorted by member, so it needs no shuffle.
+    are already partitioned and sorted by member, so it needs no shuffle.  The
+    marker row of each member picks up the centroid norms (its value is 0, so
+    it adds nothing to the dot products).
     """
-    norms = centroid_norms(centroids, k)
     wide = _wide(centroids, k)
     if space.centroid_broadcast_ok(k):
         wide = F.broadcast(wide)
     rows = space.features.join(wide, "bucket", "left")
     per_member = Window.partitionBy("member")
+    is_marker = F.col("bucket") == MARKER_BUCKET
     x2 = F.sum(F.col("val") * F.col("val")).over(per_member)
     sq = []
     for c in range(k):
-        dot = F.sum(F.col("val") * F.coalesce(F.col(f"v{c}"), F.lit(0.0))).over(per_member)
-        sq.append(F.greatest(x2 + F.lit(norms[c]) - 2.0 * dot, F.lit(0.0)))
+        v = F.coalesce(F.col(f"v{c}"), F.lit(0.0))
+        dot = F.sum(F.col("val") * v).over(per_member)
+        c2 = F.max(F.when(is_marker, v)).over(per_member)
+        sq.append(F.greatest(x2 + c2 - 2.0 * dot, F.lit(0.0)))
     best = _nearest(sq)
     scored = rows.select("member", "bucket", "count", "idf", "lines", weight.alias("w"), *[s.alias(f"sq{c}") for c, s in enumerate(sq)], best.alias("best"))
     return scored.select("*", F.col("best.cluster").alias("cluster"), F.col("best.sq_dist").alias("sq_dist")).drop("best")
@@ -149,14 +154,27 @@ def update_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def next_centroids(sums: DataFrame, previous: DataFrame) -> DataFrame:
-    """Mean vectors from :func:`update_table`; clusters without members keep theirs."""
-    sizes = sums.where(F.col("bucket") == MARKER_BUCKET).select("cluster", F.col("s").alias("size"))
-    means = sums.where(F.col("bucket") != MARKER_BUCKET).join(F.broadcast(sizes), "cluster")
+def cluster_sizes_of(sums: DataFrame) -> dict[int, int]:
+    """Member weight per non-empty cluster from :func:`update_table` (at most k entries)."""
+    rows = sums.where(F.col("bucket") == MARKER_BUCKET).select("cluster", "s").collect()
+    return {r.cluster: int(r.s) for r in rows}
+
+
+def next_centroids(sums: DataFrame, previous: DataFrame, sizes: dict[int, int] | None = None) -> DataFrame:
+    """Mean vectors from :func:`update_table`; clusters without members keep theirs.
+
+    ``sizes`` (from :func:`cluster_sizes_of`) may be passed when already known.
+    """
+    sizes = cluster_sizes_of(sums) if sizes is None else sizes
+    if not sizes:
+        return previous.select("cluster", "bucket", "value")
+    size = F.create_map(*[x for c, n in sorted(sizes.items()) for x in (F.lit(c), F.lit(n))])[F.col("cluster")]
     # integer sums times a per-bucket constant: the same value on every run
-    means = means.select("cluster", "bucket", (F.col("idf") * F.col("s") / F.col("size")).alias("value"))
-    kept = previous.join(F.broadcast(sizes), "cluster", "left_anti")
-    return means.unionByName(kept.select("cluster", "bucket", "value"))
+    means = sums.where(F.col("bucket") != MARKER_BUCKET).select(
+        "cluster", "bucket", (F.col("idf") * F.col("s") / size).alias("value")
+    )
+    kept = previous.where(~F.col("cluster").isin(*sorted(sizes))).select("cluster", "bucket", "value")
+    return means.unionByName(kept)
 
 
 def update_centroids(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column | None = None) -> DataFrame:
@@ -186,6 +204,16 @@ class LloydResult:
     complete: bool = True
 
 
+#: rows per file of a saved centroid table
+STATE_ROWS_PER_PART = 2_000_000
+
+
+def _state_partitions(space: VectorSpace, k: int) -> int:
+    """Files for a centroid table, from its bound of k rows per occupied bucket."""
+    bound = k * max(space.occupied, 1)
+    return max(1, -(-bound // STATE_ROWS_PER_PART))
+
+
 def _round_path(state_dir: str, r: int) -> str:
     return f"{state_dir}/round={r:06d}"
 
@@ -251,24 +279,31 @@ def lloyd(
 
     trace_rows = [] if trace else None
     prev_assign = None
+    last_sizes = None
     budget = iterations if round_budget is None else round_budget
     while r < iterations and converged_at is None and budget > 0:
-        scored = scored_rows(space, current, k, weight)
-        if trace:
-            scored = scored.persist()
-            trace_rows.append(_trace_row(r, scored, prev_assign, k))
-            prev_assign = scored.where(F.col("bucket") == MARKER_BUCKET).select("member", "cluster").persist()
-            prev_assign.count()
-        nxt = next_centroids(update_table(scored), current)
-        nxt.write.parquet(_round_path(state_dir, r + 1))
-        if trace:
-            scored.unpersist()
-        nxt = spark.read.parquet(_round_path(state_dir, r + 1))
-        r += 1
-        budget -= 1
-        if _same(nxt, current):
-            converged_at = r
-            workdir.write_text(spark, meta_path, json.dumps({"round": r}))
+        with workdir.planned_as_written(spark):
+            scored = scored_rows(space, current, k, weight)
+            if trace:
+                scored = scored.persist()
+                trace_rows.append(_trace_row(r, scored, prev_assign, k))
+                prev_assign = scored.where(F.col("bucket") == MARKER_BUCKET).select("member", "cluster").persist()
+                prev_assign.count()
+            sums = update_table(scored).persist()
+            sizes = cluster_sizes_of(sums)
+            parts = _state_partitions(space, k)
+            next_centroids(sums, current, sizes).coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
+            sums.unpersist()
+            if trace:
+                scored.unpersist()
+            nxt = spark.read.parquet(_round_path(state_dir, r + 1))
+            r += 1
+            budget -= 1
+            # different sizes prove the membership changed; equal ones need the exact check
+            if sizes == last_sizes and _same(nxt, current):
+                converged_at = r
+                workdir.write_text(spark, meta_path, json.dumps({"round": r}))
+            last_sizes = sizes
         current = nxt
 
     complete = r >= iterations or converged_at is not None
@@ -306,20 +341,25 @@ def nearest_centroids(vectors: DataFrame, ids: DataFrame, key: str, centroids: D
     """Nearest of k fixed centroids for every document: ``key, cluster, sq_dist``.
 
     ``vectors`` is long form (``key, bucket, val``) and ``ids`` lists every
-    document, so one without any bucket still gets the centroid nearest the
-    origin.  Buckets a document has that no centroid has still add their
-    squared values.  Same nearest rule as the Lloyd rounds.
+    document; each document gets a marker row, so one without any bucket still
+    gets the centroid nearest the origin, and the marker picks up the centroid
+    norms.  Buckets a document has that no centroid has still add their squared
+    values.  Same nearest rule as the Lloyd rounds; one aggregation per document.
     """
-    norms = centroid_norms(centroids, k)
     wide = _wide(centroids, k)
     if broadcast_ok:
         wide = F.broadcast(wide)
-    per_doc = vectors.join(wide, "bucket", "left").groupBy(key).agg(
+    markers = ids.select(key, F.lit(MARKER_BUCKET).alias("bucket"), F.lit(0.0).alias("val"))
+    rows = vectors.select(key, "bucket", "val").unionByName(markers).join(wide, "bucket", "left")
+    is_marker = F.col("bucket") == MARKER_BUCKET
+    per_doc = rows.groupBy(key).agg(
         F.sum(F.col("val") * F.col("val")).alias("x2"),
         *[F.sum(F.col("val") * F.coalesce(F.col(f"v{c}"), F.lit(0.0))).alias(f"d{c}") for c in range(k)],
+        *[F.max(F.when(is_marker, F.col(f"v{c}"))).alias(f"n{c}") for c in range(k)],
     )
-    scored = ids.select(key).join(per_doc, key, "left")
-    x2 = F.coalesce(F.col("x2"), F.lit(0.0))
-    sq = [F.greatest(x2 + F.lit(norms[c]) - 2.0 * F.coalesce(F.col(f"d{c}"), F.lit(0.0)), F.lit(0.0)) for c in range(k)]
+    sq = [
+        F.greatest(F.col("x2") + F.coalesce(F.col(f"n{c}"), F.lit(0.0)) - 2.0 * F.col(f"d{c}"), F.lit(0.0))
+        for c in range(k)
+    ]
     best = _nearest(sq)
-    return scored.select(key, best.alias("b")).select(key, F.col("b.cluster").alias("cluster"), F.col("b.sq_dist").alias("sq_dist"))
+    return per_doc.select(key, best.alias("b")).select(key, F.col("b.cluster").alias("cluster"), F.col("b.sq_dist").alias("sq_dist"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,11 +105,33 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+@contextmanager
+def planned_as_written(spark: SparkSession):
+    """Run the enclosed actions with adaptive execution switched off, then restore it.
+
+    For plans whose strategy is already fixed (a broadcast behind an explicit
+    size check, no shuffle before a window, partial aggregation), re-planning at
+    run time adds only scheduling overhead, which repeats in every round of an
+    iterative job.  The setting is session-wide while the block runs.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder.
 
-    Unlike a written table this keeps the DataFrame's partitioning, so later
-    joins and aggregations on the same key need no new shuffle.
+    Unlike a written table this keeps the DataFrame's partitioning and sort
+    order, so later joins, aggregations and windows on the same key need no new
+    shuffle or sort.  Adaptive execution reports an unknown partitioning for the
+    plans it wraps, so it is off for this one action.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    with planned_as_written(spark):
+        return df.checkpoint(eager=True)

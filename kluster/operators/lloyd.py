@@ -81,58 +81,111 @@ def seed_centroids(space: VectorSpace, seeds: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------
 # one assignment
+#
+# Centroids reach the scorer as a *wide* table: one row per bucket with columns
+# ``S0..S{k-1}`` holding each centroid's value times its size, plus one row for
+# the marker bucket whose ``S`` columns hold the sizes and whose ``Q`` columns
+# hold the sums of squared ``S`` values.  A round's saved state (member count
+# sums) turns into this table without any division, and explicit centroids are
+# the special case of size 1.
 
 
-def _wide(centroids: DataFrame, k: int) -> DataFrame:
-    """Centroids as one row per bucket with k value columns ``v0..v{k-1}``.
-
-    One extra row with the marker bucket holds each centroid's squared length,
-    so the plan carries the norms as data and its generated code is the same in
-    every round.
-    """
-    per_bucket = centroids.groupBy("bucket").agg(
-        *[F.max(F.when(F.col("cluster") == c, F.col("value"))).alias(f"v{c}") for c in range(k)]
+def _wide_from_sums(sums: DataFrame, k: int) -> DataFrame:
+    """Wide table from sums rows ``cluster, bucket, s, idf`` (marker rows carry sizes)."""
+    is_marker = F.col("bucket") == MARKER_BUCKET
+    scaled = F.col("idf") * F.col("s")
+    per_bucket = sums.where(~is_marker).groupBy("bucket").agg(
+        *[F.max(F.when(F.col("cluster") == c, scaled)).alias(f"S{c}") for c in range(k)]
+    )
+    per_bucket = per_bucket.select(
+        "bucket", *[f"S{c}" for c in range(k)], *[F.lit(None).cast("double").alias(f"Q{c}") for c in range(k)]
+    )
+    marker = sums.agg(
+        *[F.max(F.when(is_marker & (F.col("cluster") == c), F.col("s"))).alias(f"S{c}") for c in range(k)],
+        *[
+            F.coalesce(F.sum(F.when(~is_marker & (F.col("cluster") == c), scaled * scaled)), F.lit(0.0)).alias(f"Q{c}")
+            for c in range(k)
+        ],
+    ).select(F.lit(MARKER_BUCKET).alias("bucket"), *[f"S{c}" for c in range(k)], *[f"Q{c}" for c in range(k)])
+    return per_bucket.unionByName(marker)
+
+
+def sums_from_centroids(centroids: DataFrame, k: int) -> DataFrame:
+    """Explicit centroids ``cluster, bucket, value`` as sums rows of size 1."""
+    spark = centroids.sparkSession
+    rows = centroids.select(
+        "cluster",
+        "bucket",
+        F.col("value").cast("double").alias("s"),
+        F.lit(1.0).alias("idf"),
+        F.lit(None).cast("double").alias("err"),
+    )
+    markers = spark.range(k).select(
+        F.col("id").cast("int").alias("cluster"),
+        F.lit(MARKER_BUCKET).alias("bucket"),
+        F.lit(1.0).alias("s"),
+        F.lit(1.0).alias("idf"),
+        F.lit(None).cast("double").alias("err"),
     )
-    sq = F.col("value") * F.col("value")
-    norms = centroids.agg(
-        *[F.coalesce(F.sum(F.when(F.col("cluster") == c, sq)), F.lit(0.0)).alias(f"v{c}") for c in range(k)]
-    ).select(F.lit(MARKER_BUCKET).alias("bucket"), *[f"v{c}" for c in range(k)])
-    return per_bucket.unionByName(norms)
+    return rows.unionByName(markers)
+
+
+def centroids_from_sums(sums: DataFrame) -> DataFrame:
+    """Centroid values ``cluster, bucket, value = idf * s / size`` from sums rows."""
+    is_marker = F.col("bucket") == MARKER_BUCKET
+    sizes = sums.where(is_marker).select("cluster", F.col("s").alias("size"))
+    means = sums.where(~is_marker).join(F.broadcast(sizes), "cluster")
+    return means.select("cluster", "bucket", (F.col("idf") * F.col("s") / F.col("size")).alias("value"))
 
 
 def _nearest(sq: list[F.Column]) -> F.Column:
     """struct(rounded, cluster, sq_dist) of the smallest rounded distance, ties low."""
-    cands = [F.struct(F.round(d, ROUND_DIGITS).alias("r"), F.lit(c).alias("cluster"), d.alias("sq_dist")) for c, d in enumerate(sq)]
+    cands = [
+        F.struct(F.round(d, ROUND_DIGITS).alias("r"), F.lit(c).alias("cluster"), d.alias("sq_dist"))
+        for c, d in enumerate(sq)
+    ]
     return cands[0] if len(cands) == 1 else F.least(*cands)
 
 
-def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column) -> DataFrame:
+def _distances(x2: F.Column, dots: list[F.Column], sizes: list[F.Column], norms: list[F.Column]) -> list[F.Column]:
+    """Squared distances ``x.x + q / size^2 - 2 (x.S) / size`` for each centroid."""
+    return [
+        F.greatest(x2 + q / (n * n) - 2.0 * d / n, F.lit(0.0)) for d, n, q in zip(dots, sizes, norms)
+    ]
+
+
+def score_with(space: VectorSpace, wide: DataFrame, k: int, weight: F.Column) -> DataFrame:
     """Member feature rows with the member's distances and nearest cluster.
 
     Adds ``w`` (member weight), ``sq0..`` (squared distance to each centroid),
     ``cluster`` and ``sq_dist``.  The window is per member over features that
     are already partitioned and sorted by member, so it needs no shuffle.  The
-    marker row of each member picks up the centroid norms (its value is 0, so
+    member's marker row picks up the sizes and squared norms (its value is 0, so
     it adds nothing to the dot products).
     """
-    wide = _wide(centroids, k)
     if space.centroid_broadcast_ok(k):
         wide = F.broadcast(wide)
     rows = space.features.join(wide, "bucket", "left")
     per_member = Window.partitionBy("member")
     is_marker = F.col("bucket") == MARKER_BUCKET
     x2 = F.sum(F.col("val") * F.col("val")).over(per_member)
-    sq = []
-    for c in range(k):
-        v = F.coalesce(F.col(f"v{c}"), F.lit(0.0))
-        dot = F.sum(F.col("val") * v).over(per_member)
-        c2 = F.max(F.when(is_marker, v)).over(per_member)
-        sq.append(F.greatest(x2 + c2 - 2.0 * dot, F.lit(0.0)))
+    dots = [F.sum(F.col("val") * F.coalesce(F.col(f"S{c}"), F.lit(0.0))).over(per_member) for c in range(k)]
+    sizes = [F.max(F.when(is_marker, F.col(f"S{c}"))).over(per_member) for c in range(k)]
+    norms = [F.max(F.when(is_marker, F.col(f"Q{c}"))).over(per_member) for c in range(k)]
+    sq = _distances(x2, dots, sizes, norms)
     best = _nearest(sq)
-    scored = rows.select("member", "bucket", "count", "idf", "lines", weight.alias("w"), *[s.alias(f"sq{c}") for c, s in enumerate(sq)], best.alias("best"))
+    scored = rows.select(
+        "member", "bucket", "count", "idf", "lines", weight.alias("w"),
+        *[d.alias(f"sq{c}") for c, d in enumerate(sq)], best.alias("best"),
+    )
     return scored.select("*", F.col("best.cluster").alias("cluster"), F.col("best.sq_dist").alias("sq_dist")).drop("best")
 
 
+def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column) -> DataFrame:
+    """:func:`score_with` for explicit centroids ``cluster, bucket, value``."""
+    return score_with(space, _wide_from_sums(sums_from_centroids(centroids, k), k), k, weight)
+
+
 def assign(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column | None = None) -> DataFrame:
     """Nearest centroid per member: ``member, cluster, sq_dist, w, lines, sq0..``."""
     weight = F.lit(1).cast("bigint") if weight is None else weight
@@ -145,42 +198,24 @@ def update_table(scored: DataFrame) -> DataFrame:
 
     Returns ``cluster, bucket, s, idf, err``: for ``bucket = -1``, ``s`` is the
     cluster's total member weight and ``err`` its weighted squared error.
+    Counts and weights are integers, so the sums are exact and the same on
+    every run whatever the partitioning.
     """
     is_marker = F.col("bucket") == MARKER_BUCKET
     return scored.groupBy("cluster", "bucket").agg(
-        F.sum(F.col("count") * F.col("w")).alias("s"),
+        F.sum(F.col("count") * F.col("w")).cast("double").alias("s"),
         F.max("idf").alias("idf"),
         F.sum(F.when(is_marker, F.col("w") * F.col("sq_dist"))).alias("err"),
     )
 
 
-def cluster_sizes_of(sums: DataFrame) -> dict[int, int]:
-    """Member weight per non-empty cluster from :func:`update_table` (at most k entries)."""
-    rows = sums.where(F.col("bucket") == MARKER_BUCKET).select("cluster", "s").collect()
-    return {r.cluster: int(r.s) for r in rows}
-
-
-def next_centroids(sums: DataFrame, previous: DataFrame, sizes: dict[int, int] | None = None) -> DataFrame:
-    """Mean vectors from :func:`update_table`; clusters without members keep theirs.
-
-    ``sizes`` (from :func:`cluster_sizes_of`) may be passed when already known.
-    """
-    sizes = cluster_sizes_of(sums) if sizes is None else sizes
-    if not sizes:
-        return previous.select("cluster", "bucket", "value")
-    size = F.create_map(*[x for c, n in sorted(sizes.items()) for x in (F.lit(c), F.lit(n))])[F.col("cluster")]
-    # integer sums times a per-bucket constant: the same value on every run
-    means = sums.where(F.col("bucket") != MARKER_BUCKET).select(
-        "cluster", "bucket", (F.col("idf") * F.col("s") / size).alias("value")
-    )
-    kept = previous.where(~F.col("cluster").isin(*sorted(sizes))).select("cluster", "bucket", "value")
-    return means.unionByName(kept)
-
-
 def update_centroids(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column | None = None) -> DataFrame:
-    """One update: assign to ``centroids``, then take member means."""
+    """One update: assign to ``centroids``, then take member means (empty clusters keep theirs)."""
     weight = F.lit(1).cast("bigint") if weight is None else weight
-    return next_centroids(update_table(scored_rows(space, centroids, k, weight)), centroids)
+    sums = update_table(scored_rows(space, centroids, k, weight))
+    filled = sums.where(F.col("bucket") == MARKER_BUCKET).select("cluster")
+    kept = centroids.join(F.broadcast(filled), "cluster", "left_anti").select("cluster", "bucket", "value")
+    return centroids_from_sums(sums).unionByName(kept)
 
 
 # ---------------------------------------------------------------------------
@@ -191,26 +226,30 @@ def update_centroids(space: VectorSpace, centroids: DataFrame, k: int, weight: F
 class LloydResult:
     """Outcome of a Lloyd run.
 
-    ``centroids`` are the reported centroids (those of the last assignment) and
-    ``assignments`` the last assignment per member.  ``trace`` has one entry per
-    assignment round when the run was traced.
+    ``centroids`` are the reported centroids (those of the last assignment),
+    ``assignments`` the last assignment per member and ``stats`` its
+    ``cluster, size, error`` for the clusters with members.  ``trace`` has one
+    entry per assignment round when the run was traced.
     """
 
     centroids: DataFrame
     assignments: DataFrame
+    stats: DataFrame
     rounds: int
     state_dir: str
     trace: list[dict] | None = None
     complete: bool = True
 
 
-#: rows per file of a saved centroid table
+#: rows per file of a saved state table
 STATE_ROWS_PER_PART = 2_000_000
 
+STATE_SCHEMA = "cluster int, bucket int, s double, idf double, err double, changed boolean"
+
 
 def _state_partitions(space: VectorSpace, k: int) -> int:
-    """Files for a centroid table, from its bound of k rows per occupied bucket."""
-    bound = k * max(space.occupied, 1)
+    """Files for a state table, from its bound of k rows per occupied bucket."""
+    bound = k * (max(space.occupied, 1) + 1)
     return max(1, -(-bound // STATE_ROWS_PER_PART))
 
 
@@ -226,11 +265,46 @@ def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(done)
 
 
-def _same(a: DataFrame, b: DataFrame) -> bool:
-    """Whether two centroid tables hold exactly the same values."""
-    j = a.alias("a").join(b.alias("b"), ["cluster", "bucket"], "full_outer")
-    diff = j.where(~F.col("a.value").eqNullSafe(F.col("b.value")))
-    return diff.limit(1).count() == 0
+def _read_state(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
+    """A saved state's sums rows (rows kept only to record a change are left out)."""
+    raw = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, r))
+    return raw.where(F.col("s").isNotNull())
+
+
+def _summary(spark: SparkSession, state_dir: str, r: int) -> tuple[dict[int, float], int]:
+    """Cluster sizes (at most k entries) and the number of changed rows of a saved state."""
+    raw = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, r))
+    is_size = (F.col("bucket") == MARKER_BUCKET) & F.col("s").isNotNull()
+    row = raw.agg(
+        F.count(F.when(F.col("changed"), 1)).alias("changed"),
+        F.collect_list(F.when(is_size, F.struct("cluster", "s"))).alias("sizes"),
+    ).first()
+    return {x.cluster: x.s for x in row.sizes}, int(row.changed)
+
+
+def with_changes(new: DataFrame, old: DataFrame) -> DataFrame:
+    """New sums rows, plus rows of ``old`` that vanished, flagged by ``changed``.
+
+    Both are at most k rows per occupied bucket.  A state with no changed row
+    equals the previous one, so its centroids equal the previous centroids.
+    """
+    o = old.select("cluster", "bucket", F.col("s").alias("old_s"))
+    j = new.join(o, ["cluster", "bucket"], "full_outer")
+    return j.select(
+        "cluster", "bucket", "s", "idf", "err", (~F.col("s").eqNullSafe(F.col("old_s"))).alias("changed")
+    )
+
+
+def _current_sums(spark: SparkSession, state_dir: str, sources: dict[int, int]) -> DataFrame:
+    """Sums rows giving each cluster's current centroid, from the rounds that hold them."""
+    by_round: dict[int, list[int]] = {}
+    for c, j in sources.items():
+        by_round.setdefault(j, []).append(c)
+    parts = [_read_state(spark, state_dir, j).where(F.col("cluster").isin(*cs)) for j, cs in sorted(by_round.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def lloyd(
@@ -250,9 +324,14 @@ def lloyd(
     its number of lines.  ``initial`` gives explicit starting centroids
     (``cluster, bucket, value``) instead of seeds.  ``round_budget`` limits how
     many rounds this call computes; the run can be continued by calling again
-    with the same ``state_dir``.  Once a round leaves the centroids unchanged,
-    later rounds cannot change them either, so the run stops there and records
-    the round it converged in.
+    with the same ``state_dir``.
+
+    Round ``r``'s state holds the member sums of assignment ``r - 1``; state 0
+    holds the seeds.  Each round is one job that scores members against the
+    current centroids and writes the next state.  Once a round leaves the sums
+    unchanged, later rounds cannot change them either, so the run stops there
+    and records the round it converged in; the stats of the final assignment
+    are then already in the last state.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -261,76 +340,92 @@ def lloyd(
     spark = space.features.sparkSession
     state_dir = state_dir or workdir.new_folder(spark, "lloyd")
     weight = F.lit(1).cast("bigint") if distinct else F.col("lines").cast("bigint")
+    parts = _state_partitions(space, k)
 
     saved = _saved_rounds(spark, state_dir)
     meta_path = f"{state_dir}/converged.json"
     converged_at = None
     if workdir.exists(spark, meta_path):
         converged_at = json.loads(workdir.read_text(spark, meta_path))["round"]
-    if saved:
-        r = saved[-1]
-        current = spark.read.parquet(_round_path(state_dir, r))
-    else:
-        r = 0
+    if not saved:
         if initial is None:
             initial = seed_centroids(space, init_centroids(space, k, seed))
-        initial.select("cluster", "bucket", "value").write.parquet(_round_path(state_dir, 0))
-        current = spark.read.parquet(_round_path(state_dir, 0))
+        seeds = sums_from_centroids(initial.select("cluster", "bucket", "value"), k)
+        seeds.withColumn("changed", F.lit(True)).coalesce(parts).write.parquet(_round_path(state_dir, 0))
+        saved = [0]
+    sources = {c: 0 for c in range(k)}
+    for j in saved:
+        for c in _summary(spark, state_dir, j)[0]:
+            sources[c] = j
+    r = saved[-1]
 
     trace_rows = [] if trace else None
     prev_assign = None
-    last_sizes = None
     budget = iterations if round_budget is None else round_budget
     while r < iterations and converged_at is None and budget > 0:
         with workdir.planned_as_written(spark):
-            scored = scored_rows(space, current, k, weight)
+            scored = score_with(space, _wide_from_sums(_current_sums(spark, state_dir, sources), k), k, weight)
             if trace:
                 scored = scored.persist()
-                trace_rows.append(_trace_row(r, scored, prev_assign, k))
-                prev_assign = scored.where(F.col("bucket") == MARKER_BUCKET).select("member", "cluster").persist()
-                prev_assign.count()
-            sums = update_table(scored).persist()
-            sizes = cluster_sizes_of(sums)
-            parts = _state_partitions(space, k)
-            next_centroids(sums, current, sizes).coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
-            sums.unpersist()
+                prev_assign = _trace_moves(trace_rows, r, scored, prev_assign)
+            nxt = with_changes(update_table(scored), _read_state(spark, state_dir, r))
+            nxt.coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
             if trace:
                 scored.unpersist()
-            nxt = spark.read.parquet(_round_path(state_dir, r + 1))
+            sizes, changed = _summary(spark, state_dir, r + 1)
+            if trace:
+                trace_rows[-1].update(_round_stats(_read_state(spark, state_dir, r + 1), k))
+            for c in sizes:
+                sources[c] = r + 1
             r += 1
             budget -= 1
-            # different sizes prove the membership changed; equal ones need the exact check
-            if sizes == last_sizes and _same(nxt, current):
+            # unchanged sums give unchanged centroids, so no later round can move anything
+            if changed == 0:
                 converged_at = r
                 workdir.write_text(spark, meta_path, json.dumps({"round": r}))
-            last_sizes = sizes
-        current = nxt
 
     complete = r >= iterations or converged_at is not None
-    final = assign(space, current, k, weight)
+    current = _current_sums(spark, state_dir, sources)
+    centroids = centroids_from_sums(current)
+    final_scored = score_with(space, _wide_from_sums(current, k), k, weight)
+    final = final_scored.where(F.col("bucket") == MARKER_BUCKET).drop("bucket", "count", "idf")
+    if converged_at is not None and r > 0:
+        stats_from = _read_state(spark, state_dir, r)
+    else:
+        stats_from = update_table(final_scored)
+    stats = stats_from.where(F.col("bucket") == MARKER_BUCKET).select(
+        "cluster", F.col("s").cast("bigint").alias("size"), F.col("err").alias("error")
+    )
     if trace and complete:
-        final_scored = scored_rows(space, current, k, weight).persist()
-        last = _trace_row(r, final_scored, prev_assign, k)
-        trace_rows.append(last)
+        final_scored = final_scored.persist()
+        prev_assign = _trace_moves(trace_rows, r, final_scored, prev_assign)
+        trace_rows[-1].update(_round_stats(update_table(final_scored), k))
+        last = trace_rows[-1]
         # rounds skipped after convergence repeat the converged state exactly
         for extra in range(r + 1, iterations + 1):
             trace_rows.append(dict(last, round=extra, moved=0))
         final_scored.unpersist()
     if prev_assign is not None:
         prev_assign.unpersist()
-    return LloydResult(current, final, r, state_dir, trace_rows, complete)
+    return LloydResult(centroids, final, stats, r, state_dir, trace_rows, complete)
+
 
+def _round_stats(sums: DataFrame, k: int) -> dict:
+    rows = sums.where(F.col("bucket") == MARKER_BUCKET).select("err").collect()
+    return {"wsse": float(sum(float(x.err or 0.0) for x in rows)), "empty_clusters": k - len(rows)}
 
-def _trace_row(r: int, scored: DataFrame, prev_assign: DataFrame | None, k: int) -> dict:
-    marker = scored.where(F.col("bucket") == MARKER_BUCKET)
-    stats = marker.groupBy("cluster").agg(F.sum(F.col("w") * F.col("sq_dist")).alias("err")).collect()
-    wsse = float(sum(float(s.err) for s in stats))
-    empty = k - len(stats)
+
+def _trace_moves(trace_rows: list, r: int, scored: DataFrame, prev_assign: DataFrame | None) -> DataFrame:
+    """Append round r's entry with the members moved since the previous round."""
+    marker = scored.where(F.col("bucket") == MARKER_BUCKET).select("member", F.col("cluster").alias("now"))
     moved = None
     if prev_assign is not None:
-        cur = marker.select("member", F.col("cluster").alias("now"))
-        moved = cur.join(prev_assign, "member").where(F.col("now") != F.col("cluster")).count()
-    return {"round": r, "wsse": wsse, "moved": moved, "empty_clusters": empty}
+        moved = marker.join(prev_assign, "member").where(F.col("now") != F.col("cluster")).count()
+        prev_assign.unpersist()
+    trace_rows.append({"round": r, "moved": moved})
+    current = marker.select("member", F.col("now").alias("cluster")).persist()
+    current.count()
+    return current
 
 
 # ---------------------------------------------------------------------------
@@ -346,7 +441,7 @@ def nearest_centroids(vectors: DataFrame, ids: DataFrame, key: str, centroids: D
     norms.  Buckets a document has that no centroid has still add their squared
     values.  Same nearest rule as the Lloyd rounds; one aggregation per document.
     """
-    wide = _wide(centroids, k)
+    wide = _wide_from_sums(sums_from_centroids(centroids, k), k)
     if broadcast_ok:
         wide = F.broadcast(wide)
     markers = ids.select(key, F.lit(MARKER_BUCKET).alias("bucket"), F.lit(0.0).alias("val"))
@@ -354,12 +449,17 @@ def nearest_centroids(vectors: DataFrame, ids: DataFrame, key: str, centroids: D
     is_marker = F.col("bucket") == MARKER_BUCKET
     per_doc = rows.groupBy(key).agg(
         F.sum(F.col("val") * F.col("val")).alias("x2"),
-        *[F.sum(F.col("val") * F.coalesce(F.col(f"v{c}"), F.lit(0.0))).alias(f"d{c}") for c in range(k)],
-        *[F.max(F.when(is_marker, F.col(f"v{c}"))).alias(f"n{c}") for c in range(k)],
+        *[F.sum(F.col("val") * F.coalesce(F.col(f"S{c}"), F.lit(0.0))).alias(f"d{c}") for c in range(k)],
+        *[F.max(F.when(is_marker, F.col(f"S{c}"))).alias(f"n{c}") for c in range(k)],
+        *[F.max(F.when(is_marker, F.col(f"Q{c}"))).alias(f"q{c}") for c in range(k)],
+    )
+    sq = _distances(
+        F.col("x2"),
+        [F.col(f"d{c}") for c in range(k)],
+        [F.col(f"n{c}") for c in range(k)],
+        [F.col(f"q{c}") for c in range(k)],
     )
-    sq = [
-        F.greatest(F.col("x2") + F.coalesce(F.col(f"n{c}"), F.lit(0.0)) - 2.0 * F.col(f"d{c}"), F.lit(0.0))
-        for c in range(k)
-    ]
     best = _nearest(sq)
-    return per_doc.select(key, best.alias("b")).select(key, F.col("b.cluster").alias("cluster"), F.col("b.sq_dist").alias("sq_dist"))
+    return per_doc.select(key, best.alias("b")).select(
+        key, F.col("b.cluster").alias("cluster"), F.col("b.sq_dist").alias("sq_dist")
+    )

@@ -37,6 +37,16 @@ def cluster_sizes_errors(assignments: DataFrame, k: int, weight: str | None = No
     )
 
 
+def fill_clusters(stats: DataFrame, k: int) -> DataFrame:
+    """``cluster, size, error`` for every cluster 0..k-1 from per-cluster stats rows."""
+    ids = cluster_ids(stats.sparkSession, k)
+    return ids.join(F.broadcast(stats), "cluster", "left").select(
+        "cluster",
+        F.coalesce("size", F.lit(0)).cast("bigint").alias("size"),
+        F.coalesce("error", F.lit(0.0)).alias("error"),
+    )
+
+
 def top_features(weights: DataFrame, n: int = TOP_N, value_col: str = "value") -> DataFrame:
     """The n largest distinct positive weights per cluster, each with its lowest bucket.
 

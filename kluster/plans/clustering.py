@@ -95,8 +95,7 @@ def lloyd_run(
     lookup = word_lookup(lines, num_features, text_col)
     if not result.complete:
         return ClusterRun(None, None, space, result, lookup)
-    weight = None if distinct else "lines"
-    sizes = stats.cluster_sizes_errors(result.assignments, k, weight)
+    sizes = stats.fill_clusters(result.stats, k)
     top = stats.top_features(result.centroids)
     terms = stats.top_terms(top, lookup, k)
     report = stats.report_rows(ALGORITHM_NAMES[mode], sizes, terms)

@@ -302,7 +302,7 @@ def elbow_wsse_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
             res = ll.lloyd(space, k, ITERATIONS, SEED)
         except ValueError:
             continue
-        sizes = stats.cluster_sizes_errors(res.assignments, k).collect()
+        sizes = stats.fill_clusters(res.stats, k).collect()
         rows.append((k, float(sum(r.error for r in sizes)), sum(1 for r in sizes if r.size == 0)))
     return spark.createDataFrame(rows, "k int, wsse double, empty_clusters int")
 

@@ -88,3 +88,51 @@ def is_blank(text: Column | str) -> Column:
     """True when a non-null text has no character outside Unicode white space."""
     text = F.col(text) if isinstance(text, str) else text
     return text.isNotNull() & (F.length(F.regexp_replace(text, WHITE_SPACE, "")) == 0)
+
+
+# ---------------------------------------------------------------------------
+# The same rules in DuckDB SQL, for checking Spark results outside Spark.
+
+#: DuckDB expression: a text split as ``split_on_space`` does (``{col}`` is the text).
+DUCKDB_SPLIT_ON_SPACE = (
+    "CASE WHEN {col} IS NULL THEN NULL WHEN {col} = '' THEN [''] "
+    "WHEN rtrim({col}, ' ') = '' THEN []::VARCHAR[] ELSE string_split(rtrim({col}, ' '), ' ') END"
+)
+
+#: RE2 class of Unicode white space (the White_Space property).
+DUCKDB_WHITE_SPACE = "\\t\\n\\x0b\\x0c\\r \\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
+
+#: DuckDB expression: ``clean_text`` in ASCII mode (``{col}`` is the text).
+DUCKDB_CLEAN_ASCII = (
+    "trim(regexp_replace(lower(regexp_replace({col}, '[^A-Za-z0-9_" + DUCKDB_WHITE_SPACE + "]', '', 'g')), "
+    "'[" + DUCKDB_WHITE_SPACE + "]+', ' ', 'g'), ' ')"
+)
+
+#: DuckDB query over a relation ``toks(token)`` giving ``token, bucket``: 32-bit
+#: Murmur3, seed 42, over the UTF-8 bytes with each tail byte mixed as its own
+#: sign-extended block, then the remainder modulo 2^20.
+DUCKDB_TOKEN_BUCKETS = """
+SELECT token, h6 % 1048576 AS bucket FROM (
+  SELECT token,
+    encode(token) AS e,
+    octet_length(e) AS n,
+    list_transform(range(n), lambda i: ('0x' || substr(hex(e), 2 * i + 1, 2))::BIGINT) AS b,
+    list_concat(
+      list_transform(range(n // 4), lambda j: b[4 * j + 1] + b[4 * j + 2] * 256 + b[4 * j + 3] * 65536 + b[4 * j + 4] * 16777216),
+      list_transform(range(4 * (n // 4), n), lambda i: CASE WHEN b[i + 1] >= 128 THEN b[i + 1] + 4294967040 ELSE b[i + 1] END)
+    ) AS ks,
+    list_transform(ks, lambda k:
+      ((((((k::HUGEINT * 3432918353) % 4294967296)::BIGINT << 15) | (((k::HUGEINT * 3432918353) % 4294967296)::BIGINT >> 17)) & 4294967295)::HUGEINT * 461845907) % 4294967296
+    ) AS mixed,
+    list_reduce(list_prepend(42::HUGEINT, mixed), lambda h, k:
+      ((((xor(h::BIGINT, k::BIGINT) << 13) | (xor(h::BIGINT, k::BIGINT) >> 19)) & 4294967295)::HUGEINT * 5 + 3864292196) % 4294967296
+    )::BIGINT AS h0,
+    xor(h0, n) AS h1,
+    xor(h1, h1 >> 16) AS h2,
+    ((h2::HUGEINT * 2246822507) % 4294967296)::BIGINT AS h3,
+    xor(h3, h3 >> 13) AS h4,
+    ((h4::HUGEINT * 3266489909) % 4294967296)::BIGINT AS h5,
+    xor(h5, h5 >> 16) AS h6
+  FROM toks
+)
+"""

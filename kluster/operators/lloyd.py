@@ -168,16 +168,25 @@ def score_with(space: VectorSpace, wide: DataFrame, k: int, weight: F.Column) ->
     rows = space.features.join(wide, "bucket", "left")
     per_member = Window.partitionBy("member")
     is_marker = F.col("bucket") == MARKER_BUCKET
-    x2 = F.sum(F.col("val") * F.col("val")).over(per_member)
-    dots = [F.sum(F.col("val") * F.coalesce(F.col(f"S{c}"), F.lit(0.0))).over(per_member) for c in range(k)]
-    sizes = [F.max(F.when(is_marker, F.col(f"S{c}"))).over(per_member) for c in range(k)]
-    norms = [F.max(F.when(is_marker, F.col(f"Q{c}"))).over(per_member) for c in range(k)]
-    sq = _distances(x2, dots, sizes, norms)
-    best = _nearest(sq)
-    scored = rows.select(
+    # each window aggregate once, under its own name; distances are built from the names
+    sums = rows.select(
         "member", "bucket", "count", "idf", "lines", weight.alias("w"),
-        *[d.alias(f"sq{c}") for c, d in enumerate(sq)], best.alias("best"),
+        F.sum(F.col("val") * F.col("val")).over(per_member).alias("_x2"),
+        *[F.sum(F.col("val") * F.coalesce(F.col(f"S{c}"), F.lit(0.0))).over(per_member).alias(f"_d{c}") for c in range(k)],
+        *[F.max(F.when(is_marker, F.col(f"S{c}"))).over(per_member).alias(f"_n{c}") for c in range(k)],
+        *[F.max(F.when(is_marker, F.col(f"Q{c}"))).over(per_member).alias(f"_q{c}") for c in range(k)],
+    )
+    sq = _distances(
+        F.col("_x2"),
+        [F.col(f"_d{c}") for c in range(k)],
+        [F.col(f"_n{c}") for c in range(k)],
+        [F.col(f"_q{c}") for c in range(k)],
+    )
+    with_sq = sums.select(
+        "member", "bucket", "count", "idf", "lines", "w", *[d.alias(f"sq{c}") for c, d in enumerate(sq)]
     )
+    best = _nearest([F.col(f"sq{c}") for c in range(k)])
+    scored = with_sq.select("*", best.alias("best"))
     return scored.select("*", F.col("best.cluster").alias("cluster"), F.col("best.sq_dist").alias("sq_dist")).drop("best")
 
 

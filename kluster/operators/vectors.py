@@ -20,12 +20,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kluster.functions.text import NUM_FEATURES
 from kluster.operators.features import fit_idf, term_counts
-from kluster.workdir import checkpointed
+from kluster.workdir import checkpointed, planned_as_written
 
 #: A table is broadcast only when an upper bound of its size is below this.
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
@@ -127,13 +128,16 @@ def build_space(
     else:
         counts = counts.withColumn("idf", F.lit(1.0)).withColumn("val", F.col("count").cast("double"))
 
-    counts = checkpointed(counts.select("doc_id", "bucket", "count", "idf", "val"))
-    signed = line_signatures(counts, docs.select("doc_id", "file_path", "line_no"))
-    signed = checkpointed(signed)
+    # intermediates live in the cache only while the durable tables are built
+    with planned_as_written(spark):
+        counts = counts.select("doc_id", "bucket", "count", "idf", "val").persist(StorageLevel.MEMORY_AND_DISK)
+        signed = line_signatures(counts, docs.select("doc_id", "file_path", "line_no"))
+        signed = signed.persist(StorageLevel.MEMORY_AND_DISK)
     members = checkpointed(distinct_members(signed))
-
-    doc_members = signed.join(members.select("signature", "member"), "signature").select(
-        "doc_id", "file_path", "line_no", "member"
+    # a signature may hold a large share of all lines: this join keeps adaptive skew splitting
+    doc_members = checkpointed(
+        signed.join(members.select("signature", "member"), "signature").select("doc_id", "file_path", "line_no", "member"),
+        keep_partitioning=False,
     )
     rep = counts.join(members.select(F.col("member").alias("doc_id"), "lines"), "doc_id")
     markers = members.select(
@@ -153,6 +157,8 @@ def build_space(
         .sortWithinPartitions("member", "bucket")
     )
     feats = checkpointed(feats)
+    counts.unpersist()
+    signed.unpersist()
     occupied = feats.where(F.col("bucket") >= 0).select("bucket").distinct().count()
     return VectorSpace(
         features=feats,

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kluster import workdir
-from kluster.functions.text import NUM_FEATURES, clean_text, word_count
+from kluster.functions.text import (
+    DUCKDB_CLEAN_ASCII,
+    DUCKDB_SPLIT_ON_SPACE,
+    DUCKDB_TOKEN_BUCKETS,
+    NUM_FEATURES,
+    clean_text,
+    word_count,
+)
 from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import stats
@@ -199,6 +206,21 @@ def lloyd_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lloyd_tfidf_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported mode T centroids as non-zero bucket weights."""
+    run = lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED)
+    return run.lloyd.centroids.where(F.col("value") != 0).select("cluster", "bucket", "value")
+
+
+def lloyd_tfidf_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-round error, members moved and empty clusters of the mode T run."""
+    run = lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED, trace=True)
+    return spark.createDataFrame(
+        [(t["round"], t["wsse"], t["moved"], t["empty_clusters"]) for t in run.lloyd.trace],
+        "round int, wsse double, moved bigint, empty_clusters int",
+    )
+
+
 def _member_stats(run: ClusterRun) -> DataFrame:
     a = run.lloyd.assignments
     agg = a.groupBy("cluster").agg(
@@ -328,3 +350,71 @@ def cluster_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokens = feat.tokenize(lines).select("doc_id", "n_tokens")
     return ranked.join(tokens, "doc_id").select("rank", "file_path", "line_no", "cluster", "sq_dist", "n_tokens")
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) stating what the feature
+# queries above return; the tests compare the Spark jobs with them.
+
+_TOKENS_SQL = (
+    "WITH line_tokens AS (SELECT file_path, line_no, unnest("
+    + DUCKDB_SPLIT_ON_SPACE.replace("{col}", "value")
+    + ") AS token FROM review_lines), toks AS (SELECT DISTINCT token FROM line_tokens), "
+    "buckets AS (" + DUCKDB_TOKEN_BUCKETS + "), "
+    "counts AS (SELECT file_path, line_no, bucket, count(*) AS count FROM line_tokens JOIN buckets USING (token) "
+    "GROUP BY file_path, line_no, bucket), "
+    "m AS (SELECT count(*) AS m FROM review_lines), "
+    "idf AS (SELECT bucket, count(*) AS df, ln((m.m + 1.0) / (count(*) + 1.0)) AS idf FROM counts, m GROUP BY bucket, m.m) "
+)
+
+TOKENIZE_LINES_SQL = (
+    "SELECT file_path, line_no, " + DUCKDB_SPLIT_ON_SPACE.replace("{col}", "value") + " AS tokens, "
+    "len(" + DUCKDB_SPLIT_ON_SPACE.replace("{col}", "value") + ") AS n_tokens FROM review_lines"
+)
+
+TERM_COUNTS_SQL = _TOKENS_SQL + "SELECT file_path, line_no, bucket, count FROM counts"
+
+FIT_IDF_SQL = _TOKENS_SQL + "SELECT bucket, df, idf FROM idf"
+
+TFIDF_WEIGHTS_SQL = (
+    _TOKENS_SQL + "SELECT file_path, line_no, bucket, count * idf AS weight FROM counts JOIN idf USING (bucket) WHERE idf <> 0"
+)
+
+TERM_LOOKUP_SQL = (
+    _TOKENS_SQL + ", occ AS (SELECT token, bucket, count(*) AS occurrences FROM line_tokens JOIN buckets USING (token) "
+    "GROUP BY token, bucket) "
+    "SELECT bucket, arg_min(token, (-occurrences, token)) AS term, max(occurrences) AS occurrences, "
+    "count(*)::INTEGER AS words FROM occ GROUP BY bucket"
+)
+
+BUCKET_COLLISIONS_SQL = (
+    _TOKENS_SQL + ", occ AS (SELECT token, bucket, count(*) AS occurrences FROM line_tokens JOIN buckets USING (token) "
+    "GROUP BY token, bucket) "
+    "SELECT bucket, count(*)::INTEGER AS n_words, list(token ORDER BY occurrences DESC, token) AS words, "
+    "sum(occurrences)::BIGINT AS occurrences FROM occ GROUP BY bucket HAVING count(*) >= 2"
+)
+
+COMPACT_FEATURE_SPACE_SQL = (
+    _TOKENS_SQL + "SELECT bucket, (row_number() OVER (ORDER BY bucket) - 1)::INTEGER AS idx, df FROM idf"
+)
+
+DISTINCT_VECTORS_SQL = (
+    _TOKENS_SQL + ", sig AS (SELECT l.file_path, l.line_no, "
+    "coalesce(string_agg(c.bucket || ':' || c.count, ',' ORDER BY c.bucket), '') AS signature "
+    "FROM review_lines l LEFT JOIN counts c ON l.file_path = c.file_path AND l.line_no = c.line_no "
+    "GROUP BY l.file_path, l.line_no) "
+    "SELECT signature, count(*) AS lines, arg_min(file_path, (file_path, line_no)) AS file_path, "
+    "arg_min(line_no, (file_path, line_no)) AS line_no FROM sig GROUP BY signature"
+)
+
+INIT_CENTROIDS_SQL = (
+    "WITH d AS (" + DISTINCT_VECTORS_SQL + ") "
+    "SELECT (row_number() OVER (ORDER BY md5('42:' || signature)) - 1)::INTEGER AS cluster, signature, file_path, line_no "
+    "FROM d ORDER BY md5('42:' || signature) LIMIT 5"
+)
+
+FILTER_MIN_WORDS_SQL = (
+    "SELECT file_path, line_no, n_words FROM (SELECT file_path, line_no, "
+    "CASE WHEN " + DUCKDB_CLEAN_ASCII.replace("{col}", "value") + " = '' THEN 0 ELSE len(string_split("
+    + DUCKDB_CLEAN_ASCII.replace("{col}", "value") + ", ' ')) END::INTEGER AS n_words FROM review_lines) WHERE n_words > 50"
+)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kluster.functions.text import DUCKDB_SPLIT_ON_SPACE
 from kluster.operators import features as feat
 from kluster.operators.vectors import distinct_members, line_signatures
 from kluster.sources.corpus import LINE_KEY, read_corpus_table, with_doc_ids
@@ -123,3 +124,36 @@ def document_frequency_top_words(spark: SparkSession, tables_dir: str) -> DataFr
     top = df.orderBy(F.col("df").desc(), "token").limit(100)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("df").desc(), "token")).cast("int"))
     return ranked.select("rank", "token", "df", feat.idf_expr(F.lit(m), F.col("df")).alias("idf"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) stating what the checks
+# above return; the tests compare the Spark jobs with them.
+
+CORPUS_FILE_STATS_SQL = (
+    "SELECT file_path, count(*) AS lines, min(line_no) AS first_line, max(line_no) AS last_line, "
+    "max(line_no) - min(line_no) + 1 - count(*) AS missing_lines, count(*) FILTER (WHERE value = '') AS empty_lines, "
+    "sum(len(" + DUCKDB_SPLIT_ON_SPACE.replace("{col}", "value") + "))::BIGINT AS tokens, "
+    "max(length(value))::INTEGER AS max_chars FROM review_lines GROUP BY file_path"
+)
+
+EXACT_DUPLICATE_LINES_SQL = (
+    "SELECT value, count(*) AS copies, arg_min(file_path, (file_path, line_no)) AS file_path, "
+    "arg_min(line_no, (file_path, line_no)) AS line_no FROM review_lines GROUP BY value HAVING count(*) >= 2"
+)
+
+DOCUMENT_FREQUENCY_TOP_WORDS_SQL = (
+    "WITH t AS (SELECT DISTINCT file_path, line_no, unnest(" + DUCKDB_SPLIT_ON_SPACE.replace("{col}", "value")
+    + ") AS token FROM review_lines), df AS (SELECT token, count(*) AS df FROM t WHERE token <> '' GROUP BY token) "
+    "SELECT (row_number() OVER (ORDER BY df DESC, token))::INTEGER AS rank, token, df, "
+    "ln(((SELECT count(*) FROM review_lines) + 1.0) / (df + 1.0)) AS idf FROM df ORDER BY df DESC, token LIMIT 100"
+)
+
+VALIDATE_CORPUS_LINES_SQL = (
+    "SELECT file_path, line_no, problems FROM (SELECT file_path, line_no, list_filter(["
+    "CASE WHEN regexp_matches(value, '[^\\pL\\pN_ ]') OR lower(value) <> value THEN 'bad_char' END, "
+    "CASE WHEN value = '' THEN 'empty' END, "
+    "CASE WHEN len(regexp_extract_all(value, '[^ ]+')) <= 50 THEN 'short' END, "
+    "CASE WHEN value LIKE ' %' OR value LIKE '% ' OR contains(value, '  ') THEN 'spacing' END], lambda x: x IS NOT NULL) "
+    "AS problems FROM review_lines) WHERE len(problems) > 0"
+)

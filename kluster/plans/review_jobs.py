@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kluster import workdir
-from kluster.functions.text import NUM_FEATURES, clean_text, word_count
+from kluster.functions.text import DUCKDB_CLEAN_ASCII, DUCKDB_WHITE_SPACE, NUM_FEATURES
 from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import reviews as rv
@@ -283,6 +283,18 @@ def cluster_reviews_tfidf_kmeans(spark: SparkSession, tables_dir: str) -> DataFr
     return cluster_review_log(spark, _reviews(spark, tables_dir), out, "K", 8, 20, 42)
 
 
+def cluster_reviews_tfidf_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log to mode T report: ingest, merge, prepare, Lloyd on TF-IDF."""
+    out = workdir.new_folder(spark, "review-run-T")
+    return cluster_review_log(spark, _reviews(spark, tables_dir), out, "T", 5, 20, 42)
+
+
+def cluster_reviews_bisecting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw log to mode B report: ingest, merge, prepare, bisecting k-means on TF-IDF."""
+    out = workdir.new_folder(spark, "review-run-B")
+    return cluster_review_log(spark, _reviews(spark, tables_dir), out, "B", 8, 20, 42)
+
+
 def review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared reviews scored against the mode W centroids of the corpus lines."""
     run = corpus_jobs.mode_w_run(spark, tables_dir)
@@ -330,9 +342,16 @@ def _with_category(spark, tables_dir, df):
 
 
 def cluster_category_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of each business category in each review cluster."""
-    lc = _with_category(spark, tables_dir, _labelled_current(spark, tables_dir))
-    per = lc.groupBy("cluster", "category").agg(F.count(F.lit(1)).alias("reviews"))
+    """Share of each business category in each review cluster.
+
+    Reviews are counted per (cluster, business) before the businesses table is
+    joined, so a business holding many reviews is one row in that join.
+    """
+    per_business = _labelled_current(spark, tables_dir).groupBy("cluster", "business_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    lc = _with_category(spark, tables_dir, per_business)
+    per = lc.groupBy("cluster", "category").agg(F.sum("n").alias("reviews"))
     total = F.sum("reviews").over(Window.partitionBy("cluster"))
     return per.select("cluster", "category", "reviews", (F.col("reviews") / total).alias("share"))
 
@@ -364,10 +383,11 @@ def category_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     current = _current(spark, tables_dir)
     prepared = rv.prepare_corpus(current)
     m = prepared.count()
-    docs = _with_category(spark, tables_dir, prepared.join(current.select("review_id", "business_id"), "review_id"))
-    words = docs.select("review_id", "category", F.explode(F.split("value", " ")).alias("word"))
+    docs = prepared.join(current.select("review_id", "business_id"), "review_id")
+    words = docs.select("review_id", "business_id", F.explode(F.split("value", " ")).alias("word"))
     df = words.select("review_id", "word").distinct().groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    tf = words.groupBy("category", "word").agg(F.count(F.lit(1)).alias("tf"))
+    per_business = words.groupBy("business_id", "word").agg(F.count(F.lit(1)).alias("n"))
+    tf = _with_category(spark, tables_dir, per_business).groupBy("category", "word").agg(F.sum("n").alias("tf"))
     scored = tf.join(df, "word").select(
         "category", "word", (F.col("tf") * feat.idf_expr(F.lit(m), F.col("df"))).alias("score")
     )
@@ -416,3 +436,107 @@ def approx_business_distinct_reviewers(spark: SparkSession, tables_dir: str) ->
     return c.groupBy("business_id").agg(
         F.approx_count_distinct("user_id", rsd=0.01).alias("reviewers"), F.count(F.lit(1)).alias("reviews")
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables as views) stating what the review
+# queries above return; the tests compare the Spark jobs with them.
+
+_BLANK = "regexp_replace(text, '[" + DUCKDB_WHITE_SPACE + "]', '', 'g') = ''"
+_CLEAN = DUCKDB_CLEAN_ASCII.replace("{col}", "text")
+_N_WORDS = "CASE WHEN cleaned IS NULL OR cleaned = '' THEN 0 ELSE len(string_split(cleaned, ' ')) END::INTEGER"
+_UTC_MONTH = "date_trunc('month', (posted_at AT TIME ZONE 'UTC'))::DATE"
+
+INGEST_REVIEWS_SQL = (
+    "SELECT DISTINCT review_id, user_id, business_id, stars, useful, funny, cool, text, posted_at, ingested_at "
+    "FROM reviews WHERE text IS NOT NULL AND NOT (" + _BLANK + ")"
+)
+
+QUARANTINE_REVIEWS_SQL = (
+    "SELECT review_id, ingested_at, CASE WHEN text IS NULL THEN 'null_text' ELSE 'blank_text' END AS reason, "
+    "count(*) AS copies FROM reviews WHERE text IS NULL OR " + _BLANK + " GROUP BY ALL"
+)
+
+MERGE_REVIEW_VERSIONS_SQL = (
+    "SELECT * FROM (" + INGEST_REVIEWS_SQL + ") "
+    "QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1"
+)
+
+CLEAN_REVIEW_TEXT_SQL = (
+    "SELECT review_id, ingested_at, cleaned, " + _N_WORDS + " AS n_words FROM "
+    "(SELECT DISTINCT review_id, ingested_at, " + _CLEAN + " AS cleaned FROM reviews)"
+)
+
+PREPARE_REVIEW_CORPUS_SQL = (
+    "SELECT review_id, cleaned AS value, n_words FROM (SELECT review_id, cleaned, " + _N_WORDS + " AS n_words FROM "
+    "(SELECT review_id, " + _CLEAN + " AS cleaned FROM (" + MERGE_REVIEW_VERSIONS_SQL + "))) WHERE n_words > 50"
+)
+
+REVIEW_VERSION_HISTORY_SQL = (
+    "SELECT review_id, count(*)::INTEGER AS versions, min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested, "
+    "arg_min({'s': stars, 't': text}, ingested_at).s AS stars_first, arg_max({'s': stars, 't': text}, ingested_at).s AS stars_last, "
+    "arg_min({'s': stars, 't': text}, ingested_at).t IS DISTINCT FROM arg_max({'s': stars, 't': text}, ingested_at).t AS text_changed "
+    "FROM (SELECT DISTINCT * FROM reviews) GROUP BY review_id HAVING count(*) >= 2"
+)
+
+LATE_REVIEW_REPORT_SQL = (
+    "SELECT month, count(*) AS versions, count(*) FILTER (WHERE delay > 3 * 86400000000) AS late, "
+    "count(*) FILTER (WHERE delay > 30 * 86400000000) AS late_30d, floor(max(delay) / 86400000000)::INTEGER AS max_delay_days "
+    "FROM (SELECT " + _UTC_MONTH + " AS month, epoch_us(ingested_at) - epoch_us(posted_at) AS delay "
+    "FROM (SELECT DISTINCT * FROM reviews)) GROUP BY month"
+)
+
+MONTHLY_REVIEW_VOLUME_SQL = (
+    "SELECT " + _UTC_MONTH + " AS month, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, "
+    "count(DISTINCT business_id) AS businesses, avg(stars) AS avg_stars FROM (" + MERGE_REVIEW_VERSIONS_SQL + ") GROUP BY month"
+)
+
+REVIEWS_PER_BUSINESS_SQL = (
+    "SELECT r.business_id, b.name, b.city, r.reviews, r.avg_stars, b.review_count AS listed_review_count FROM "
+    "(SELECT business_id, count(*) AS reviews, avg(stars) AS avg_stars FROM (" + MERGE_REVIEW_VERSIONS_SQL + ") "
+    "GROUP BY business_id) r LEFT JOIN businesses b USING (business_id)"
+)
+
+REVIEWER_ACTIVITY_SQL = (
+    "SELECT r.user_id, p.name, r.reviews, r.businesses, r.first_posted, r.last_posted, r.avg_stars, "
+    "p.review_count AS listed_review_count FROM (SELECT user_id, count(*) AS reviews, count(DISTINCT business_id) AS businesses, "
+    "min(posted_at) AS first_posted, max(posted_at) AS last_posted, avg(stars) AS avg_stars FROM ("
+    + MERGE_REVIEW_VERSIONS_SQL + ") GROUP BY user_id) r LEFT JOIN reviewers p USING (user_id)"
+)
+
+ORPHAN_REVIEW_REFERENCES_SQL = (
+    "SELECT review_id, business_id, user_id, missing_business, missing_user FROM (SELECT c.review_id, c.business_id, c.user_id, "
+    "b.business_id IS NULL AS missing_business, p.user_id IS NULL AS missing_user FROM (" + MERGE_REVIEW_VERSIONS_SQL + ") c "
+    "LEFT JOIN businesses b ON c.business_id = b.business_id LEFT JOIN reviewers p ON c.user_id = p.user_id) "
+    "WHERE missing_business OR missing_user"
+)
+
+NEAR_DUPLICATE_REVIEWS_SQL = (
+    "SELECT min(review_id) AS first_review_id, list(review_id ORDER BY review_id) AS review_ids, count(*) AS reviews, "
+    "max(n_words)::INTEGER AS n_words FROM (SELECT review_id, array_to_string(list_sort(string_split(cleaned, ' ')), ' ') AS bag, "
+    + _N_WORDS + " AS n_words FROM (SELECT review_id, " + _CLEAN + " AS cleaned FROM (" + MERGE_REVIEW_VERSIONS_SQL + ")) "
+    "WHERE cleaned <> '') GROUP BY bag HAVING count(*) >= 2"
+)
+
+REVIEW_TEXT_PROFILE_SQL = (
+    "SELECT count(*) AS versions, count(DISTINCT review_id) AS reviews, (SELECT count(*) FROM reviews) - count(*) AS repeated_rows, "
+    "count(*) FILTER (WHERE text IS NULL) AS null_text, count(*) FILTER (WHERE text IS NOT NULL AND " + _BLANK + ") AS blank_text, "
+    "count(*) FILTER (WHERE regexp_matches(text, '[\\n\\r]')) AS with_line_break, "
+    "count(*) FILTER (WHERE regexp_matches(text, '[^\\x00-\\x7F]')) AS non_ascii, "
+    "count(*) FILTER (WHERE text IS NOT NULL AND n_words <= 50) AS short, max(n_words)::INTEGER AS max_words, "
+    "max(length(text))::INTEGER AS max_chars FROM (SELECT *, " + _N_WORDS + " AS n_words FROM "
+    "(SELECT *, " + _CLEAN + " AS cleaned FROM (SELECT DISTINCT * FROM reviews)))"
+)
+
+CATEGORY_TOP_TERMS_SQL = (
+    "WITH docs AS (SELECT p.review_id, p.value, CASE WHEN b.categories IS NULL OR trim(split_part(b.categories, ',', 1)) = '' "
+    "THEN 'unknown' ELSE trim(split_part(b.categories, ',', 1)) END AS category FROM (" + PREPARE_REVIEW_CORPUS_SQL + ") p "
+    "JOIN (" + MERGE_REVIEW_VERSIONS_SQL + ") c USING (review_id) LEFT JOIN businesses b ON c.business_id = b.business_id), "
+    "words AS (SELECT review_id, category, unnest(string_split(value, ' ')) AS word FROM docs), "
+    "df AS (SELECT word, count(DISTINCT review_id) AS df FROM words GROUP BY word), "
+    "tf AS (SELECT category, word, count(*) AS tf FROM words GROUP BY category, word), "
+    "scored AS (SELECT category, word, tf * ln(((SELECT count(*) FROM docs) + 1.0) / (df + 1.0)) AS score "
+    "FROM tf JOIN df USING (word)) "
+    "SELECT category, rank, word, score FROM (SELECT category, word, score, "
+    "row_number() OVER (PARTITION BY category ORDER BY score DESC, word)::INTEGER AS rank FROM scored WHERE score > 0) WHERE rank <= 10"
+)

@@ -123,15 +123,19 @@ def planned_as_written(spark: SparkSession):
         spark.conf.set(key, before)
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:
     """Reliable checkpoint into the shared checkpoint folder.
 
-    Unlike a written table this keeps the DataFrame's partitioning and sort
-    order, so later joins, aggregations and windows on the same key need no new
-    shuffle or sort.  Adaptive execution reports an unknown partitioning for the
-    plans it wraps, so it is off for this one action.
+    With ``keep_partitioning`` the checkpoint records the DataFrame's
+    partitioning and sort order, so later joins, aggregations and windows on the
+    same key need no new shuffle or sort.  Adaptive execution reports an
+    unknown partitioning for the plans it wraps, so it is off for that action;
+    pass ``False`` for tables whose partitioning is not reused, so that the
+    action keeps adaptive skew handling.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
     with planned_as_written(spark):
         return df.checkpoint(eager=True)

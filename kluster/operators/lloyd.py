@@ -26,6 +26,7 @@ a stopped run resume from its last completed round.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -154,51 +155,101 @@ def _distances(x2: F.Column, dots: list[F.Column], sizes: list[F.Column], norms:
     ]
 
 
-def score_with(space: VectorSpace, wide: DataFrame, k: int, weight: F.Column) -> DataFrame:
-    """Member feature rows with the member's distances and nearest cluster.
+def _weight_sql(distinct: bool) -> str:
+    return "CAST(1 AS BIGINT)" if distinct else "CAST(f.lines AS BIGINT)"
+
+
+def _scored_sql(features: str, wide: str, k: int, distinct: bool, broadcast: bool) -> str:
+    """SQL scoring every member feature row against the centroids of a wide table.
 
     Adds ``w`` (member weight), ``sq0..`` (squared distance to each centroid),
     ``cluster`` and ``sq_dist``.  The window is per member over features that
     are already partitioned and sorted by member, so it needs no shuffle.  The
     member's marker row picks up the sizes and squared norms (its value is 0, so
-    it adds nothing to the dot products).
+    it adds nothing to the dot products).  Distances are
+    ``x.x + q / size^2 - 2 (x.S) / size`` and the nearest centroid is the
+    smallest distance rounded to 6 decimals, ties to the lower cluster.
     """
-    if space.centroid_broadcast_ok(k):
-        wide = F.broadcast(wide)
-    rows = space.features.join(wide, "bucket", "left")
-    per_member = Window.partitionBy("member")
-    is_marker = F.col("bucket") == MARKER_BUCKET
-    # each window aggregate once, under its own name; distances are built from the names
-    sums = rows.select(
-        "member", "bucket", "count", "idf", "lines", weight.alias("w"),
-        F.sum(F.col("val") * F.col("val")).over(per_member).alias("_x2"),
-        *[F.sum(F.col("val") * F.coalesce(F.col(f"S{c}"), F.lit(0.0))).over(per_member).alias(f"_d{c}") for c in range(k)],
-        *[F.max(F.when(is_marker, F.col(f"S{c}"))).over(per_member).alias(f"_n{c}") for c in range(k)],
-        *[F.max(F.when(is_marker, F.col(f"Q{c}"))).over(per_member).alias(f"_q{c}") for c in range(k)],
+    hint = f"/*+ BROADCAST({wide}) */ " if broadcast else ""
+    aggs = ", ".join(
+        ["sum(f.val * f.val) OVER m AS _x2"]
+        + [f"sum(f.val * coalesce(x.S{c}, 0D)) OVER m AS _d{c}" for c in range(k)]
+        + [f"max(CASE WHEN f.bucket = {MARKER_BUCKET} THEN x.S{c} END) OVER m AS _n{c}" for c in range(k)]
+        + [f"max(CASE WHEN f.bucket = {MARKER_BUCKET} THEN x.Q{c} END) OVER m AS _q{c}" for c in range(k)]
     )
-    sq = _distances(
-        F.col("_x2"),
-        [F.col(f"_d{c}") for c in range(k)],
-        [F.col(f"_n{c}") for c in range(k)],
-        [F.col(f"_q{c}") for c in range(k)],
+    sq = ", ".join(f"greatest(_x2 + _q{c} / (_n{c} * _n{c}) - 2D * _d{c} / _n{c}, 0D) AS sq{c}" for c in range(k))
+    cands = [f"named_struct('r', round(sq{c}, {ROUND_DIGITS}), 'cluster', {c}, 'sq_dist', sq{c})" for c in range(k)]
+    best = cands[0] if k == 1 else f"least({', '.join(cands)})"
+    sq_cols = ", ".join(f"sq{c}" for c in range(k))
+    return f"""
+SELECT member, bucket, count, idf, lines, w, {sq_cols}, b.cluster AS cluster, b.sq_dist AS sq_dist FROM (
+  SELECT *, {best} AS b FROM (
+    SELECT member, bucket, count, idf, lines, w, {sq} FROM (
+      SELECT {hint}f.member, f.bucket, f.count, f.idf, f.lines, {_weight_sql(distinct)} AS w, {aggs}
+      FROM {features} f LEFT JOIN {wide} x ON f.bucket = x.bucket
+      WINDOW m AS (PARTITION BY f.member))))"""
+
+
+def _wide_sql(sums: str, k: int) -> str:
+    """SQL of the wide centroid table from a relation of sums rows (see ``_wide_from_sums``)."""
+    per_bucket = ", ".join(
+        [f"max(CASE WHEN cluster = {c} THEN idf * s END) AS S{c}" for c in range(k)]
+        + [f"CAST(NULL AS DOUBLE) AS Q{c}" for c in range(k)]
     )
-    with_sq = sums.select(
-        "member", "bucket", "count", "idf", "lines", "w", *[d.alias(f"sq{c}") for c, d in enumerate(sq)]
+    marker = ", ".join(
+        [f"max(CASE WHEN bucket = {MARKER_BUCKET} AND cluster = {c} THEN s END) AS S{c}" for c in range(k)]
+        + [
+            f"coalesce(sum(CASE WHEN bucket <> {MARKER_BUCKET} AND cluster = {c} THEN (idf * s) * (idf * s) END), 0D) AS Q{c}"
+            for c in range(k)
+        ]
+    )
+    return (
+        f"SELECT bucket, {per_bucket} FROM {sums} WHERE bucket <> {MARKER_BUCKET} GROUP BY bucket "
+        f"UNION ALL SELECT {MARKER_BUCKET} AS bucket, {marker} FROM {sums}"
     )
-    best = _nearest([F.col(f"sq{c}") for c in range(k)])
-    scored = with_sq.select("*", best.alias("best"))
-    return scored.select("*", F.col("best.cluster").alias("cluster"), F.col("best.sq_dist").alias("sq_dist")).drop("best")
 
 
-def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column) -> DataFrame:
+_UPDATE_SQL = (
+    "SELECT cluster, bucket, CAST(sum(count * w) AS DOUBLE) AS s, max(idf) AS idf, "
+    f"sum(CASE WHEN bucket = {MARKER_BUCKET} THEN w * sq_dist END) AS err FROM scored GROUP BY cluster, bucket"
+)
+
+
+def _view(df: DataFrame, prefix: str) -> str:
+    """Register a DataFrame under a fresh temporary view name."""
+    name = f"{prefix}_{uuid.uuid4().hex}"
+    df.createOrReplaceTempView(name)
+    return name
+
+
+def features_view(space: VectorSpace) -> str:
+    """The space's member features as a temporary view (registered once)."""
+    name = getattr(space, "_view_name", None)
+    if name is None:
+        name = _view(space.features, "kluster_features")
+        space._view_name = name
+    return name
+
+
+def score_with(space: VectorSpace, wide: DataFrame, k: int, distinct: bool = True) -> DataFrame:
+    """Member feature rows scored against a wide centroid table (see ``_scored_sql``)."""
+    spark = space.features.sparkSession
+    wide_name = _view(wide, "kluster_wide")
+    try:
+        # the statement is analysed here, so the view is no longer needed afterwards
+        return spark.sql(_scored_sql(features_view(space), wide_name, k, distinct, space.centroid_broadcast_ok(k)))
+    finally:
+        spark.catalog.dropTempView(wide_name)
+
+
+def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, distinct: bool = True) -> DataFrame:
     """:func:`score_with` for explicit centroids ``cluster, bucket, value``."""
-    return score_with(space, _wide_from_sums(sums_from_centroids(centroids, k), k), k, weight)
+    return score_with(space, _wide_from_sums(sums_from_centroids(centroids, k), k), k, distinct)
 
 
-def assign(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column | None = None) -> DataFrame:
+def assign(space: VectorSpace, centroids: DataFrame, k: int, distinct: bool = True) -> DataFrame:
     """Nearest centroid per member: ``member, cluster, sq_dist, w, lines, sq0..``."""
-    weight = F.lit(1).cast("bigint") if weight is None else weight
-    scored = scored_rows(space, centroids, k, weight)
+    scored = scored_rows(space, centroids, k, distinct)
     return scored.where(F.col("bucket") == MARKER_BUCKET).drop("bucket", "count", "idf")
 
 
@@ -218,10 +269,9 @@ def update_table(scored: DataFrame) -> DataFrame:
     )
 
 
-def update_centroids(space: VectorSpace, centroids: DataFrame, k: int, weight: F.Column | None = None) -> DataFrame:
+def update_centroids(space: VectorSpace, centroids: DataFrame, k: int, distinct: bool = True) -> DataFrame:
     """One update: assign to ``centroids``, then take member means (empty clusters keep theirs)."""
-    weight = F.lit(1).cast("bigint") if weight is None else weight
-    sums = update_table(scored_rows(space, centroids, k, weight))
+    sums = update_table(scored_rows(space, centroids, k, distinct))
     filled = sums.where(F.col("bucket") == MARKER_BUCKET).select("cluster")
     kept = centroids.join(F.broadcast(filled), "cluster", "left_anti").select("cluster", "bucket", "value")
     return centroids_from_sums(sums).unionByName(kept)
@@ -274,10 +324,20 @@ def _saved_rounds(spark: SparkSession, state_dir: str) -> list[int]:
     return sorted(done)
 
 
+_STATE_FRAMES: dict[str, DataFrame] = {}
+
+
 def _read_state(spark: SparkSession, state_dir: str, r: int) -> DataFrame:
-    """A saved state's sums rows (rows kept only to record a change are left out)."""
-    raw = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, r))
-    return raw.where(F.col("s").isNotNull())
+    """A saved state's sums rows (rows kept only to record a change are left out).
+
+    Saved states never change, so each is read (listed and analysed) once.
+    """
+    path = _round_path(state_dir, r)
+    df = _STATE_FRAMES.get(path)
+    if df is None or df.sparkSession is not spark:
+        df = spark.read.schema(STATE_SCHEMA).parquet(path).where(F.col("s").isNotNull())
+        _STATE_FRAMES[path] = df
+    return df
 
 
 def _summary(spark: SparkSession, state_dir: str, r: int) -> tuple[dict[int, float], int]:
@@ -291,17 +351,29 @@ def _summary(spark: SparkSession, state_dir: str, r: int) -> tuple[dict[int, flo
     return {x.cluster: x.s for x in row.sizes}, int(row.changed)
 
 
-def with_changes(new: DataFrame, old: DataFrame) -> DataFrame:
-    """New sums rows, plus rows of ``old`` that vanished, flagged by ``changed``.
+def _state_view(spark: SparkSession, state_dir: str, r: int) -> str:
+    """Temporary view of a saved state's sums rows (registered once per state)."""
+    key = (id(spark), _round_path(state_dir, r))
+    name = _STATE_VIEWS.get(key)
+    if name is None:
+        name = _view(_read_state(spark, state_dir, r), "kluster_state")
+        _STATE_VIEWS[key] = name
+    return name
+
+
+_STATE_VIEWS: dict[tuple[int, str], str] = {}
 
-    Both are at most k rows per occupied bucket.  A state with no changed row
-    equals the previous one, so its centroids equal the previous centroids.
-    """
-    o = old.select("cluster", "bucket", F.col("s").alias("old_s"))
-    j = new.join(o, ["cluster", "bucket"], "full_outer")
-    return j.select(
-        "cluster", "bucket", "s", "idf", "err", (~F.col("s").eqNullSafe(F.col("old_s"))).alias("changed")
-    )
+
+def _current_sums_sql(spark: SparkSession, state_dir: str, sources: dict[int, int]) -> str:
+    """SQL of the sums rows giving each cluster's current centroid."""
+    by_round: dict[int, list[int]] = {}
+    for c, j in sources.items():
+        by_round.setdefault(j, []).append(c)
+    parts = [
+        f"SELECT cluster, bucket, s, idf FROM {_state_view(spark, state_dir, j)} WHERE cluster IN ({', '.join(map(str, cs))})"
+        for j, cs in sorted(by_round.items())
+    ]
+    return " UNION ALL ".join(parts)
 
 
 def _current_sums(spark: SparkSession, state_dir: str, sources: dict[int, int]) -> DataFrame:
@@ -348,7 +420,6 @@ def lloyd(
         raise ValueError("iterations must be at least 0")
     spark = space.features.sparkSession
     state_dir = state_dir or workdir.new_folder(spark, "lloyd")
-    weight = F.lit(1).cast("bigint") if distinct else F.col("lines").cast("bigint")
     parts = _state_partitions(space, k)
 
     saved = _saved_rounds(spark, state_dir)
@@ -371,16 +442,25 @@ def lloyd(
     trace_rows = [] if trace else None
     prev_assign = None
     budget = iterations if round_budget is None else round_budget
+    feats = features_view(space)
+    broadcast = space.centroid_broadcast_ok(k)
     while r < iterations and converged_at is None and budget > 0:
         with workdir.planned_as_written(spark):
-            scored = score_with(space, _wide_from_sums(_current_sums(spark, state_dir, sources), k), k, weight)
+            cur = _current_sums_sql(spark, state_dir, sources)
+            old = _state_view(spark, state_dir, r)
+            statement = (
+                f"WITH cur AS ({cur}), wide AS ({_wide_sql('cur', k)}), "
+                f"scored AS ({_scored_sql(feats, 'wide', k, distinct, broadcast)}), upd AS ({_UPDATE_SQL}) "
+                "SELECT coalesce(n.cluster, o.cluster) AS cluster, coalesce(n.bucket, o.bucket) AS bucket, "
+                "n.s AS s, n.idf AS idf, n.err AS err, NOT (n.s <=> o.s) AS changed "
+                f"FROM upd n FULL OUTER JOIN {old} o ON n.cluster = o.cluster AND n.bucket = o.bucket"
+            )
             if trace:
-                scored = scored.persist()
+                scored = spark.sql(f"WITH cur AS ({cur}), wide AS ({_wide_sql('cur', k)}) "
+                                   + _scored_sql(feats, "wide", k, distinct, broadcast)).persist()
                 prev_assign = _trace_moves(trace_rows, r, scored, prev_assign)
-            nxt = with_changes(update_table(scored), _read_state(spark, state_dir, r))
-            nxt.coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
-            if trace:
                 scored.unpersist()
+            spark.sql(statement).coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
             sizes, changed = _summary(spark, state_dir, r + 1)
             if trace:
                 trace_rows[-1].update(_round_stats(_read_state(spark, state_dir, r + 1), k))
@@ -396,7 +476,7 @@ def lloyd(
     complete = r >= iterations or converged_at is not None
     current = _current_sums(spark, state_dir, sources)
     centroids = centroids_from_sums(current)
-    final_scored = score_with(space, _wide_from_sums(current, k), k, weight)
+    final_scored = score_with(space, _wide_from_sums(current, k), k, distinct)
     final = final_scored.where(F.col("bucket") == MARKER_BUCKET).drop("bucket", "count", "idf")
     if converged_at is not None and r > 0:
         stats_from = _read_state(spark, state_dir, r)
@@ -416,9 +496,16 @@ def lloyd(
         final_scored.unpersist()
     if prev_assign is not None:
         prev_assign.unpersist()
+    _drop_state_views(spark, state_dir)
     return LloydResult(centroids, final, stats, r, state_dir, trace_rows, complete)
 
 
+def _drop_state_views(spark: SparkSession, state_dir: str) -> None:
+    """Drop the temporary views of a run's states; analysed plans keep working."""
+    for key in [key for key in _STATE_VIEWS if key[0] == id(spark) and key[1].startswith(state_dir + "/")]:
+        spark.catalog.dropTempView(_STATE_VIEWS.pop(key))
+
+
 def _round_stats(sums: DataFrame, k: int) -> dict:
     rows = sums.where(F.col("bucket") == MARKER_BUCKET).select("err").collect()
     return {"wsse": float(sum(float(x.err or 0.0) for x in rows)), "empty_clusters": k - len(rows)}

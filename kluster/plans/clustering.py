@@ -17,13 +17,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kluster.functions.text import NUM_FEATURES
 from kluster.operators import features as feat
 from kluster.operators import stats
 from kluster.operators.lloyd import LloydResult, lloyd
-from kluster.operators.vectors import MARKER_BUCKET, VectorSpace, build_space
+from kluster.operators.vectors import VectorSpace, build_space
 
 MODES = ("W", "T", "K", "B")
 ALGORITHM_NAMES = {"W": "K-Means", "T": "K-Means", "K": "K-Means", "B": "Bisecting K-Means"}
@@ -100,8 +99,3 @@ def lloyd_run(
     terms = stats.top_terms(top, lookup, k)
     report = stats.report_rows(ALGORITHM_NAMES[mode], sizes, terms)
     return ClusterRun(report, line_assignments(space, result.assignments), space, result, lookup)
-
-
-def member_features(space: VectorSpace) -> DataFrame:
-    """Member vectors without marker rows: ``member, bucket, count, val``."""
-    return space.features.where(F.col("bucket") != MARKER_BUCKET).select("member", "bucket", "count", "val")

@@ -7,6 +7,8 @@ k=5, 20 iterations, seed 42, 2^20 hash buckets.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -160,8 +162,34 @@ def update_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # full runs
 
 
+#: version of the saved Lloyd state layout; part of every run folder's name
+STATE_FORMAT = 2
+
+
+def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, distinct: bool = True) -> str:
+    """Saved-state folder of a Lloyd run on this corpus with these parameters."""
+    return workdir.run_folder(
+        spark,
+        "lloyd",
+        [f"{tables_dir}/review_lines.parquet"],
+        mode=mode,
+        k=k,
+        iterations=ITERATIONS,
+        seed=SEED,
+        distinct=distinct,
+        features=NUM_FEATURES,
+        format=STATE_FORMAT,
+    )
+
+
+def keyed_run(spark: SparkSession, tables_dir: str, mode: str, distinct: bool = True, trace: bool = False) -> ClusterRun:
+    """Lloyd run on the corpus whose rounds are saved under :func:`run_state`."""
+    state = None if trace else run_state(spark, tables_dir, mode, K, distinct)
+    return lloyd_run(corpus(spark, tables_dir), mode, K, ITERATIONS, SEED, distinct, state_dir=state, trace=trace)
+
+
 def mode_w_run(spark: SparkSession, tables_dir: str, distinct: bool = True, trace: bool = False) -> ClusterRun:
-    return lloyd_run(corpus(spark, tables_dir), "W", K, ITERATIONS, SEED, distinct, trace=trace)
+    return keyed_run(spark, tables_dir, "W", distinct, trace)
 
 
 def cluster_wordcount_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,12 +204,12 @@ def cluster_wordcount_lloyd_all_rows(spark: SparkSession, tables_dir: str) -> Da
 
 def cluster_tfidf_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode T report rows: Lloyd k-means on TF-IDF weights."""
-    return lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED).report
+    return keyed_run(spark, tables_dir, "T").report
 
 
 def cluster_tfidf_lloyd_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final mode T cluster of every line with its squared distance."""
-    run = lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED)
+    run = keyed_run(spark, tables_dir, "T")
     return run.assignments.select("file_path", "line_no", "cluster", "sq_dist")
 
 
@@ -208,13 +236,13 @@ def lloyd_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lloyd_tfidf_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported mode T centroids as non-zero bucket weights."""
-    run = lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED)
+    run = keyed_run(spark, tables_dir, "T")
     return run.lloyd.centroids.where(F.col("value") != 0).select("cluster", "bucket", "value")
 
 
 def lloyd_tfidf_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-round error, members moved and empty clusters of the mode T run."""
-    run = lloyd_run(corpus(spark, tables_dir), "T", K, ITERATIONS, SEED, trace=True)
+    run = keyed_run(spark, tables_dir, "T", trace=True)
     return spark.createDataFrame(
         [(t["round"], t["wsse"], t["moved"], t["empty_clusters"]) for t in run.lloyd.trace],
         "round int, wsse double, moved bigint, empty_clusters int",
@@ -258,7 +286,7 @@ def total_wsse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cluster_feature_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summed TF-IDF vector of each mode W cluster's lines."""
     lines = corpus(spark, tables_dir)
-    run = lloyd_run(lines, "W", K, ITERATIONS, SEED)
+    run = mode_w_run(spark, tables_dir)
     counts = feat.term_counts(lines, ["doc_id"])
     m = lines.count()
     weights = feat.tfidf(counts, feat.fit_idf(counts, m))
@@ -314,25 +342,37 @@ def resume_lloyd_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lloyd_run(lines, "W", K, ITERATIONS, SEED, state_dir=state).report
 
 
+#: Lloyd runs of the elbow sweep that run at the same time
+ELBOW_PARALLEL_RUNS = 3
+
+
 def elbow_wsse_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode W total error for k = 2..10 on one shared vector space."""
+    """Mode W total error for k = 2..10 on one shared vector space.
+
+    The nine runs are independent, so a few run at the same time from separate
+    threads (Spark schedules their jobs side by side); each has its own saved
+    state, keyed by its k.
+    """
     lines = corpus(spark, tables_dir)
     space = build_space(lines, "W", NUM_FEATURES)
-    rows = []
-    for k in range(2, 11):
+
+    def one(k: int):
         try:
-            res = ll.lloyd(space, k, ITERATIONS, SEED)
+            res = ll.lloyd(space, k, ITERATIONS, SEED, state_dir=run_state(spark, tables_dir, "W", k))
         except ValueError:
-            continue
+            return None
         sizes = stats.fill_clusters(res.stats, k).collect()
-        rows.append((k, float(sum(r.error for r in sizes)), sum(1 for r in sizes if r.size == 0)))
+        return (k, float(sum(r.error for r in sizes)), sum(1 for r in sizes if r.size == 0))
+
+    with ThreadPoolExecutor(max_workers=ELBOW_PARALLEL_RUNS) as pool:
+        rows = [r for r in pool.map(one, range(2, 11)) if r is not None]
     return spark.createDataFrame(rows, "k int, wsse double, empty_clusters int")
 
 
 def nearest_lines_to_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three lines closest to each mode W centroid, with their text."""
     lines = corpus(spark, tables_dir)
-    run = lloyd_run(lines, "W", K, ITERATIONS, SEED)
+    run = mode_w_run(spark, tables_dir)
     order = Window.partitionBy("cluster").orderBy("sq_dist", "file_path", "line_no")
     ranked = run.assignments.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= 3)
     return ranked.join(lines.select("doc_id", "value"), "doc_id").select(
@@ -343,7 +383,7 @@ def nearest_lines_to_centroid(spark: SparkSession, tables_dir: str) -> DataFrame
 def cluster_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty lines farthest from their mode W centroid."""
     lines = corpus(spark, tables_dir)
-    run = lloyd_run(lines, "W", K, ITERATIONS, SEED)
+    run = mode_w_run(spark, tables_dir)
     top = run.assignments.orderBy(F.col("sq_dist").desc(), "file_path", "line_no").limit(20)
     order = Window.orderBy(F.col("sq_dist").desc(), "file_path", "line_no")
     ranked = top.withColumn("rank", F.row_number().over(order).cast("int"))

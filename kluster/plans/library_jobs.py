@@ -7,6 +7,7 @@ model predicts for each document.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,12 +69,19 @@ def library_run(
     ids = lines.select(key)
     vectors = lib.sparse_vectors(weights, ids, mapping, max(size, 1), key)
     vectors = workdir.checkpointed(vectors.repartition(key).sortWithinPartitions(key))
-    if mode == "K":
-        model = lib.fit_kmeans(vectors, k, iterations, seed)
+    kind = "kmeans" if mode == "K" else "bisecting"
+    if model_dir and workdir.exists(spark, f"{model_dir}/_COMPLETE"):
+        # the same input and parameters were fitted before: load, do not refit
+        model, mapping = lib.load_model(spark, model_dir, kind)
     else:
-        model = lib.fit_bisecting(vectors, k, iterations, seed)
-    model_dir = model_dir or workdir.new_folder(spark, "model")
-    lib.save_model(model, mapping, model_dir)
+        if mode == "K":
+            model = lib.fit_kmeans(vectors, k, iterations, seed)
+        else:
+            model = lib.fit_bisecting(vectors, k, iterations, seed)
+        model_dir = model_dir or workdir.new_folder(spark, "model")
+        lib.save_model(model, mapping, model_dir)
+        workdir.write_text(spark, f"{model_dir}/cost.json", json.dumps({"cost": lib.training_cost(model)}))
+        workdir.write_text(spark, f"{model_dir}/_COMPLETE", "")
     return score_with_model(spark, model, mapping, vectors, weights, ids, lines, mode, model_dir, key, text_col, num_features)
 
 
@@ -90,12 +98,30 @@ def score_with_model(spark, model, mapping, vectors, weights, ids, lines, mode,
     top = stats.top_features(sums)
     terms = stats.top_terms(top, word_lookup(lines, num_features, text_col), n)
     report = stats.report_rows(ALGORITHM_NAMES[mode], sizes, terms)
-    cost = lib.training_cost(model)
+    cost = json.loads(workdir.read_text(spark, f"{model_dir}/cost.json"))["cost"]
     return LibraryRun(report, assignments, model, model_dir, n, cost, weights, mapping)
 
 
+#: version of the saved model folder layout; part of every model folder's name
+MODEL_FORMAT = 2
+
+
+def model_folder(spark: SparkSession, tables_dir: str, mode: str) -> str:
+    """Folder of the saved model fitted on this corpus with the standard parameters."""
+    return workdir.run_folder(
+        spark,
+        "kmeans" if mode == "K" else "bisecting",
+        [f"{tables_dir}/review_lines.parquet"],
+        k=K,
+        iterations=ITERATIONS,
+        seed=SEED,
+        features=NUM_FEATURES,
+        format=MODEL_FORMAT,
+    )
+
+
 def _corpus_run(spark, tables_dir, mode):
-    return library_run(corpus(spark, tables_dir), mode, K, ITERATIONS, SEED)
+    return library_run(corpus(spark, tables_dir), mode, K, ITERATIONS, SEED, model_dir=model_folder(spark, tables_dir, mode))
 
 
 def cluster_tfidf_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,8 +156,10 @@ def fit_bisecting(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _predict_saved(spark, tables_dir, mode, kind):
     lines = corpus(spark, tables_dir)
-    fitted = library_run(lines, mode, K, ITERATIONS, SEED)
-    model, mapping = lib.load_model(spark, fitted.model_dir, kind)
+    folder = model_folder(spark, tables_dir, mode)
+    if not workdir.exists(spark, f"{folder}/_COMPLETE"):
+        library_run(lines, mode, K, ITERATIONS, SEED, model_dir=folder)
+    model, mapping = lib.load_model(spark, folder, kind)
     counts, weights = tfidf_long(lines)
     ids = lines.select("doc_id")
     vectors = lib.sparse_vectors(weights.select("doc_id", "bucket", "weight"), ids, mapping, mapping.count())

@@ -61,24 +61,36 @@ def corpus_for(lines: DataFrame, input_path: str) -> DataFrame:
     return lines.where((F.col("file_path") == path) | F.col("file_path").startswith(path + "/"))
 
 
-def run_one(lines: DataFrame, mode: str, k: int, iterations: int, seed: int) -> DataFrame:
-    """Run one validated request and return its flat report rows."""
+def run_one(lines: DataFrame, mode: str, k: int, iterations: int, seed: int, folder: str | None = None) -> DataFrame:
+    """Run one validated request and return its flat report rows.
+
+    ``folder`` keeps the run's saved state (Lloyd rounds or the fitted model), so
+    the same request on the same files resumes or reuses it.
+    """
     from kluster.plans.clustering import lloyd_run
     from kluster.plans.library_jobs import library_run
 
     if mode in ("W", "T"):
-        return lloyd_run(lines, mode, k, iterations, seed).report
+        return lloyd_run(lines, mode, k, iterations, seed, state_dir=folder).report
     distinct = lines.select("value").distinct().count()
     if k > distinct:
         raise ValueError(f"k={k} but only {distinct} distinct documents")
-    return library_run(lines, mode, k, iterations, seed).report
+    return library_run(lines, mode, k, iterations, seed, model_dir=folder).report
 
 
-def run_requests(spark: SparkSession, requests: DataFrame, corpus_lines: DataFrame, output_root: str) -> DataFrame:
+def run_requests(
+    spark: SparkSession,
+    requests: DataFrame,
+    corpus_lines: DataFrame,
+    output_root: str,
+    corpus_path: str | None = None,
+) -> DataFrame:
     """Validate, then run every accepted request, writing reports under ``output_root``.
 
     Returns the validation table with ``run_status`` ('done', 'failed: ...' or
-    null for rejected requests).
+    null for rejected requests).  With ``corpus_path`` (the files behind
+    ``corpus_lines``) each run's state is kept in a folder keyed by those files
+    and the request's parameters.
     """
     checked = validate_requests(requests)
     todo = checked.where(F.col("status") == "accepted").select(
@@ -91,7 +103,10 @@ def run_requests(spark: SparkSession, requests: DataFrame, corpus_lines: DataFra
         if key not in done:
             try:
                 lines = corpus_for(corpus_lines, r.input_path)
-                report = run_one(lines, r.mode, r.num_clusters, r.iterations, r.effective_random_state)
+                folder = None
+                if corpus_path:
+                    folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key), format=2)
+                report = run_one(lines, r.mode, r.num_clusters, r.iterations, r.effective_random_state, folder)
                 done[key] = workdir.materialize(report, workdir.new_folder(spark, "request-report"))
             except Exception as exc:  # recorded per request; the other runs go on
                 done[key] = exc
@@ -111,5 +126,5 @@ def run_cluster_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = read_run_requests(spark, f"{tables_dir}/run_requests.parquet")
     lines = with_doc_ids(read_corpus_table(spark, f"{tables_dir}/review_lines.parquet"))
     out = workdir.new_folder(spark, "requests")
-    result = run_requests(spark, requests, lines, out)
+    result = run_requests(spark, requests, lines, out, corpus_path=f"{tables_dir}/review_lines.parquet")
     return result.select("request_id", "status", "effective_random_state", "reason")

@@ -1,11 +1,12 @@
 """Structured Streaming jobs over the review delivery log.
 
 The log is read with ``readStream`` and its declared schema, in any order and
-any split into micro-batches.  Each job keeps its output as a folder of
-versioned tables; a micro-batch with id ``b`` writes version ``b`` and marks it
-complete last.  A batch replayed after a restart finds its version complete and
-does nothing, and a half-written version is never read, so stops lose nothing
-and duplicate nothing.  The streaming checkpoint records which input files were
+any split into micro-batches.  Each job keeps its output as a change log: a
+micro-batch with id ``b`` writes only the rows it changes as version ``b`` and
+marks it complete last, and readers combine the versions (latest row per key,
+or sums).  A batch replayed after a restart finds its version complete and does
+nothing, and a half-written version is never read, so stops lose nothing and
+duplicate nothing.  The streaming checkpoint records which input files were
 consumed.
 
 Jobs:
@@ -49,11 +50,17 @@ def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
 
 
 # ---------------------------------------------------------------------------
-# versioned tables
+# change logs
 
 
-class VersionedTable:
-    """A table kept as complete versions ``v=<n>`` under one folder."""
+class ChangeLog:
+    """A table kept as a log of per-micro-batch changes under one folder.
+
+    Batch ``b`` writes only the rows it changes to ``v=<b>`` and marks the
+    version complete last; readers combine the complete versions (latest row
+    per key, or sums), so a batch's write grows with the batch, not with the
+    table.  A replayed batch finds its version complete and writes nothing.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
@@ -70,11 +77,12 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return workdir.exists(self.spark, f"{self.path}/v={version:012d}/_COMPLETE")
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        versions = [v for v in self._complete() if before is None or v < before]
-        if not versions:
+    def changes(self, before: int | None = None) -> DataFrame:
+        """Every logged change row of the complete versions older than ``before``."""
+        paths = [f"{self.path}/v={v:012d}/data" for v in self._complete() if before is None or v < before]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]:012d}/data")
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def write(self, version: int, df: DataFrame) -> None:
         base = f"{self.path}/v={version:012d}"
@@ -83,40 +91,44 @@ class VersionedTable:
 
 
 QUARANTINE_SCHEMA = "review_id string, ingested_at timestamp, reason string, copies bigint"
+LABEL_LOG_SCHEMA = "review_id string, cluster int, sq_dist double, batch bigint, live boolean"
+
 
+def current_table(log: ChangeLog, before: int | None = None) -> DataFrame:
+    """The current reviews: latest logged version per review id."""
+    return rv.merge_versions(log.changes(before))
 
-def _merge_batch(current: VersionedTable, quarantine: VersionedTable, batch: DataFrame, batch_id: int):
-    """Merge one micro-batch: ``(before, after, new quarantine, accepted rows)``."""
-    before = current.latest(before=batch_id)
-    accepted = rv.ingest(batch)
-    rejected = rv.quarantine(batch)
-    q_old = quarantine.latest(before=batch_id)
-    q_new = q_old.unionByName(rejected).groupBy("review_id", "ingested_at").agg(
+
+def quarantine_table(log: ChangeLog, before: int | None = None) -> DataFrame:
+    """Rejected versions with their copies summed over all batches."""
+    return log.changes(before).groupBy("review_id", "ingested_at").agg(
         F.first("reason").alias("reason"), F.sum("copies").cast("bigint").alias("copies")
     )
-    after = rv.merge_into(before, accepted)
-    return before, after, q_new, accepted
 
 
 def ingest_stream(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None, on_merged: Callable | None = None):
     """Run the ingest stream until the source is drained; return ``(current, quarantine)`` tables.
 
+    Each micro-batch logs its rejected rows, and for the review ids it touches
+    the merged current rows (an older version arriving late never wins).
     ``on_merged(batch_id, before, after, touched)`` lets dependent jobs update
-    their own tables from the same micro-batch.
+    their own tables from the same micro-batch; ``before`` and ``after`` are the
+    touched reviews' current rows before and after the batch.
     """
-    current = VersionedTable(spark, f"{store}/current", REVIEW_SCHEMA)
-    quarantine = VersionedTable(spark, f"{store}/quarantine", QUARANTINE_SCHEMA)
+    current = ChangeLog(spark, f"{store}/current", REVIEW_SCHEMA)
+    quarantine = ChangeLog(spark, f"{store}/quarantine", QUARANTINE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if current.has(batch_id):
             return
         batch = batch.persist()
-        before, after, q_new, accepted = _merge_batch(current, quarantine, batch, batch_id)
+        accepted = rv.ingest(batch)
         touched = accepted.select("review_id").distinct()
-        after = workdir.materialize(after, workdir.new_folder(spark, "stream-merge"))
+        before = current_table(current, before=batch_id).join(touched, "review_id", "left_semi")
+        after = workdir.materialize(rv.merge_into(before, accepted), workdir.new_folder(spark, "stream-merge"))
         if on_merged is not None:
             on_merged(batch_id, before, after, touched)
-        quarantine.write(batch_id, q_new)
+        quarantine.write(batch_id, rv.quarantine(batch))
         current.write(batch_id, after)
         batch.unpersist()
 
@@ -128,7 +140,7 @@ def ingest_stream(spark: SparkSession, source: str, store: str, max_files_per_tr
         .start()
     )
     query.awaitTermination()
-    return current.latest(), quarantine.latest()
+    return current_table(current), quarantine_table(quarantine)
 
 
 # ---------------------------------------------------------------------------
@@ -147,22 +159,25 @@ def assign_stream(spark: SparkSession, source: str, store: str, centroids: DataF
     """Label reviews as they stream in; a newer version replaces the label.
 
     The centroids are loaded once and never refitted.  For each micro-batch only
-    the reviews it touches are relabelled: their old labels are removed and the
-    labels of their new current versions (if prepared) are added.
+    the reviews it touches are relabelled: each gets a log row with its new
+    label, or a tombstone when its current version is no longer prepared.
     """
-    labels = VersionedTable(spark, f"{store}/labels", "review_id string, cluster int, sq_dist double")
+    labels = ChangeLog(spark, f"{store}/labels", LABEL_LOG_SCHEMA)
     cents = workdir.materialize(centroids.select("cluster", "bucket", "value"), f"{store}/centroids")
 
     def relabel(batch_id, before, after, touched):
         if labels.has(batch_id):
             return
-        old = labels.latest(before=batch_id)
-        fresh = label_documents(after.join(touched, "review_id", "left_semi"), cents, k)
-        kept = old.join(touched, "review_id", "left_anti")
-        labels.write(batch_id, kept.unionByName(fresh))
+        fresh = label_documents(after, cents, k)
+        rows = touched.join(fresh, "review_id", "left").select(
+            "review_id", "cluster", "sq_dist", F.lit(batch_id).cast("bigint").alias("batch"),
+            F.col("cluster").isNotNull().alias("live"),
+        )
+        labels.write(batch_id, rows)
 
     ingest_stream(spark, source, store, max_files_per_trigger, relabel)
-    return labels.latest()
+    latest = labels.changes().groupBy("review_id").agg(F.max_by(F.struct("cluster", "sq_dist", "live"), "batch").alias("l"))
+    return latest.where(F.col("l.live")).select("review_id", "l.cluster", "l.sq_dist")
 
 
 def review_words(rows: DataFrame) -> DataFrame:
@@ -174,25 +189,23 @@ def review_words(rows: DataFrame) -> DataFrame:
 def term_df_stream(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-word document frequency over current reviews, kept up to date.
 
-    A micro-batch retracts the words of the versions it replaces and adds the
-    words of the new current versions, so only touched reviews are re-read.
+    A micro-batch logs -1 for each word of a version it replaces and +1 for each
+    word of the new current version; the table is the sum of the log, so only
+    touched reviews are read.
     """
-    table = VersionedTable(spark, f"{store}/df", "word string, df bigint")
+    table = ChangeLog(spark, f"{store}/df", "word string, d bigint")
 
     def update(batch_id, before, after, touched):
         if table.has(batch_id):
             return
-        old_words = review_words(before.join(touched, "review_id", "left_semi")).select("word", F.lit(-1).alias("d"))
-        new_words = review_words(after.join(touched, "review_id", "left_semi")).select("word", F.lit(1).alias("d"))
+        old_words = review_words(before).select("word", F.lit(-1).cast("bigint").alias("d"))
+        new_words = review_words(after).select("word", F.lit(1).cast("bigint").alias("d"))
         delta = old_words.unionByName(new_words).groupBy("word").agg(F.sum("d").alias("d"))
-        prev = table.latest(before=batch_id)
-        merged = prev.select("word", F.col("df").alias("d")).unionByName(delta).groupBy("word").agg(
-            F.sum("d").cast("bigint").alias("df")
-        )
-        table.write(batch_id, merged.where(F.col("df") > 0))
+        table.write(batch_id, delta.where(F.col("d") != 0))
 
     ingest_stream(spark, source, store, max_files_per_trigger, update)
-    return table.latest()
+    totals = table.changes().groupBy("word").agg(F.sum("d").cast("bigint").alias("df"))
+    return totals.where(F.col("df") > 0)
 
 
 def business_daily_stream(spark: SparkSession, source: str, store: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -8,7 +8,10 @@ the session's JVM, so the same code works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
+import threading
 import uuid
 from contextlib import contextmanager
 
@@ -29,7 +32,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
         root = tempfile.mkdtemp(prefix="kluster-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -88,6 +90,33 @@ def read_text(spark: SparkSession, path: str) -> str:
     return bytes(data).decode("utf-8")
 
 
+def file_fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """``(path, length, modification time)`` of every file under ``path``, sorted."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    it = fs.listFiles(hpath, True)
+    while it.hasNext():
+        st = it.next()
+        out.append((st.getPath().toString(), int(st.getLen()), int(st.getModificationTime())))
+    return sorted(out)
+
+
+def run_folder(spark: SparkSession, kind: str, inputs: list[str], **params) -> str:
+    """A state folder named by a run's inputs and parameters.
+
+    The name hashes the input files' paths, lengths and modification times with
+    the parameters, so the same run on the same files finds its saved state
+    (and resumes or reuses it), while any change to the input gives a new
+    folder.  One writer per run at a time.
+    """
+    files = [f for p in inputs for f in file_fingerprint(spark, p)]
+    blob = json.dumps({"kind": kind, "files": files, "params": params}, sort_keys=True, default=str)
+    key = hashlib.sha256(blob.encode("utf-8")).hexdigest()[:32]
+    return f"{checkpoint_root(spark)}/kluster/runs/{kind}-{key}"
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder this library created earlier in the same run."""
     fs, hpath = _fs_path(spark, path)
@@ -105,6 +134,10 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_AQE_LOCK = threading.Lock()
+_AQE_USERS: dict[int, list] = {}
+
+
 @contextmanager
 def planned_as_written(spark: SparkSession):
     """Run the enclosed actions with adaptive execution switched off, then restore it.
@@ -112,15 +145,25 @@ def planned_as_written(spark: SparkSession):
     For plans whose strategy is already fixed (a broadcast behind an explicit
     size check, no shuffle before a window, partial aggregation), re-planning at
     run time adds only scheduling overhead, which repeats in every round of an
-    iterative job.  The setting is session-wide while the block runs.
+    iterative job.  The setting is session-wide while any such block runs; the
+    blocks of concurrent threads share it, and the last one out restores it.
     """
     key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
+    sid = id(spark)
+    with _AQE_LOCK:
+        users = _AQE_USERS.get(sid)
+        if users is None:
+            users = _AQE_USERS[sid] = [0, spark.conf.get(key, "true")]
+            spark.conf.set(key, "false")
+        users[0] += 1
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _AQE_LOCK:
+            users[0] -= 1
+            if users[0] == 0:
+                spark.conf.set(key, users[1])
+                del _AQE_USERS[sid]
 
 
 def checkpointed(df: DataFrame, keep_partitioning: bool = True) -> DataFrame:

@@ -1,7 +1,6 @@
 """Lloyd k-means over distributed long-form vectors.
 
-Semantics (kept from the original hand-written algorithm, with its accidents
-defined away):
+Semantics:
 
 * Members are the distinct vectors of a :class:`~kluster.operators.vectors.VectorSpace`,
   each weighted 1 (identical vectors count once) or by its line count.

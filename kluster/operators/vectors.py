@@ -1,8 +1,8 @@
 """Document vectors for clustering, deduplicated into members.
 
 A :class:`VectorSpace` holds the corpus as long-form vectors, grouped into
-*members*: documents with equal vectors share one member (the hand-written
-k-means counts identical vectors once).  Every member keeps its line count, so a
+*members*: documents with equal vectors share one member (mode W and T Lloyd
+runs count identical vectors once).  Every member keeps its line count, so a
 run can instead weight each member by its lines and count every line.
 
 Tables (all partitioned by ``member``; the features are also sorted by it):

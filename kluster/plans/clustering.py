@@ -1,6 +1,6 @@
 """End-to-end clustering runs over a corpus DataFrame.
 
-Four modes, as in the original command line ``<corpus> <mode> <k> <iterations>``:
+Four modes, chosen per run with ``<corpus> <mode> <k> <iterations>``:
 
 * ``W``: Lloyd k-means on hashed word counts
 * ``T``: Lloyd k-means on hashed TF-IDF weights

@@ -1,4 +1,4 @@
-"""Tokenizing, cleaning and hashing rules on hand-written cases."""
+"""Tokenizing, cleaning and hashing rules on small cases written out here."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -11,6 +11,8 @@ distinct vectors) is recorded and the others go on.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,33 +86,43 @@ def run_requests(
     corpus_lines: DataFrame,
     output_root: str,
     corpus_path: str | None = None,
+    parallel_runs: int = 3,
 ) -> DataFrame:
     """Validate, then run every accepted request, writing reports under ``output_root``.
 
     Returns the validation table with ``run_status`` ('done', 'failed: ...' or
     null for rejected requests).  With ``corpus_path`` (the files behind
     ``corpus_lines``) each run's state is kept in a folder keyed by those files
-    and the request's parameters.
+    and the request's parameters.  Up to ``parallel_runs`` distinct runs go at
+    the same time from separate threads.
     """
     checked = validate_requests(requests)
     todo = checked.where(F.col("status") == "accepted").select(
         "request_id", "input_path", "mode", "num_clusters", "iterations", "effective_random_state", "output_path"
     ).orderBy("request_id").collect()
+
+    def key_of(r):
+        return (r.input_path.strip(), r.mode, r.num_clusters, r.iterations, r.effective_random_state)
+
+    def run(key):
+        input_path, mode, k, iterations, seed = key
+        try:
+            lines = corpus_for(corpus_lines, input_path)
+            folder = None
+            if corpus_path:
+                folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key), format=2)
+            report = run_one(lines, mode, k, iterations, seed, folder)
+            return workdir.materialize(report, workdir.new_folder(spark, "request-report"))
+        except Exception as exc:  # recorded per request; the other runs go on
+            return exc
+
+    # identical parameter sets run once; independent runs share the cluster
+    keys = list(dict.fromkeys(key_of(r) for r in todo))
+    with ThreadPoolExecutor(max_workers=parallel_runs) as pool:
+        done = dict(zip(keys, pool.map(run, keys)))
     outcome: dict[int, str] = {}
-    done: dict[tuple, object] = {}
     for r in todo:
-        key = (r.input_path.strip(), r.mode, r.num_clusters, r.iterations, r.effective_random_state)
-        if key not in done:
-            try:
-                lines = corpus_for(corpus_lines, r.input_path)
-                folder = None
-                if corpus_path:
-                    folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key), format=2)
-                report = run_one(lines, r.mode, r.num_clusters, r.iterations, r.effective_random_state, folder)
-                done[key] = workdir.materialize(report, workdir.new_folder(spark, "request-report"))
-            except Exception as exc:  # recorded per request; the other runs go on
-                done[key] = exc
-        result = done[key]
+        result = done[key_of(r)]
         if isinstance(result, Exception):
             outcome[r.request_id] = f"failed: {type(result).__name__}: {result}"[:500]
         else:

@@ -39,6 +39,9 @@ CASES = [
     (review_jobs.category_top_terms, review_jobs.CATEGORY_TOP_TERMS_SQL),
 ]
 
+#: the scale-0.01 tables and the small copy with nulls, repeated rows and repeated keys
+FOLDERS = ["sf0.01", "odd"]
+
 TABLES = ["review_lines", "reviews", "businesses", "reviewers", "run_requests"]
 
 
@@ -62,20 +65,25 @@ def _same_value(a, b):
     return a == b
 
 
-@pytest.fixture(scope="module")
-def duck(data_root):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/sf0.01/{t}.parquet'")
-    return con
+_CONNECTIONS = {}
+
+
+def duck(data_root, folder):
+    if folder not in _CONNECTIONS:
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        for t in TABLES:
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_root}/{folder}/{t}.parquet'")
+        _CONNECTIONS[folder] = con
+    return _CONNECTIONS[folder]
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, duck, job, sql):
-    df = job(spark, f"{data_root}/sf0.01")
+def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+    df = job(spark, f"{data_root}/{folder}")
     got = [tuple(_norm(v) for v in r) for r in df.collect()]
-    rel = duck.sql(sql)
+    rel = duck(data_root, folder).sql(sql)
     assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
     want = [tuple(_norm(v) for v in r) for r in rel.fetchall()]
     assert len(got) == len(want)

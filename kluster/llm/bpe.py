@@ -30,7 +30,9 @@ SPLIT_PATTERN = (
 VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
 
 #: Pre-tokens whose ids a worker remembers before it starts over.
-REMEMBERED = 200_000
+REMEMBERED = 300_000
+#: Texts that are split before their new pre-tokens are encoded in one call.
+TOGETHER = 50
 
 #: Byte b is written as the character U+0100 + b, which is never white space.
 BYTE_CHARS = {b: 256 + b for b in range(256)}
@@ -95,24 +97,21 @@ class Encoder:
         self.whole = {token: struct.pack("<i", rank) for rank, token in enumerate(tokens)}
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        parts = self.split(text)
-        known = self.known
-        new = [p for p in set(parts) if p not in known]
-        if new:
-            if len(known) > REMEMBERED:
-                known.clear()
-                new = list(set(parts))
-            merged = []
-            for part in new:
-                data = part.encode()
-                if data in self.whole:
-                    known[part] = self.whole[data]
-                else:
-                    merged.append((part, as_chars(data)))
-            for (part, _), ids in zip(merged, self.model.encode([c for _, c in merged], num_threads=1), strict=True):
-                known[part] = struct.pack(f"<{len(ids)}i", *ids)
-        return b"".join(map(known.__getitem__, parts))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        parts = [self.split(text) for text in texts]
+        distinct = set().union(*parts)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        merged = []
+        for part in distinct - self.known.keys():
+            data = part.encode()
+            if data in self.whole:
+                self.known[part] = self.whole[data]
+            else:
+                merged.append((part, as_chars(data)))
+        for (part, _), ids in zip(merged, self.model.encode([chars for _, chars in merged], num_threads=1), strict=True):
+            self.known[part] = struct.pack(f"<{len(ids)}i", *ids)
+        return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
 def encode(text: Column, spark: SparkSession, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
@@ -123,7 +122,9 @@ def encode(text: Column, spark: SparkSession, tokens: list[bytes], pattern: str
     def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value, pattern)
         for texts in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            ids = []
+            for i in range(0, len(texts), TOGETHER):
+                ids += encoder.encode([t or "" for t in texts[i : i + TOGETHER].to_pylist()])
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="int32")
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
 
@@ -137,7 +138,8 @@ def decode(ids: Column, spark: SparkSession, tokens: list[bytes]) -> Column:
     @F.arrow_udf("binary")
     def bytes_of(rows: pa.Array) -> pa.Array:
         token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, row.values.to_pylist() if row.is_valid else ())) for row in rows], pa.binary())
+        ids, ends = rows.flatten().to_numpy(), np.cumsum(rows.value_lengths().fill_null(0).to_numpy())
+        return pa.array([b"".join(map(token, row.tolist())) for row in np.split(ids, ends)[:-1]], pa.binary())
 
     return bytes_of(ids)
 

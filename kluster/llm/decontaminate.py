@@ -157,7 +157,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, words_in_block: in
     spark = documents.sparkSession
     found = spark.createDataFrame([], "doc_id bigint, item_id bigint, first_word int, n_words int, n_equal int")
     for items in benchmark_blocks(benchmark, words_in_block):
-        found = found.unionByName(with_matches(documents.select("doc_id", "text"), items).select("doc_id", F.inline("matches")))
+        # the outer form: for the plain one the planner adds a filter that compares every text twice
+        matched = with_matches(documents.select("doc_id", "text"), items).select("doc_id", F.inline_outer("matches"))
+        found = found.unionByName(matched.where("n_words is not null"))
     return found
 
 

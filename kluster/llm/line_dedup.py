@@ -32,28 +32,31 @@ def lines_of(text: Column) -> Column:
 
 
 def line_suffixes(documents: DataFrame) -> DataFrame:
-    """One row per line: ``row, doc_id, text_key, line`` and its 128-bit fingerprint ``a, b``."""
-    rows = documents.where("text != ''").select(
-        "doc_id", F.xxhash64("text").alias("text_key"), F.monotonically_increasing_id().alias("row"), "text"
+    """One row per line: ``id, doc_id, text_key, line`` and its 128-bit fingerprint ``a, b``.
+
+    Ids of one document's lines follow each other.
+    """
+    rows = documents.where("text != ''").select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    lines = rows.select(*DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("line", "value"))
+    return lines.select(
+        F.monotonically_increasing_id().alias("id"), *DOCUMENT, "line",
+        F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"),
     )
-    lines = rows.select("row", *DOCUMENT, F.posexplode(lines_of(F.col("text"))).alias("line", "value"))
-    return lines.select("row", *DOCUMENT, "line", F.xxhash64("value").alias("a"), F.xxhash64(F.lit(1), "value").alias("b"))
 
 
 def shared_buckets(suffixes: DataFrame) -> DataFrame:
     """Buckets of suffixes that agree in ``a, b``, without those of a single suffix.
 
-    Returns ``row, doc_id, text_key, line, bucket``.  A bucket is named by one of its
-    members, so equal names mean equal beginnings without any chance of collision.
+    Returns ``id, doc_id, text_key, line, bucket``.  A bucket is named by its smallest
+    member, so further steps compare names and need no fingerprints.
     """
-    member = F.struct("row", "line")
-    buckets = suffixes.groupBy("a", "b").agg(F.min(member).alias("bucket"), F.max(member).alias("other"))
+    buckets = suffixes.groupBy("a", "b").agg(F.min("id").alias("bucket"), F.max("id").alias("other"))
     buckets = buckets.where("bucket != other").select("a", "b", "bucket")
-    return suffixes.join(buckets, ["a", "b"]).select("row", *DOCUMENT, "line", "bucket")
+    return suffixes.join(buckets, ["a", "b"]).select("id", *DOCUMENT, "line", "bucket")
 
 
 def repeated_suffixes(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Suffixes that share their first ``min_lines`` lines with another: ``row, doc_id, text_key, line, bucket``."""
+    """Suffixes that share their first ``min_lines`` lines with another: ``id, doc_id, text_key, line, bucket``."""
     spark = documents.sparkSession
 
     def stored(df: DataFrame) -> DataFrame:
@@ -63,8 +66,9 @@ def repeated_suffixes(documents: DataFrame, min_lines: int = MIN_LINES) -> DataF
     depth = 1
     while depth < min_lines:
         step = min(depth, min_lines - depth)
-        later = suffixes.select("row", (F.col("line") - step).alias("line"), F.col("bucket").alias("b"))
-        pairs = suffixes.withColumnRenamed("bucket", "a").join(later, ["row", "line"])
+        # the line is compared too: beyond the end of a document the ids go on with the next one
+        later = suffixes.select((F.col("id") - step).alias("id"), (F.col("line") - step).alias("line"), F.col("bucket").alias("b"))
+        pairs = suffixes.withColumnRenamed("bucket", "a").join(later, ["id", "line"])
         suffixes = stored(shared_buckets(stored(pairs)))
         depth += step
     return suffixes
@@ -106,7 +110,8 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     text = F.when(F.col("runs").isNull(), F.col("row.text")).otherwise(shorter).alias("text")
     removed = F.coalesce(F.aggregate("runs", F.lit(0), lambda n, r: n + r["last"] - r["first"]), F.lit(0))
     columns = [text if c == "text" else F.col("row")[c].alias(c) for c in kept]
-    return rows.join(runs, same, "left").select(*columns, removed.alias("n_removed_lines"))
+    # runs grow with the corpus: one plan for every size, which splits skewed partitions
+    return rows.join(runs.hint("merge"), same, "left").select(*columns, removed.alias("n_removed_lines"))
 
 
 def deduplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -173,9 +173,13 @@ def group_documents(documents: DataFrame, width: int = WIDTH, percent: int = PER
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
 
     members = nodes.select("node", "low_bits", F.explode("bands").alias("bucket"))
-    centres = members.groupBy("bucket").agg(F.min_by("low_bits", "node").alias("centre_bits"), F.min("node").alias("centre"), F.max("node").alias("other"))
-    centres = centres.where("centre != other").drop("other")
-    members = stored(members.join(centres, "bucket"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = stored(members.join(shared, "bucket"), "buckets")
+    # An original shares more bands with its copies than they do among themselves, so the
+    # node that meets the most others is the centre.
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    centres = members.join(met, "node").groupBy("bucket").agg(F.max(F.struct("met", "node", "low_bits")).alias("c"))
+    members = stored(members.join(centres, "bucket").select("bucket", "node", "low_bits", F.col("c.node").alias("centre"), F.col("c.low_bits").alias("centre_bits")), "buckets")
     near = may_be_similar(F.col("low_bits"), F.col("centre_bits"), percent)
     pairs = members.where((F.col("node") != F.col("centre")) & near).select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
     pairs = stored(pairs, "pairs")

@@ -97,7 +97,7 @@ def repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     chunks = chunks.select("doc_id", F.inline_outer("chunks")).where("a is not null")
     chunks = materialize(chunks, new_folder(documents.sparkSession, "chunks"))
     place = F.struct("doc_id", "first")
-    shared = chunks.groupBy("a", "b").agg(F.min(place).alias("start"), F.max(place).alias("other")).where("start != other")
+    shared = chunks.groupBy("a", "b").agg(F.min(place).alias("start"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = chunks.join(shared.select("a", "b", "start"), ["a", "b"]).where(place > F.col("start"))
     later = later.select("doc_id", "first", "last", F.col("start.doc_id").alias("first_doc_id")).distinct()
     order = Window.partitionBy("doc_id").orderBy("first", "last")

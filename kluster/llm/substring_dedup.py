@@ -13,8 +13,8 @@ strings pick the same place, so the steps are:
    its bucket occur once.
 2. Strings with the same anchor start at neighbouring places and form a run.  Runs with
    equal bytes are repetitions of the first one, as a whole.
-3. Where a bucket holds different runs, their first copies are refined to full depth, and
-   each 100-byte string is compared on its own.
+3. Buckets are refined to 66 bytes.  Where one holds different runs, their first copies are
+   refined to full depth, and each 100-byte string is compared on its own.
 
 A string is a repetition if it also starts earlier: in a smaller document id, or earlier in
 the same document.  Overlaps count, and strings never cross documents.  Null and empty
@@ -29,10 +29,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kluster.workdir import materialize, new_folder
+from kluster.workdir import materialize, new_folder, remove_own_folder
 
 LENGTH = 100
 ANCHOR = 32
+HALF = (LENGTH - ANCHOR) // 2
 
 #: Documents whose rows are handed on at once.
 TOGETHER = 50
@@ -97,20 +98,38 @@ def anchor_rows(text: Text, _: np.ndarray) -> dict[str, np.ndarray]:
     return {"first": first, "bucket": text.short[text.anchors[first]]}
 
 
-def run_rows(text: Text, places: np.ndarray) -> dict[str, np.ndarray]:
-    """For the runs that start at ``places``: first and last start, bucket, and the identifiers of all their bytes."""
+def half_runs(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs cut in two, so that a longer bucket fits into all strings of a half: first and last start, bucket.
+
+    Strings of the later half hold the 66 bytes from the anchor on, those of the earlier
+    half the 66 bytes up to the anchor's end.
+    """
     first, last = text.runs()
-    chosen = np.isin(first, places)
+    longer, reach = bucket_ids(text.short, ANCHOR, ANCHOR + HALF), text.anchors[first] - HALF
+    later, earlier = np.maximum(first, reach) <= last, first < reach
+    return (
+        np.concatenate([first[earlier], np.maximum(first, reach)[later]]),
+        np.concatenate([np.minimum(last, reach - 1)[earlier], last[later]]),
+        np.concatenate([longer[reach[earlier]], longer[text.anchors[first][later]]]),
+    )
+
+
+def run_rows(text: Text, places: np.ndarray) -> dict[str, np.ndarray]:
+    """For the halves of the runs that start at ``places``: first and last start, bucket, and the identifiers of all their bytes."""
+    first, last, bucket = half_runs(text)
+    starts, _ = text.runs()
+    chosen = np.isin(starts[np.searchsorted(starts, first, "right") - 1], places)
     first, last = first[chosen], last[chosen]
     # a run's first and last string overlap, so together they are all of its bytes
     a, b = (paired(ids[first], ids[last]) + (last - first).astype(np.uint64) for ids in text.full())
-    return {"first": first, "last": last, "bucket": text.short[text.anchors[first]], "a": a, "b": b}
+    return {"first": first, "last": last, "bucket": bucket[chosen], "a": a, "b": b}
 
 
 def string_rows(text: Text, places: np.ndarray) -> dict[str, np.ndarray]:
-    """Start and identifiers of every single string in the runs that start at ``places``."""
-    first, last = text.runs()
-    starts = np.flatnonzero(np.repeat(np.isin(first, places), last - first + 1))
+    """Start and identifiers of every single string in the halves that start at ``places``."""
+    first, last, _ = half_runs(text)
+    chosen = np.isin(first, places)
+    starts = np.concatenate([np.arange(i, k + 1) for i, k in zip(first[chosen], last[chosen], strict=True)])
     a, b = text.full()
     return {"first": starts, "last": starts, "a": a[starts], "b": b[starts]}
 
@@ -166,23 +185,23 @@ def repetitions(rows: DataFrame) -> DataFrame:
 def repeated_bytes(texts: DataFrame) -> DataFrame:
     """Maximal stretches of repeated bytes: ``doc_id, text_key, spans`` with ``first, end`` in order.
 
-    ``texts`` has ``doc_id, text_key, text``.
+    ``texts`` has ``doc_id, text_key, text``.  The result is stored, and the larger tables on
+    the way to it are deleted as soon as they are no longer needed.
     """
     spark = texts.sparkSession
+    folders = {name: new_folder(spark, name) for name in ("anchors", "runs", "apart", "strings", "spans")}
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        return materialize(df, new_folder(spark, name))
-
-    no_places = F.array().cast("array<bigint>")
-    starts = stored(rows_of_texts(texts.withColumn("places", no_places), ["first", "bucket"], anchor_rows), "anchors")
+    starts = rows_of_texts(texts.withColumn("places", F.array().cast("array<bigint>")), ["first", "bucket"], anchor_rows)
+    starts = materialize(starts, folders["anchors"])
     shared = starts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     runs = rows_of_texts(at_places(texts, starts.join(shared, "bucket")), ["first", "last", "bucket", "a", "b"], run_rows)
-    runs = stored(runs, "runs")
+    runs = materialize(runs, folders["runs"])
+    remove_own_folder(spark, folders["anchors"])
 
     copies = runs.groupBy("bucket", "a", "b").agg(F.min(place()).alias("start"))
     mixed = copies.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    apart = stored(copies.join(mixed, "bucket").select("start.*"), "apart")
-    strings = stored(rows_of_texts(at_places(texts, apart), ["first", "last", "a", "b"], string_rows), "strings")
+    apart = materialize(copies.join(mixed, "bucket").select("start.*"), folders["apart"])
+    strings = materialize(rows_of_texts(at_places(texts, apart), ["first", "last", "a", "b"], string_rows), folders["strings"])
 
     repeated = repetitions(runs).unionByName(repetitions(strings)).distinct()
     by_place = Window.partitionBy(*DOCUMENT).orderBy("first", "end")
@@ -190,7 +209,11 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     marked = repeated.withColumn("gap", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
     numbered = marked.withColumn("span", F.sum("gap").over(by_place.rowsBetween(Window.unboundedPreceding, 0)))
     spans = numbered.groupBy(*DOCUMENT, "span").agg(F.min("first").alias("first"), F.max("end").alias("end"))
-    return spans.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
+    spans = spans.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
+    spans = materialize(spans, folders["spans"])
+    for name in ("runs", "apart", "strings"):
+        remove_own_folder(spark, folders[name])
+    return spans
 
 
 def cut(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
@@ -208,8 +231,7 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     ``kept`` is binary, because a repetition can end inside a character.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = materialize(repeated_bytes(texts), new_folder(documents.sparkSession, "spans"))
-    found = joined_to(texts, spans, "left")
+    found = joined_to(texts, repeated_bytes(texts), "left")
     kept = F.arrow_udf(cut, "binary")("text", F.col("spans.first"), F.col("spans.end"))
     return found.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"), kept.alias("kept"))
 

@@ -23,6 +23,7 @@ same result; of rows that repeat only the id, one counts as earlier.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +183,22 @@ def repetitions(rows: DataFrame) -> DataFrame:
     return later.select(*DOCUMENT, "first", (F.col("last") + LENGTH).alias("end"))
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets every enclosed job remove its shuffle files at its end.
+
+    Otherwise they stay until the garbage of the submitting process is collected, which
+    here adds up to several times the input.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def repeated_bytes(texts: DataFrame) -> DataFrame:
     """Maximal stretches of repeated bytes: ``doc_id, text_key, spans`` with ``first, end`` in order.
 
@@ -231,7 +248,9 @@ def remove_repeated_bytes(documents: DataFrame) -> DataFrame:
     ``kept`` is binary, because a repetition can end inside a character.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
-    found = joined_to(texts, repeated_bytes(texts), "left")
+    with shuffle_files_removed(documents.sparkSession):
+        spans = repeated_bytes(texts)
+    found = joined_to(texts, spans, "left")
     kept = F.arrow_udf(cut, "binary")("text", F.col("spans.first"), F.col("spans.end"))
     return found.select("doc_id", "text", F.coalesce("spans", F.array()).alias("spans"), kept.alias("kept"))
 

@@ -15,7 +15,11 @@ from kluster.streaming import reviews as sr
 
 
 def _source(tables_dir: str) -> str:
-    return f"{tables_dir}|reviews.parquet"
+    """The reviews table, be it one file or a folder of files.
+
+    A stream takes a plain path for a folder, so the table is named by a pattern.
+    """
+    return f"{tables_dir}/reviews.parque[t]"
 
 
 def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,16 +37,12 @@ from kluster.sources.reviews import REVIEW_SCHEMA
 def review_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivery log as a stream of parquet files with the declared schema.
 
-    ``source`` is a folder, optionally followed by ``|<file name glob>`` to pick
-    some of its files (for example ``/data/tables|reviews.parquet``).
+    ``source`` is a folder of files or a path pattern.
     """
-    folder, _, glob = source.partition("|")
     reader = spark.readStream.schema(REVIEW_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(source)
 
 
 # ---------------------------------------------------------------------------

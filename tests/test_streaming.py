@@ -76,3 +76,22 @@ def test_assign_stream_equals_batch(spark, split_log, data_root):
     assert _rows(got, ["review_id", "cluster"]) == _rows(expect, ["review_id", "cluster"])
     batch = review_jobs.review_labels(spark, f"{data_root}/sf0.001")
     assert _rows(batch, ["review_id", "cluster"]) == _rows(expect, ["review_id", "cluster"])
+
+
+def test_table_jobs_read_a_log_that_is_a_folder_of_files(spark, split_log, data_root):
+    """Every file of the reviews table counts, whatever its name."""
+    from kluster.plans import stream_jobs
+
+    _, log = split_log
+    tables = workdir.new_folder(spark, "test-tables")
+    log.repartition(3).write.parquet(f"{tables}/reviews.parquet")
+    single = f"{data_root}/sf0.001"
+    corpus_jobs.read_corpus_lines(spark, single).write.parquet(f"{tables}/review_lines.parquet")
+    for job, cols in (
+        (stream_jobs.stream_ingest_reviews, ["review_id", "stars", "text", "ingested_at"]),
+        (stream_jobs.stream_term_document_frequency, ["word", "df"]),
+        (stream_jobs.stream_business_daily_counts, ["business_id", "day", "reviews"]),
+        (stream_jobs.stream_assign_reviews, ["review_id", "cluster"]),
+    ):
+        rows = _rows(job(spark, tables), cols)
+        assert rows and rows == _rows(job(spark, single), cols), job.__name__

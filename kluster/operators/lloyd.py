@@ -299,18 +299,9 @@ class LloydResult:
     complete: bool = True
 
 
-#: rows per file of a saved state table
-STATE_ROWS_PER_PART = 2_000_000
-
 STATE_SCHEMA = "cluster int, bucket int, s double, idf double, err double, changed boolean"
 
 
-def _state_partitions(space: VectorSpace, k: int) -> int:
-    """Files for a state table, from its bound of k rows per occupied bucket."""
-    bound = k * (max(space.occupied, 1) + 1)
-    return max(1, -(-bound // STATE_ROWS_PER_PART))
-
-
 def _round_path(state_dir: str, r: int) -> str:
     return f"{state_dir}/round={r:06d}"
 
@@ -419,7 +410,6 @@ def lloyd(
         raise ValueError("iterations must be at least 0")
     spark = space.features.sparkSession
     state_dir = state_dir or workdir.new_folder(spark, "lloyd")
-    parts = _state_partitions(space, k)
 
     saved = _saved_rounds(spark, state_dir)
     meta_path = f"{state_dir}/converged.json"
@@ -430,7 +420,7 @@ def lloyd(
         if initial is None:
             initial = seed_centroids(space, init_centroids(space, k, seed))
         seeds = sums_from_centroids(initial.select("cluster", "bucket", "value"), k)
-        seeds.withColumn("changed", F.lit(True)).coalesce(parts).write.parquet(_round_path(state_dir, 0))
+        seeds.withColumn("changed", F.lit(True)).write.mode("overwrite").parquet(_round_path(state_dir, 0))
         saved = [0]
     sources = {c: 0 for c in range(k)}
     for j in saved:
@@ -459,7 +449,8 @@ def lloyd(
                                    + _scored_sql(feats, "wide", k, distinct, broadcast)).persist()
                 prev_assign = _trace_moves(trace_rows, r, scored, prev_assign)
                 scored.unpersist()
-            spark.sql(statement).coalesce(parts).write.parquet(_round_path(state_dir, r + 1))
+            # a run that was stopped while writing left a round without its end mark
+            spark.sql(statement).write.mode("overwrite").parquet(_round_path(state_dir, r + 1))
             sizes, changed = _summary(spark, state_dir, r + 1)
             if trace:
                 trace_rows[-1].update(_round_stats(_read_state(spark, state_dir, r + 1), k))

@@ -147,3 +147,18 @@ def test_repartitioning_changes_nothing(spark, data_root):
     assert [(r.cluster_id, r.size, r.terms) for r in a] == [(r.cluster_id, r.size, r.terms) for r in b]
     for x, y in zip(a, b):
         assert math.isclose(x.error, y.error, rel_tol=1e-9)
+
+
+def test_resume_after_a_stop_while_a_round_was_written(spark, data_root):
+    from kluster import workdir
+    from kluster.sources.corpus import read_corpus_table, with_doc_ids
+
+    lines = with_doc_ids(read_corpus_table(spark, f"{data_root}/sf0.001/review_lines.parquet"))
+    full = sorted(lloyd_run(lines, "W", 5, 20).report.collect())
+    for stop in (0, 1):
+        state = workdir.new_folder(spark, "test-torn")
+        if stop:
+            lloyd_run(lines, "W", 5, 20, state_dir=state, round_budget=stop)
+        # what a stopped write leaves: a folder without the mark of completion
+        workdir.write_text(spark, f"{state}/round={stop + bool(stop):06d}/part-0.parquet", "torn")
+        assert sorted(lloyd_run(lines, "W", 5, 20, state_dir=state).report.collect()) == full

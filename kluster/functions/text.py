@@ -56,8 +56,11 @@ def clean_text(text: Column | str, unicode: bool = False) -> Column:
     until the final normalisation, so the whole text is cleaned at once.
     """
     text = F.col(text) if isinstance(text, str) else text
-    pattern = UNICODE_NON_WORD if unicode else ASCII_NON_WORD
-    stripped = F.lower(F.regexp_replace(text, pattern, ""))
+    if unicode:
+        # lower-casing a capital can add a combining mark, which must go as well
+        stripped = F.regexp_replace(F.lower(text), UNICODE_NON_WORD, "")
+    else:
+        stripped = F.lower(F.regexp_replace(text, ASCII_NON_WORD, ""))
     single = F.regexp_replace(stripped, WHITE_SPACE + "+", " ")
     return F.btrim(single, F.lit(" "))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kluster.functions.text import clean_text, is_blank, word_count
+from kluster.functions.text import WHITE_SPACE, clean_text, is_blank, word_count
 from kluster.sources.reviews import REVIEW_COLUMNS
 
 VERSION_KEY = ["review_id", "ingested_at"]
@@ -42,13 +42,13 @@ def quarantine(reviews: DataFrame) -> DataFrame:
     )
 
 
-def merge_versions(accepted: DataFrame) -> DataFrame:
+def merge_versions(accepted: DataFrame, columns: list[str] = REVIEW_COLUMNS) -> DataFrame:
     """One current row per review: the accepted version with the latest ``ingested_at``.
 
     ``max_by`` is a partial aggregate, so merging is order-independent,
     idempotent, and works the same on one batch or many.
     """
-    latest = F.max_by(F.struct(*REVIEW_COLUMNS), F.col("ingested_at"))
+    latest = F.max_by(F.struct(*columns), F.col("ingested_at"))
     return accepted.groupBy("review_id").agg(latest.alias("r")).select("r.*")
 
 
@@ -61,9 +61,13 @@ def merge_into(current: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_versions(current.select(*REVIEW_COLUMNS).unionByName(updates.select(*REVIEW_COLUMNS)))
 
 
-def current_reviews(reviews: DataFrame) -> DataFrame:
-    """Ingest then merge: the current table of reviews."""
-    return merge_versions(ingest(reviews))
+def current_reviews(reviews: DataFrame, columns: list[str] = REVIEW_COLUMNS) -> DataFrame:
+    """The current table of reviews, with the given columns.
+
+    Copies of a version are equal, so taking the latest version also collapses them, and
+    one shuffle of the given columns is enough.
+    """
+    return merge_versions(reviews.where(rejection_reason().isNull()), columns)
 
 
 def cleaned(reviews: DataFrame, unicode: bool = False) -> DataFrame:
@@ -89,7 +93,7 @@ def utc_month(ts: Column | str) -> Column:
 
 
 def first_category(categories: Column | str) -> Column:
-    """Main category: text before the first comma, trimmed; 'unknown' when missing."""
+    """Main category: text before the first comma, without white space around it; 'unknown' when missing."""
     categories = F.col(categories) if isinstance(categories, str) else categories
-    first = F.trim(F.substring_index(categories, ",", 1))
+    first = F.regexp_replace(F.substring_index(categories, ",", 1), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
     return F.when(categories.isNull() | (first == ""), F.lit("unknown")).otherwise(first)

@@ -22,7 +22,7 @@ from kluster.plans.clustering import lloyd_run
 from kluster.plans.library_jobs import library_run
 from kluster.sources.corpus import write_corpus_files
 from kluster.sources.report import write_report
-from kluster.sources.reviews import read_businesses, read_reviewers, read_reviews
+from kluster.sources.reviews import REVIEW_COLUMNS, read_businesses, read_reviewers, read_reviews
 from kluster.operators.stats import nested_report
 
 DAY_MICROS = 86_400_000_000
@@ -32,8 +32,8 @@ def _reviews(spark, tables_dir):
     return read_reviews(spark, f"{tables_dir}/reviews.parquet")
 
 
-def _current(spark, tables_dir):
-    return rv.current_reviews(_reviews(spark, tables_dir))
+def _current(spark, tables_dir, columns=REVIEW_COLUMNS):
+    return rv.current_reviews(_reviews(spark, tables_dir), columns)
 
 
 def _prepared(spark, tables_dir):
@@ -122,7 +122,8 @@ def late_review_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews, reviewers, businesses and average stars per posting month."""
-    c = _current(spark, tables_dir).withColumn("month", rv.utc_month("posted_at"))
+    c = _current(spark, tables_dir, ["user_id", "business_id", "stars", "posted_at"])
+    c = c.withColumn("month", rv.utc_month("posted_at"))
     return c.groupBy("month").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.countDistinct("user_id").alias("reviewers"),
@@ -133,7 +134,7 @@ def monthly_review_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviews_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current review count and average stars per business, with its listing."""
-    per = _current(spark, tables_dir).groupBy("business_id").agg(
+    per = _current(spark, tables_dir, ["business_id", "stars"]).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars")
     )
     biz = read_businesses(spark, f"{tables_dir}/businesses.parquet").select(
@@ -146,7 +147,7 @@ def reviews_per_business(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per reviewer: current reviews, businesses, first and last posting, stars."""
-    per = _current(spark, tables_dir).groupBy("user_id").agg(
+    per = _current(spark, tables_dir, ["user_id", "business_id", "posted_at", "stars"]).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.countDistinct("business_id").alias("businesses"),
         F.min("posted_at").alias("first_posted"),
@@ -163,7 +164,7 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_review_references(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews naming a business or reviewer missing from the reference tables."""
-    c = _current(spark, tables_dir).select("review_id", "business_id", "user_id")
+    c = _current(spark, tables_dir, ["review_id", "business_id", "user_id"])
     biz = read_businesses(spark, f"{tables_dir}/businesses.parquet").select(
         "business_id", F.lit(True).alias("known_business")
     )

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kluster.operators import reviews as rv
-from kluster.sources.reviews import REVIEW_SCHEMA
+from kluster.sources.reviews import REVIEW_SCHEMA, read_reviews
 
 T0 = dt.datetime(2017, 3, 1, 12, 0, 0)
 
@@ -95,3 +95,16 @@ def test_first_category(spark):
     df = spark.createDataFrame([("Pizza, Italian",), (None,), ("",), ("  Bars ,x",)], "c string")
     got = [r.cat for r in df.select(rv.first_category("c").alias("cat")).collect()]
     assert got == ["Pizza", "unknown", "unknown", "Bars"]
+
+
+def test_main_category_loses_all_white_space_around_it(spark):
+    rows = [("\t\u00a0 Buffets \u2003, Food",), (" \t,x",), (None,), ("Ice Cream",)]
+    got = spark.createDataFrame(rows, "c string").select(rv.first_category("c").alias("c")).collect()
+    assert [r.c for r in got] == ["Buffets", "unknown", "unknown", "Ice Cream"]
+
+
+def test_merge_shuffles_once_and_only_what_is_asked_for(spark, data_root):
+    log = read_reviews(spark, f"{data_root}/sf0.001/reviews.parquet")
+    plan = rv.current_reviews(log, ["business_id", "stars"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert all("text" not in line for line in plan.splitlines() if "partial_max_by" in line)

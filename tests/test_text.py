@@ -87,3 +87,10 @@ def test_bucket_matches_bruteforce_on_corpus_words(spark, data_root):
     assert rows
     for r in rows:
         assert r.b == bf.bucket(r.t), r.t
+
+
+def test_unicode_cleaning_is_idempotent_for_capitals_that_grow(spark):
+    df = spark.createDataFrame([("\u0130stanbul \u0130!",)], "t string")
+    once = df.select(clean_text("t", unicode=True).alias("t"))
+    assert once.first().t == "istanbul i"
+    assert once.select(clean_text("t", unicode=True).alias("t")).first().t == "istanbul i"

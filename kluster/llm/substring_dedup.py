@@ -206,7 +206,7 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     the way to it are deleted as soon as they are no longer needed.
     """
     spark = texts.sparkSession
-    folders = {name: new_folder(spark, name) for name in ("anchors", "runs", "apart", "strings", "spans")}
+    folders = {name: new_folder(spark, name) for name in ("anchors", "runs", "apart", "copies", "strings", "repeated", "spans")}
 
     starts = rows_of_texts(texts.withColumn("places", F.array().cast("array<bigint>")), ["first", "bucket"], anchor_rows)
     starts = materialize(starts, folders["anchors"])
@@ -218,9 +218,12 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     copies = runs.groupBy("bucket", "a", "b").agg(F.min(place()).alias("start"))
     mixed = copies.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     apart = materialize(copies.join(mixed, "bucket").select("start.*"), folders["apart"])
+    repeated = materialize(repetitions(runs), folders["copies"])
+    remove_own_folder(spark, folders["runs"])
     strings = materialize(rows_of_texts(at_places(texts, apart), ["first", "last", "a", "b"], string_rows), folders["strings"])
+    repeated = repeated.unionByName(materialize(repetitions(strings), folders["repeated"])).distinct()
+    remove_own_folder(spark, folders["strings"])
 
-    repeated = repetitions(runs).unionByName(repetitions(strings)).distinct()
     by_place = Window.partitionBy(*DOCUMENT).orderBy("first", "end")
     before = F.max("end").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     marked = repeated.withColumn("gap", F.coalesce(F.col("first") > before, F.lit(True)).cast("int"))
@@ -228,7 +231,7 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     spans = numbered.groupBy(*DOCUMENT, "span").agg(F.min("first").alias("first"), F.max("end").alias("end"))
     spans = spans.groupBy(*DOCUMENT).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("spans"))
     spans = materialize(spans, folders["spans"])
-    for name in ("runs", "apart", "strings"):
+    for name in ("apart", "copies", "repeated"):
         remove_own_folder(spark, folders[name])
     return spans
 

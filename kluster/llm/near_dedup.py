@@ -9,8 +9,10 @@ confirmed on their full shingle sets.
 
 Documents with the same set are one node of the graph, however many there are.  Within a
 bucket every node is first compared with one centre only.  Nodes that this does not
-connect with the centre are then compared with the rest of their bucket, so no link
-between groups is lost and large groups never form all their pairs.
+connect with the centre are then held against the others that met the same centre, so no
+link between groups is lost.  Only pairs that can be links leave that join: a parity sketch
+(one bit per shingle hash, flipped by every shingle that falls on it) gives a lower bound
+of how many shingles two sets do not share.
 
 Two sets of similarity 0.8 share no band with a probability below one in ten million.
 
@@ -38,6 +40,12 @@ MINIMA, ROWS_IN_BAND = 128, 4
 #: standard deviations of the estimate at the threshold.
 MARGIN = 0.27
 
+#: 64-bit words of a parity sketch.
+PARITY_WORDS = 16
+
+#: Nodes apart from their centre that one task compares with the others at a time.
+BLOCK = 1000
+
 SKETCH = "struct<set_id:binary,n_shingles:int,low_bits:array<bigint>,bands:array<bigint>>"
 SKETCH_ARROW = pa.struct(
     [("set_id", pa.binary()), ("n_shingles", pa.int32()), ("low_bits", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))]
@@ -105,13 +113,24 @@ def sketches(text: Column, width: int) -> Column:
     return F.arrow_udf(of, SKETCH)(text)
 
 
-def shingle_arrays(text: Column, width: int) -> Column:
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Parity sketch of a shingle set."""
+    places = (shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=64 * PARITY_WORDS) % 2 == 1).view(np.int64)
+
+
+def full_sets(text: Column, width: int) -> Column:
+    """All shingle hashes of a text, and their parity sketch."""
+    arrays = pa.list_(pa.int64())
+
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hashes = WordHashes()
         for texts in batches:
-            yield pa.array([shingle_set(t.as_py() or "", width, hashes).view(np.int64) for t in texts], pa.list_(pa.int64()))
+            sets = [shingle_set(t.as_py() or "", width, hashes) for t in texts]
+            columns = [pa.array([s.view(np.int64) for s in sets], arrays), pa.array([parity(s) for s in sets], arrays)]
+            yield pa.StructArray.from_arrays(columns, ["shingles", "parity"])
 
-    return F.arrow_udf(of, "array<bigint>")(text)
+    return F.arrow_udf(of, "struct<shingles:array<bigint>,parity:array<bigint>>")(text)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -141,6 +160,36 @@ def may_be_similar(a: Column, b: Column, percent: int) -> Column:
     return 1 - 2 * different / MINIMA >= percent / 100 - MARGIN
 
 
+def can_be_linked(a: str, b: str, percent: int) -> Column:
+    """False only if the parity sketches prove that two sets share too little.
+
+    Sets of similarity s differ in (1 - s) / (1 + s) of their summed sizes.
+    """
+    different = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_WORDS))
+    return (100 + percent) * different <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def pairs_beside_centres(members: DataFrame, sets: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that can be links and that comparing with centres left in different components.
+
+    At least one of the two is apart from a centre that both met.  A centre's members are
+    compared in blocks, so that many tasks share a large group.
+    """
+    own = components.select("node", "component")
+    of_centre = components.select(F.col("node").alias("centre"), F.col("component").alias("main"))
+    met = members.where("node != centre").select("centre", "node").distinct().join(own, "node", "left").join(of_centre, "centre", "left")
+    met = met.select("centre", "node", F.coalesce("component", "node").alias("component"), F.coalesce("main", "centre").alias("main"))
+    met = materialize(met, new_folder(members.sparkSession, "placed"))
+    apart = met.where("component != main")
+    blocks = apart.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    sketched = sets.select("node", "parity", F.size("shingles").alias("size"))
+    left = apart.join(blocks, "centre").withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).join(sketched, "node")
+    right = met.join(blocks, "centre").join(sketched, "node").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    same_block = (F.col("l.centre") == F.col("r.centre")) & (F.col("l.block") == F.col("r.block"))
+    both = left.alias("l").join(right.alias("r"), same_block & (F.col("l.component") != F.col("r.component")) & can_be_linked("l", "r", percent))
+    return both.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` of nodes whose full sets are similar enough."""
     first = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
@@ -187,21 +236,11 @@ def group_documents(documents: DataFrame, width: int = WIDTH, percent: int = PER
     chosen = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "sample.*")
     texts = documents.select(F.col("doc_id").alias("d"), F.col("text_key").alias("k"), "text")
     sets = chosen.join(texts, F.col("doc_id").eqNullSafe(F.col("d")) & (F.col("text_key") == F.col("k")))
-    sets = stored(sets.dropDuplicates(["node"]).select("node", shingle_arrays(F.col("text"), width).alias("shingles")), "sets")
+    sets = stored(sets.dropDuplicates(["node"]).select("node", full_sets(F.col("text"), width).alias("s")).select("node", "s.*"), "sets")
 
     links = confirmed(pairs, sets, percent)
     components = connected_components(links)
-    # what the centres left apart, against all others of the bucket
-    own = components.select("node", F.col("component"))
-    of_centre = components.select(F.col("node").alias("centre"), F.col("component").alias("centre_component"))
-    placed = members.join(own, "node", "left").join(of_centre, "centre", "left").select(
-        "bucket", "node", "low_bits", F.coalesce("component", "node").alias("component"), F.coalesce("centre_component", "centre").alias("main")
-    )
-    placed = stored(placed, "placed")
-    apart = placed.where("component != main").select("bucket", F.col("node").alias("a"), F.col("low_bits").alias("bits"), F.col("component").alias("of_a"))
-    rest = apart.join(placed, "bucket").where((F.col("component") != F.col("of_a")) & may_be_similar(F.col("bits"), F.col("low_bits"), percent))
-    rest = rest.select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
-    more = confirmed(rest.join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti"), sets, percent)
+    more = confirmed(pairs_beside_centres(members, sets, components, percent), sets, percent)
     if more.head(1):
         components = connected_components(links.unionByName(more))
 

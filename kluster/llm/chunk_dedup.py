@@ -19,8 +19,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kluster.workdir import materialize, new_folder
-
 REACH = 20
 MIN_BYTES = 64
 
@@ -95,7 +93,6 @@ def repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataF
     chunks = documents.select("doc_id", chunks_of(F.col("text")).alias("chunks"))
     # the outer form: for the plain one the planner adds a filter that cuts every text twice
     chunks = chunks.select("doc_id", F.inline_outer("chunks")).where("a is not null")
-    chunks = materialize(chunks, new_folder(documents.sparkSession, "chunks"))
     place = F.struct("doc_id", "first")
     shared = chunks.groupBy("a", "b").agg(F.min(place).alias("start"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = chunks.join(shared.select("a", "b", "start"), ["a", "b"]).where(place > F.col("start"))

@@ -56,10 +56,11 @@ def init_centroids(space: VectorSpace, k: int, seed: int = 42) -> DataFrame:
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    distinct = space.members.count()
+    if distinct < k:
+        raise ValueError(f"k={k} but only {distinct} distinct vectors")
     top = seed_order(space.members, seed).orderBy("seed_key").limit(k)
     rows = top.select("member", "signature", "file_path", "line_no", "seed_key").collect()
-    if len(rows) < k:
-        raise ValueError(f"k={k} but only {len(rows)} distinct vectors")
     spark = space.members.sparkSession
     m = space.members.schema
     schema = T.StructType(

@@ -18,11 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from kluster import workdir
 from kluster.functions.text import NUM_FEATURES
 from kluster.operators import features as feat
 from kluster.operators import stats
 from kluster.operators.lloyd import LloydResult, lloyd
 from kluster.operators.vectors import VectorSpace, build_space
+from kluster.sources.report import write_report
 
 MODES = ("W", "T", "K", "B")
 ALGORITHM_NAMES = {"W": "K-Means", "T": "K-Means", "K": "K-Means", "B": "Bisecting K-Means"}
@@ -52,6 +54,14 @@ class ClusterRun:
     model: object | None = None
 
 
+def save_report(report: DataFrame, path: str | None = None) -> DataFrame:
+    """Write report rows as one JSON report to ``path`` (or a fresh folder) and return the rows."""
+    folder = workdir.new_folder(report.sparkSession, "report")
+    rows = workdir.materialize(report, f"{folder}/rows")
+    write_report(stats.nested_report(rows), path or f"{folder}/report.json")
+    return rows
+
+
 def word_lookup(lines: DataFrame, num_features: int = NUM_FEATURES, text_col: str = "value") -> DataFrame:
     """Bucket-to-word table of a corpus (``bucket, term, occurrences, words``)."""
     return feat.term_lookup(feat.bucket_words(lines, text_col, num_features))

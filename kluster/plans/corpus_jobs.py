@@ -25,7 +25,7 @@ from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import stats
 from kluster.operators.vectors import build_space, distinct_members, line_signatures
-from kluster.plans.clustering import ClusterRun, line_assignments, lloyd_run
+from kluster.plans.clustering import ClusterRun, line_assignments, lloyd_run, save_report
 from kluster.sources.corpus import LINE_KEY, read_corpus_table, with_doc_ids
 from kluster.sources.report import read_report, write_report
 
@@ -162,10 +162,6 @@ def update_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # full runs
 
 
-#: version of the saved Lloyd state layout; part of every run folder's name
-STATE_FORMAT = 2
-
-
 def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, distinct: bool = True) -> str:
     """Saved-state folder of a Lloyd run on this corpus with these parameters."""
     return workdir.run_folder(
@@ -178,7 +174,6 @@ def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, disti
         seed=SEED,
         distinct=distinct,
         features=NUM_FEATURES,
-        format=STATE_FORMAT,
     )
 
 
@@ -192,9 +187,16 @@ def mode_w_run(spark: SparkSession, tables_dir: str, distinct: bool = True, trac
     return keyed_run(spark, tables_dir, "W", distinct, trace)
 
 
-def cluster_wordcount_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode W report rows: Lloyd k-means on word counts, identical vectors once."""
-    return mode_w_run(spark, tables_dir).report
+def cluster_wordcount_lloyd(
+    spark: SparkSession, tables_dir: str, report_path: str | None = None, assignments_path: str | None = None
+) -> DataFrame:
+    """Mode W report rows: Lloyd k-means on word counts, identical vectors once.
+
+    Also writes the JSON report and every line's cluster, by default to fresh folders.
+    """
+    run = mode_w_run(spark, tables_dir)
+    workdir.store(run.assignments, assignments_path, "assignments")
+    return save_report(run.report, report_path)
 
 
 def cluster_wordcount_lloyd_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,9 +204,9 @@ def cluster_wordcount_lloyd_all_rows(spark: SparkSession, tables_dir: str) -> Da
     return mode_w_run(spark, tables_dir, distinct=False).report
 
 
-def cluster_tfidf_lloyd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode T report rows: Lloyd k-means on TF-IDF weights."""
-    return keyed_run(spark, tables_dir, "T").report
+def cluster_tfidf_lloyd(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Mode T report rows, also written as JSON: Lloyd k-means on TF-IDF weights."""
+    return save_report(keyed_run(spark, tables_dir, "T").report, report_path)
 
 
 def cluster_tfidf_lloyd_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,8 +329,8 @@ def report_json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 STOP_AFTER_ROUND = 3
 
 
-def resume_lloyd_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stop a mode W run after a few rounds, restart it and finish it.
+def resume_lloyd_after_stop(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Stop a mode W run after a few rounds, restart it, finish it and write its report.
 
     The first call computes only ``STOP_AFTER_ROUND`` rounds and returns without
     a report; the second call with the same state folder resumes from the last
@@ -339,7 +341,7 @@ def resume_lloyd_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     stopped = lloyd_run(lines, "W", K, ITERATIONS, SEED, state_dir=state, round_budget=STOP_AFTER_ROUND)
     if stopped.report is not None and stopped.lloyd.rounds > STOP_AFTER_ROUND:
         raise RuntimeError("the stopped run went past its round budget")
-    return lloyd_run(lines, "W", K, ITERATIONS, SEED, state_dir=state).report
+    return save_report(lloyd_run(lines, "W", K, ITERATIONS, SEED, state_dir=state).report, report_path)
 
 
 #: Lloyd runs of the elbow sweep that run at the same time

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kluster import workdir
 from kluster.functions.text import DUCKDB_SPLIT_ON_SPACE
 from kluster.operators import features as feat
 from kluster.operators.vectors import distinct_members, line_signatures
@@ -99,11 +100,11 @@ def line_problems(value: F.Column) -> F.Column:
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
 
-def validate_corpus_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines breaking the corpus rules, with every rule they break."""
+def validate_corpus_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Lines breaking the corpus rules, with every rule they break, written as a table."""
     lines = _lines(spark, tables_dir)
     out = lines.select(*LINE_KEY, line_problems(F.col("value")).alias("problems"))
-    return out.where(F.size("problems") > 0)
+    return workdir.store(out.where(F.size("problems") > 0), output_path, "line-problems")
 
 
 def exact_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from kluster.functions.text import NUM_FEATURES
 from kluster.operators import features as feat
 from kluster.operators import library as lib
 from kluster.operators import stats
-from kluster.plans.clustering import ALGORITHM_NAMES, validate_arguments, word_lookup
+from kluster.plans.clustering import ALGORITHM_NAMES, save_report, validate_arguments, word_lookup
 from kluster.plans.corpus_jobs import corpus
 
 K = 8
@@ -30,8 +30,8 @@ SEED = 42
 class LibraryRun:
     report: DataFrame
     assignments: DataFrame  # key, cluster, sq_dist
-    model: object
-    model_dir: str
+    model: object  # None for a single cluster
+    model_dir: str | None
     n_centres: int
     cost: float
     weights: DataFrame
@@ -57,7 +57,11 @@ def library_run(
     text_col: str = "value",
     num_features: int = NUM_FEATURES,
 ) -> LibraryRun:
-    """Fit a library model on TF-IDF vectors of ``lines`` and build its report."""
+    """Fit a library model on TF-IDF vectors of ``lines`` and build its report.
+
+    The library's models need at least two clusters.  A single one needs no model: its
+    centre is the mean of all vectors.
+    """
     validate_arguments(mode, k, iterations)
     if mode not in ("K", "B"):
         raise ValueError("library runs take mode K or B")
@@ -67,6 +71,13 @@ def library_run(
     mapping = workdir.checkpointed(feat.compact_feature_space(counts))
     size = mapping.count()
     ids = lines.select(key)
+    if k == 1:
+        mean = (F.sum("weight") / F.lit(max(lines.count(), 1))).alias("value")
+        centre = weights.groupBy("bucket").agg(mean).select(F.lit(0).alias("cluster"), "bucket", "value")
+        everything = ids.withColumn("cluster", F.lit(0))
+        report, assignments = score(centre, 1, everything, weights, ids, lines, mode, key, text_col, num_features)
+        cost = assignments.agg(F.sum("sq_dist")).first()[0]
+        return LibraryRun(report, assignments, None, None, 1, cost, weights, mapping)
     vectors = lib.sparse_vectors(weights, ids, mapping, max(size, 1), key)
     vectors = workdir.checkpointed(vectors.repartition(key).sortWithinPartitions(key))
     kind = "kmeans" if mode == "K" else "bisecting"
@@ -89,6 +100,13 @@ def score_with_model(spark, model, mapping, vectors, weights, ids, lines, mode,
     centres = lib.centre_table(spark, model, mapping)
     n = len(model.clusterCenters())
     predictions = lib.predict(model, vectors, key)
+    report, assignments = score(centres, n, predictions, weights, ids, lines, mode, key, text_col, num_features)
+    cost = json.loads(workdir.read_text(spark, f"{model_dir}/cost.json"))["cost"]
+    return LibraryRun(report, assignments, model, model_dir, n, cost, weights, mapping)
+
+
+def score(centres, n, predictions, weights, ids, lines, mode, key, text_col, num_features) -> tuple[DataFrame, DataFrame]:
+    """Report rows and assignments of documents whose clusters are known."""
     assignments = lib.distances_to_predicted(weights, ids, predictions, centres, n, key)
     assignments = workdir.checkpointed(assignments)
     sizes = stats.cluster_sizes_errors(assignments, n)
@@ -97,13 +115,7 @@ def score_with_model(spark, model, mapping, vectors, weights, ids, lines, mode,
     )
     top = stats.top_features(sums)
     terms = stats.top_terms(top, word_lookup(lines, num_features, text_col), n)
-    report = stats.report_rows(ALGORITHM_NAMES[mode], sizes, terms)
-    cost = json.loads(workdir.read_text(spark, f"{model_dir}/cost.json"))["cost"]
-    return LibraryRun(report, assignments, model, model_dir, n, cost, weights, mapping)
-
-
-#: version of the saved model folder layout; part of every model folder's name
-MODEL_FORMAT = 2
+    return stats.report_rows(ALGORITHM_NAMES[mode], sizes, terms), assignments
 
 
 def model_folder(spark: SparkSession, tables_dir: str, mode: str) -> str:
@@ -116,7 +128,6 @@ def model_folder(spark: SparkSession, tables_dir: str, mode: str) -> str:
         iterations=ITERATIONS,
         seed=SEED,
         features=NUM_FEATURES,
-        format=MODEL_FORMAT,
     )
 
 
@@ -124,14 +135,14 @@ def _corpus_run(spark, tables_dir, mode):
     return library_run(corpus(spark, tables_dir), mode, K, ITERATIONS, SEED, model_dir=model_folder(spark, tables_dir, mode))
 
 
-def cluster_tfidf_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode K report rows: library k-means (k=8) on the corpus TF-IDF."""
-    return _corpus_run(spark, tables_dir, "K").report
+def cluster_tfidf_kmeans(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Mode K report rows, also written as JSON: library k-means (k=8) on the corpus TF-IDF."""
+    return save_report(_corpus_run(spark, tables_dir, "K").report, report_path)
 
 
-def cluster_tfidf_bisecting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode B report rows: bisecting k-means (k=8) on the corpus TF-IDF."""
-    return _corpus_run(spark, tables_dir, "B").report
+def cluster_tfidf_bisecting(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:
+    """Mode B report rows, also written as JSON: bisecting k-means (k=8) on the corpus TF-IDF."""
+    return save_report(_corpus_run(spark, tables_dir, "B").report, report_path)
 
 
 def _model_summary(run: LibraryRun) -> DataFrame:

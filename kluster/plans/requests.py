@@ -110,7 +110,7 @@ def run_requests(
             lines = corpus_for(corpus_lines, input_path)
             folder = None
             if corpus_path:
-                folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key), format=2)
+                folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key))
             report = run_one(lines, mode, k, iterations, seed, folder)
             return workdir.materialize(report, workdir.new_folder(spark, "request-report"))
         except Exception as exc:  # recorded per request; the other runs go on
@@ -124,7 +124,7 @@ def run_requests(
     for r in todo:
         result = done[key_of(r)]
         if isinstance(result, Exception):
-            outcome[r.request_id] = f"failed: {type(result).__name__}: {result}"[:500]
+            outcome[r.request_id] = f"failed: {type(result).__name__}: {result}"
         else:
             write_report(nested_report(result), f"{output_root}/{r.output_path}")
             outcome[r.request_id] = "done"
@@ -132,11 +132,16 @@ def run_requests(
     return checked.join(runs, "request_id", "left")
 
 
-def run_cluster_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_cluster_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Validate the requests table, run the accepted requests on the corpus and
-    write their reports; one row per request with its status."""
+    write their reports; one row per request with its status.
+
+    Reports go below ``output_root`` (by default a fresh folder), and so does the
+    table ``run_status``, which tells how each run ended, with failures in full.
+    """
     requests = read_run_requests(spark, f"{tables_dir}/run_requests.parquet")
     lines = with_doc_ids(read_corpus_table(spark, f"{tables_dir}/review_lines.parquet"))
-    out = workdir.new_folder(spark, "requests")
+    out = output_root or workdir.new_folder(spark, "requests")
     result = run_requests(spark, requests, lines, out, corpus_path=f"{tables_dir}/review_lines.parquet")
+    result = workdir.store(result, f"{out}/run_status", "run_status")
     return result.select("request_id", "status", "effective_random_state", "reason")

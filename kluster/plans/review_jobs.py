@@ -44,9 +44,14 @@ def _prepared(spark, tables_dir):
 # ingest, quarantine, merge, prepare
 
 
-def ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted review versions, each delivered version once, values unchanged."""
-    return rv.ingest(_reviews(spark, tables_dir))
+def ingest_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Accepted review versions, each delivered version once, values unchanged.
+
+    Writes the tables ``reviews`` and ``quarantine`` to ``output_dir``, by default a fresh folder.
+    """
+    output_dir = output_dir or workdir.new_folder(spark, "ingest")
+    workdir.store(quarantine_reviews(spark, tables_dir), f"{output_dir}/quarantine", "quarantine")
+    return workdir.store(rv.ingest(_reviews(spark, tables_dir)), f"{output_dir}/reviews", "reviews")
 
 
 def quarantine_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,14 +59,19 @@ def quarantine_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.quarantine(_reviews(spark, tables_dir))
 
 
-def merge_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One current row per review: its latest accepted version."""
-    return _current(spark, tables_dir)
+def merge_review_versions(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """One current row per review, its latest accepted version, written as a table."""
+    return workdir.store(_current(spark, tables_dir), output_path, "current-reviews")
 
 
-def prepare_review_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current reviews cleaned into corpus lines of more than 50 words."""
-    return _prepared(spark, tables_dir)
+def prepare_review_corpus(spark: SparkSession, tables_dir: str, corpus_path: str | None = None) -> DataFrame:
+    """Current reviews cleaned into corpus lines of more than 50 words.
+
+    Also writes the lines as text files to ``corpus_path``, by default a fresh folder.
+    """
+    prepared = workdir.store(_prepared(spark, tables_dir), None, "prepared")
+    write_corpus_files(prepared, corpus_path or workdir.new_folder(spark, "corpus"))
+    return prepared
 
 
 def _versions(spark, tables_dir):
@@ -162,8 +172,8 @@ def reviewer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def orphan_review_references(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current reviews naming a business or reviewer missing from the reference tables."""
+def orphan_review_references(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Current reviews naming a business or reviewer missing from the reference tables, written as a table."""
     c = _current(spark, tables_dir, ["review_id", "business_id", "user_id"])
     biz = read_businesses(spark, f"{tables_dir}/businesses.parquet").select(
         "business_id", F.lit(True).alias("known_business")
@@ -179,7 +189,7 @@ def orphan_review_references(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("known_business").isNull().alias("missing_business"),
         F.col("known_user").isNull().alias("missing_user"),
     )
-    return out.where(F.col("missing_business") | F.col("missing_user"))
+    return workdir.store(out.where(F.col("missing_business") | F.col("missing_user")), output_path, "orphans")
 
 
 def near_duplicate_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,9 +316,9 @@ def review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ll.nearest_centroids(vectors, prepared, "review_id", run.lloyd.centroids, corpus_jobs.K, ok)
 
 
-def assign_reviews_to_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nearest mode W corpus centroid of every prepared review (no refit)."""
-    return review_labels(spark, tables_dir)
+def assign_reviews_to_clusters(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Nearest mode W corpus centroid of every prepared review (no refit), written as a table."""
+    return workdir.store(review_labels(spark, tables_dir), output_path, "review-labels")
 
 
 def _labelled_current(spark, tables_dir):

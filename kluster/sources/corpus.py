@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 LINE_KEY = ["file_path", "line_no"]
 
+#: Parts into which the join of lines with their file's number splits each file.
+FILE_PARTS = 64
+
 
 def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     """Read every text file under ``path`` line by line.
@@ -60,14 +63,17 @@ def with_doc_ids(lines: DataFrame) -> DataFrame:
     Files are numbered by their sorted path (a table with one row per file) and
     the id packs that number above the line number: ``file_no * 2^32 + line_no``.
     Re-running over the same files gives the same ids, and no hash collision can
-    merge two documents.
+    merge two documents.  A file's lines are joined in parts, so a large file is
+    shared by many tasks.
     """
     files = lines.select("file_path").distinct()
     numbered = files.select(
         "file_path",
         (F.dense_rank().over(Window.orderBy("file_path")) - 1).cast("bigint").alias("file_no"),
     )
-    return lines.join(numbered, "file_path").select(
+    parts = numbered.withColumn("file_part", F.explode(F.sequence(F.lit(0), F.lit(FILE_PARTS - 1))))
+    in_parts = lines.withColumn("file_part", F.pmod("line_no", F.lit(FILE_PARTS)).cast("int"))
+    return in_parts.join(parts, ["file_path", "file_part"]).select(
         *lines.columns,
         (F.shiftleft(F.col("file_no"), 32) + F.col("line_no")).alias("doc_id"),
     )
@@ -76,8 +82,8 @@ def with_doc_ids(lines: DataFrame) -> DataFrame:
 def write_corpus_files(lines: DataFrame, path: str, text_col: str = "value") -> None:
     """Write a corpus as UTF-8 text files, one document per line.
 
-    Values must not contain a line feed; prepared corpora never do.
+    Values must not contain a line feed; prepared corpora never do.  ``path`` must not exist yet.
     """
-    lines.select(F.col(text_col).alias("value")).write.mode("overwrite").option(
+    lines.select(F.col(text_col).alias("value")).write.option(
         "lineSep", "\n"
     ).text(path)

@@ -14,6 +14,8 @@ import tempfile
 import threading
 import uuid
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -103,16 +105,25 @@ def file_fingerprint(spark: SparkSession, path: str) -> list[tuple[str, int, int
     return sorted(out)
 
 
+@cache
+def source_hash() -> str:
+    """Hash of this library's source files, so that results of older code are not reused."""
+    digest = hashlib.sha256()
+    for file in sorted(Path(__file__).parent.rglob("*.py")):
+        digest.update(file.read_bytes())
+    return digest.hexdigest()
+
+
 def run_folder(spark: SparkSession, kind: str, inputs: list[str], **params) -> str:
     """A state folder named by a run's inputs and parameters.
 
     The name hashes the input files' paths, lengths and modification times with
     the parameters, so the same run on the same files finds its saved state
-    (and resumes or reuses it), while any change to the input gives a new
-    folder.  One writer per run at a time.
+    (and resumes or reuses it), while any change to the input or to this
+    library's source gives a new folder.  One writer per run at a time.
     """
     files = [f for p in inputs for f in file_fingerprint(spark, p)]
-    blob = json.dumps({"kind": kind, "files": files, "params": params}, sort_keys=True, default=str)
+    blob = json.dumps({"kind": kind, "files": files, "params": params, "source": source_hash()}, sort_keys=True, default=str)
     key = hashlib.sha256(blob.encode("utf-8")).hexdigest()[:32]
     return f"{checkpoint_root(spark)}/kluster/runs/{kind}-{key}"
 
@@ -134,6 +145,16 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def store(df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write a job's result as a parquet table and return the table.
+
+    ``path`` must not exist yet; without one the table goes to a fresh folder.
+    """
+    path = path or new_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 _AQE_LOCK = threading.Lock()
 _AQE_USERS: dict[int, list] = {}
 

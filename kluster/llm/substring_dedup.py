@@ -24,6 +24,7 @@ same result; of rows that repeat only the id, one counts as earlier.
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,9 +50,11 @@ DOCUMENT = ["doc_id", "text_key"]
 
 def paired(first: np.ndarray, later: np.ndarray) -> np.ndarray:
     """Identifiers of pairs of identifiers."""
-    x = (first ^ (first >> np.uint64(31))) * MIX + later
-    x = (x ^ (x >> np.uint64(29))) * MIX
-    return x ^ (x >> np.uint64(32))
+    x = first >> np.uint64(31)
+    x ^= first
+    x *= MIX
+    x += later
+    return x
 
 
 def bucket_ids(ids: np.ndarray, width: int, depth: int) -> np.ndarray:
@@ -63,6 +66,16 @@ def bucket_ids(ids: np.ndarray, width: int, depth: int) -> np.ndarray:
     return ids
 
 
+def bucket_ids_at(places: np.ndarray, ids: np.ndarray, width: int, depth: int) -> np.ndarray:
+    """The same as ``bucket_ids``, for some places only."""
+    if width == depth:
+        return ids[places]
+    half = width
+    while 2 * half < depth:
+        half *= 2
+    return paired(bucket_ids_at(places, ids, width, half), bucket_ids_at(places + depth - half, ids, width, half))
+
+
 def anchors(ids: np.ndarray) -> np.ndarray:
     """The anchor of every 100-byte string, from the buckets of 32 bytes."""
     # the place in the low half lets the leftmost of equal ones win
@@ -88,9 +101,20 @@ class Text:
         new = np.flatnonzero(np.diff(self.anchors)) + 1
         return np.append(0, new), np.append(new, len(self.anchors)) - 1
 
-    def full(self) -> list[np.ndarray]:
-        """128-bit identifiers of all 100-byte strings."""
-        return [bucket_ids(self.short, ANCHOR, LENGTH), bucket_ids(BYTE_IDS[1][self.data], 1, LENGTH)]
+    @cached_property
+    def other(self) -> np.ndarray:
+        """A second, independent set of 32-byte buckets."""
+        return bucket_ids(BYTE_IDS[1][self.data], 1, ANCHOR)
+
+    def full(self, starts: np.ndarray) -> list[np.ndarray]:
+        """128-bit identifiers of the 100-byte strings at ``starts``."""
+        return [bucket_ids_at(starts, ids, ANCHOR, LENGTH) for ids in (self.short, self.other)]
+
+    def among(self, places: np.ndarray) -> np.ndarray:
+        """For each place of the text, whether it is one of ``places``."""
+        chosen = np.zeros(len(self.data), dtype=bool)
+        chosen[places[places < len(chosen)]] = True
+        return chosen
 
 
 def anchor_rows(text: Text, _: np.ndarray) -> dict[str, np.ndarray]:
@@ -106,12 +130,14 @@ def half_runs(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     half the 66 bytes up to the anchor's end.
     """
     first, last = text.runs()
-    longer, reach = bucket_ids(text.short, ANCHOR, ANCHOR + HALF), text.anchors[first] - HALF
+    anchor = text.anchors[first]
+    reach = anchor - HALF
     later, earlier = np.maximum(first, reach) <= last, first < reach
+    bucket_at = np.concatenate([reach[earlier], anchor[later]])
     return (
         np.concatenate([first[earlier], np.maximum(first, reach)[later]]),
         np.concatenate([np.minimum(last, reach - 1)[earlier], last[later]]),
-        np.concatenate([longer[reach[earlier]], longer[text.anchors[first][later]]]),
+        bucket_ids_at(bucket_at, text.short, ANCHOR, ANCHOR + HALF),
     )
 
 
@@ -119,26 +145,29 @@ def run_rows(text: Text, places: np.ndarray) -> dict[str, np.ndarray]:
     """For the halves of the runs that start at ``places``: first and last start, bucket, and the identifiers of all their bytes."""
     first, last, bucket = half_runs(text)
     starts, _ = text.runs()
-    chosen = np.isin(starts[np.searchsorted(starts, first, "right") - 1], places)
+    chosen = text.among(places)[starts[np.searchsorted(starts, first, "right") - 1]]
     first, last = first[chosen], last[chosen]
     # a run's first and last string overlap, so together they are all of its bytes
-    a, b = (paired(ids[first], ids[last]) + (last - first).astype(np.uint64) for ids in text.full())
+    a, b = (paired(x, y) + (last - first).astype(np.uint64) for x, y in zip(text.full(first), text.full(last), strict=True))
     return {"first": first, "last": last, "bucket": bucket[chosen], "a": a, "b": b}
 
 
 def string_rows(text: Text, places: np.ndarray) -> dict[str, np.ndarray]:
     """Start and identifiers of every single string in the halves that start at ``places``."""
     first, last, _ = half_runs(text)
-    chosen = np.isin(first, places)
-    starts = np.concatenate([np.arange(i, k + 1) for i, k in zip(first[chosen], last[chosen], strict=True)])
-    a, b = text.full()
-    return {"first": starts, "last": starts, "a": a[starts], "b": b[starts]}
+    chosen = text.among(places)[first]
+    first, count = first[chosen], (last - first)[chosen] + 1
+    starts = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+    a, b = text.full(starts)
+    return {"first": starts, "a": a, "b": b}
 
 
-def rows_of_texts(texts: DataFrame, fields: list[str], compute: Callable[[Text, np.ndarray], dict[str, np.ndarray]]) -> DataFrame:
-    """One row per element that ``compute`` finds in a text: ``doc_id, text_key`` and the fields, all numbers.
+def rows_of_texts(
+    texts: DataFrame, keys: list[str], fields: list[str], compute: Callable[[Text, np.ndarray], dict[str, np.ndarray]]
+) -> DataFrame:
+    """One row per element that ``compute`` finds in a text: the text's ``keys`` and the fields, all numbers.
 
-    ``texts`` has ``doc_id, text_key, text`` and the array ``places``.
+    ``texts`` has the keys, ``text`` and the array ``places``.
     """
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,16 +181,26 @@ def rows_of_texts(texts: DataFrame, fields: list[str], compute: Callable[[Text,
                         index.append(np.full(len(found[-1]["first"]), k))
                 if found:
                     columns = [np.concatenate([f[name] for f in found]).astype(np.uint64).view(np.int64) for name in fields]
-                    documents = part.select(DOCUMENT).take(pa.array(np.concatenate(index)))
-                    yield pa.RecordBatch.from_arrays([*documents.columns, *map(pa.array, columns)], [*DOCUMENT, *fields])
+                    documents = part.select(keys).take(pa.array(np.concatenate(index)))
+                    yield pa.RecordBatch.from_arrays([*documents.columns, *map(pa.array, columns)], [*keys, *fields])
 
-    return texts.mapInArrow(of, ", ".join(f"{name} bigint" for name in [*DOCUMENT, *fields]))
+    return texts.mapInArrow(of, ", ".join(f"{name} bigint" for name in [*keys, *fields]))
 
 
 def at_places(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """The texts that ``places`` (``doc_id, text_key, first``) refers to, with an array of their places."""
-    chosen = places.groupBy(*DOCUMENT).agg(F.collect_set("first").alias("places"))
-    return joined_to(texts, chosen, "inner").select(*DOCUMENT, "text", "places")
+    """The texts that ``places`` (``locator, first``) refers to, with an array of their places.
+
+    Should two documents have the same locator, both get the places of both, which costs
+    time but changes no result.
+    """
+    chosen = places.groupBy("locator").agg(F.collect_set("first").alias("places"))
+    # what is chosen grows with the corpus: one plan for every size, which splits skewed partitions
+    return texts.withColumn("locator", locator(*DOCUMENT)).join(chosen.hint("merge"), "locator").select(*DOCUMENT, "text", "places")
+
+
+def locator(doc_id: str, text_key: str) -> Column:
+    """One number to find a document by."""
+    return F.xxhash64(doc_id, text_key)
 
 
 def joined_to(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -176,11 +215,14 @@ def place() -> Column:
     return F.struct(*DOCUMENT, "first")
 
 
-def repetitions(rows: DataFrame) -> DataFrame:
-    """The bytes of rows whose identifiers ``a, b`` occurred at an earlier place: ``doc_id, text_key, first, end``."""
+def repetitions(rows: DataFrame, last: str) -> DataFrame:
+    """The bytes of rows whose identifiers ``a, b`` occurred at an earlier place: ``doc_id, text_key, first, end``.
+
+    ``last`` names the column with the start of a row's last string.
+    """
     firsts = rows.groupBy("a", "b").agg(F.min(place()).alias("start"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = rows.join(firsts.select("a", "b", "start"), ["a", "b"]).where(place() > F.col("start"))
-    return later.select(*DOCUMENT, "first", (F.col("last") + LENGTH).alias("end"))
+    return later.select(*DOCUMENT, "first", (F.col(last) + LENGTH).alias("end"))
 
 
 @contextmanager
@@ -208,20 +250,21 @@ def repeated_bytes(texts: DataFrame) -> DataFrame:
     spark = texts.sparkSession
     folders = {name: new_folder(spark, name) for name in ("anchors", "runs", "apart", "copies", "strings", "repeated", "spans")}
 
-    starts = rows_of_texts(texts.withColumn("places", F.array().cast("array<bigint>")), ["first", "bucket"], anchor_rows)
-    starts = materialize(starts, folders["anchors"])
+    whole = texts.select(locator(*DOCUMENT).alias("locator"), "text", F.array().cast("array<bigint>").alias("places"))
+    starts = materialize(rows_of_texts(whole, ["locator"], ["first", "bucket"], anchor_rows), folders["anchors"])
     shared = starts.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    runs = rows_of_texts(at_places(texts, starts.join(shared, "bucket")), ["first", "last", "bucket", "a", "b"], run_rows)
+    runs = rows_of_texts(at_places(texts, starts.join(shared, "bucket")), DOCUMENT, ["first", "last", "bucket", "a", "b"], run_rows)
     runs = materialize(runs, folders["runs"])
     remove_own_folder(spark, folders["anchors"])
 
     copies = runs.groupBy("bucket", "a", "b").agg(F.min(place()).alias("start"))
     mixed = copies.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    apart = materialize(copies.join(mixed, "bucket").select("start.*"), folders["apart"])
-    repeated = materialize(repetitions(runs), folders["copies"])
+    apart = copies.join(mixed, "bucket").select(locator("start.doc_id", "start.text_key").alias("locator"), "start.first")
+    apart = materialize(apart, folders["apart"])
+    repeated = materialize(repetitions(runs, "last"), folders["copies"])
     remove_own_folder(spark, folders["runs"])
-    strings = materialize(rows_of_texts(at_places(texts, apart), ["first", "last", "a", "b"], string_rows), folders["strings"])
-    repeated = repeated.unionByName(materialize(repetitions(strings), folders["repeated"])).distinct()
+    strings = materialize(rows_of_texts(at_places(texts, apart), DOCUMENT, ["first", "a", "b"], string_rows), folders["strings"])
+    repeated = repeated.unionByName(materialize(repetitions(strings, "first"), folders["repeated"])).distinct()
     remove_own_folder(spark, folders["strings"])
 
     by_place = Window.partitionBy(*DOCUMENT).orderBy("first", "end")

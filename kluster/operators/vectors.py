@@ -34,6 +34,11 @@ MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 MARKER_BUCKET = -1
 
 
+def wide_table_fits(buckets: int, k: int) -> bool:
+    """Whether a table with k values for each of ``buckets`` buckets may be broadcast."""
+    return buckets * (8 * k + 24) <= MAX_BROADCAST_BYTES
+
+
 def signature_of(pairs: F.Column) -> F.Column:
     """Text form of a sparse vector: ``bucket:count`` in ascending bucket order, joined by ','.
 
@@ -86,8 +91,7 @@ class VectorSpace:
 
     def centroid_broadcast_ok(self, k: int) -> bool:
         """Whether a wide centroid table (one row per bucket, k values) may be broadcast."""
-        rows = min(self.occupied, self.num_features)
-        return rows * (8 * k + 24) <= MAX_BROADCAST_BYTES
+        return wide_table_fits(min(self.occupied, self.num_features), k)
 
 
 def build_space(

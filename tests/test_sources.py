@@ -58,6 +58,14 @@ def test_report_round_trip_keeps_odd_terms(spark):
     assert json.loads(text)["clusters"][0]["terms"] == odd
 
 
+def test_text_file_is_replaced(spark):
+    path = workdir.new_folder(spark, "test-text") + "/note.txt"
+    for text in ("first", "the second, longer text", ""):
+        workdir.write_text(spark, path, text)
+        assert workdir.read_text(spark, path) == text
+    assert workdir.list_names(spark, os.path.dirname(path)) == ["note.txt"]
+
+
 def test_incremental_idf_equals_batch_in_any_order(spark, data_root):
     lines = spark.read.parquet(f"{data_root}/sf0.001/review_lines.parquet")
     # spread the lines over three made-up file names to have several files

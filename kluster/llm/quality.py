@@ -1,8 +1,9 @@
 """Quality rules for documents, and verdicts on the hosts they come from.
 
 Every document gets counts of its words, symbols, repeated lines and repeated word
-windows, and fails if it is too short or repeats itself too much.  Failures are then
-summed by host.  Most hosts have few documents, so their plain failure rates are
+windows, and fails if it is too short, repeats itself too much or is ridden with
+symbols.  ``base_failed`` tells of the first two rules only.  Failures are then summed by
+host.  Most hosts have few documents, so their plain failure rates are
 noisy: an empirical beta prior, fitted to the rates of all hosts, shrinks them
 towards the corpus-wide rate.  Documents of a host whose shrunk rate is too high are
 rejected along with it.
@@ -29,6 +30,8 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+#: Symbols per hundred words; prose stays below, leftovers of markup and tables do not.
+MAX_SYMBOL_PERCENT = 10
 #: A host is rejected when more than this share of its documents is expected to fail.
 MAX_HOST_FAILURE = 0.9
 
@@ -90,16 +93,22 @@ def fails_rules(n_words: Column, n_repeat_words: Column) -> Column:
     return (n_words < MIN_WORDS) | (100 * n_repeat_words > MAX_REPEAT_PERCENT * n_words)
 
 
-def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE) -> DataFrame:
+def is_poor(measures: Column) -> Column:
+    """Whether a text fails any rule, the one on symbols included."""
+    n_words = measures["n_words"]
+    return fails_rules(n_words, measures["n_repeat_words"]) | (100 * measures["n_symbols"] > MAX_SYMBOL_PERCENT * n_words)
+
+
+def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE, failed: str = "base_failed") -> DataFrame:
     """One row per host: ``host, n_docs, n_failed, failure_rate, host_kept``.
 
-    ``judged`` has ``host`` and the boolean ``base_failed``.  The beta prior's mean is
+    ``judged`` has ``host`` and the boolean column that ``failed`` names.  The beta prior's mean is
     the mean of the hosts' rates, and its weight in documents follows from their
     variance by the method of moments; with equal rates or a single host it is one
     document.
     """
     hosts = judged.where(F.col("host").isNotNull()).groupBy("host").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.count_if("base_failed").alias("n_failed")
+        F.count(F.lit(1)).alias("n_docs"), F.count_if(failed).alias("n_failed")
     )
     rate = F.col("n_failed") / F.col("n_docs")
     spread = F.col("mean") * (1 - F.col("mean"))
@@ -117,13 +126,12 @@ def judge_documents(documents: DataFrame, key: str = "doc_id", text_col: str = "
     """Measures and verdict per row: the key, ``host``, the measures, ``base_failed`` and ``kept``."""
     spark = documents.sparkSession
     measured = documents.select(key, F.col(host_col).alias("host"), text_measures(F.col(text_col)).alias("m"))
-    judged = measured.select(key, "host", "m.*").withColumn(
-        "base_failed", fails_rules(F.col("n_words"), F.col("n_repeat_words"))
-    )
+    base_failed = fails_rules(F.col("m.n_words"), F.col("m.n_repeat_words"))
+    judged = measured.select(key, "host", "m.*", base_failed.alias("base_failed"), is_poor(F.col("m")).alias("poor"))
     # a few numbers per document, read twice: for the hosts and for the result
     judged = materialize(judged, new_folder(spark, "quality"))
-    hosts = host_verdicts(judged).select("host", "host_kept")
-    kept = ~F.col("base_failed") & F.coalesce("host_kept", F.lit(True))
+    hosts = host_verdicts(judged, failed="poor").select("host", "host_kept")
+    kept = ~F.col("poor") & F.coalesce("host_kept", F.lit(True))
     return judged.join(hosts, "host", "left").select(key, "host", *MEASURES, "base_failed", kept.alias("kept"))
 
 
@@ -134,14 +142,11 @@ def keep_good_documents(documents: DataFrame) -> DataFrame:
     place and only rejected hosts are looked up.
     """
     m = text_measures(F.col("text"))
-    hosts = host_verdicts(
-        documents.select(F.col("source").alias("host"), m.alias("m")).select(
-            "host", fails_rules(F.col("m.n_words"), F.col("m.n_repeat_words")).alias("base_failed")
-        )
-    )
+    judged = documents.select(F.col("source").alias("host"), m.alias("m")).select("host", is_poor(F.col("m")).alias("poor"))
+    hosts = host_verdicts(judged, failed="poor")
     rejected = materialize(hosts.where(~F.col("host_kept")).select("host"), new_folder(documents.sparkSession, "hosts"))
     checked = documents.select(F.struct(*documents.columns).alias("row"), m.alias("m"))
-    good = checked.where(~fails_rules(F.col("m.n_words"), F.col("m.n_repeat_words")))
+    good = checked.where(~is_poor(F.col("m")))
     return good.join(rejected, F.col("row.source") == F.col("host"), "left_anti").select("row.*")
 
 

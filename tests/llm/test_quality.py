@@ -70,6 +70,16 @@ def test_filter_keeps_whole_rows_and_agrees_with_the_verdicts(spark):
     assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted(r.doc_id or -1 for r in verdicts.collect())
 
 
+def test_texts_ridden_with_symbols_fail_and_count_against_their_host(spark):
+    rows = [(i, f"{GOOD} # | {i}", "tables.example") for i in range(60)] + [(60, GOOD, "tables.example")]
+    rows += [(100 + i, f"{GOOD} #", f"h{i}.example") for i in range(20)]  # one symbol in twelve words
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    got = quality.judge_documents(table).collect()
+    assert not any(r.base_failed for r in got)
+    assert sorted(r.doc_id for r in got if r.kept) == list(range(100, 120))
+    assert sorted(r.doc_id for r in quality.keep_good_documents(table).collect()) == list(range(100, 120))
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], "doc_id bigint, text string, source string")
     assert quality.judge_documents(empty).collect() == []

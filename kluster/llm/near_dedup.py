@@ -201,11 +201,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def group_documents(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, text_key, n_shingles, component_id`` for every row of ``documents``.
+    """``doc_id, text_key, n_shingles, component, component_id`` for every row of ``documents``.
 
     Documents are linked if their sets' intersection is at least ``percent`` % of the
     union.  ``component_id`` is the smallest document id that links lead to.
     ``text_key`` is ``xxhash64(text)`` and tells rows with the same id apart.
+    ``component`` is the group itself, also where ids are null or repeat; it is null for
+    texts without shingles, which are in no group.
     """
     spark = documents.sparkSession
 
@@ -246,8 +248,8 @@ def group_documents(documents: DataFrame, width: int = WIDTH, percent: int = PER
 
     grouped = nodes.select("node", "set_id", "first_doc").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
-    by_set = grouped.join(smallest, "component").select("set_id", "component_id")
-    return sketched.join(by_set, "set_id", "left").select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    by_set = grouped.join(smallest, "component").select("set_id", "component", "component_id")
+    return sketched.join(by_set, "set_id", "left").select("doc_id", "text_key", "n_shingles", "component", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -260,15 +262,27 @@ def near_duplicates(documents: DataFrame, width: int = WIDTH, percent: int = PER
 
 
 def keep_one_of_each_group(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``documents`` without near copies: of each group only the smallest id stays.
+    """``documents`` without near copies: of each group one row stays.
 
-    Of rows that repeat this id, those with the smallest text key stay, once.
+    It is the one with the smallest id, and of several texts under that id the one with the
+    smallest text key.  Rows without an id stay only if no row of their group has one.  Texts
+    without words are in no group and stay.  Rows that repeat both id and text stay once.
     """
-    grouped = materialize(group_documents(documents, width, percent), new_folder(documents.sparkSession, "groups"))
-    kept = grouped.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.min("text_key").alias("text_key"))
+    grouped = group_documents(documents, width, percent)
+    places = grouped.groupBy("component", "doc_id", "text_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    places = materialize(places, new_folder(documents.sparkSession, "groups"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key", "n_rows")
+    firsts = places.where("component is not null").groupBy("component").agg(F.min(place).alias("p")).select("p.doc_id", "p.text_key", "p.n_rows")
+    kept = firsts.unionByName(places.where("component is null").select("doc_id", "text_key", "n_rows"))
+    kept = materialize(kept, new_folder(documents.sparkSession, "kept"))
     rows = documents.select(F.struct(*documents.columns).alias("row"), F.xxhash64("text").alias("row_key"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_key") == F.col("text_key"))
-    return rows.join(kept, same, "left_semi").select("row.*")
+    repeated = kept.where("n_rows > 1")
+    if not repeated.head(1):
+        return rows.join(kept, same, "left_semi").select("row.*")
+    # only rows that repeat are shuffled once more
+    once = rows.join(repeated, same).dropDuplicates(["doc_id", "text_key"]).select("row.*")
+    return rows.join(kept.where("n_rows = 1"), same, "left_semi").select("row.*").unionByName(once)
 
 
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

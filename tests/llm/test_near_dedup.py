@@ -64,5 +64,16 @@ def test_filter_keeps_one_whole_row_of_each_group(spark):
     assert sorted(r.node for r in kept.collect()) == [2, 3, 4, 5]
 
 
+def test_filter_tells_groups_apart_where_ids_are_null_or_repeat(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(50))
+
+    rows = [(None, text("a")), (None, text("b")), (None, text("b") + " end"), (7, text("c")), (7, text("d")), (8, text("d"))]
+    rows += [(9, text("e"))] * 3 + [(None, text("f"))] * 2 + [(10, " ")] * 2
+    kept = near_dedup.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text[:1]) for r in kept) == [(0, "a"), (0, "b"), (0, "f"), (7, "c"), (7, "d"), (9, "e"), (10, " ")]
+
+
 def test_empty_table(spark):
     assert result(spark, [], 2) == set()
+    assert near_dedup.keep_one_of_each_group(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []

@@ -2,10 +2,11 @@ r"""Finds personal data in texts: fixed formats, and identifiers learnt from the
 
 Fixed formats are e-mail addresses, IP addresses, payment cards and phone numbers.
 Further identifiers are found by bootstrapping, with the known entities as seeds.  A
-lexical pattern is a label such as ``tel:`` or ``id=`` in front of a value.  Labels and the
-values they introduce form a graph that is scored in turns: a label is worth the average
-of its distinct values, a value that is no seed is worth its best label.  Values of labels
-that introduce personal data nearly always are reported as kind ``context``.
+lexical pattern is the last one, two or three words in front of a value, as in ``call me at
+555-0134``, ``tel: 555-0134`` or ``id = 44``; spaces and a separator may stand between.
+Patterns and the values they introduce form a graph that is scored in turns: a pattern is
+worth the average of its distinct values, a value that is no seed is worth its best
+pattern.  Identifier-like values behind trusted patterns are reported as kind ``context``.
 
 All of it is built from column functions, joins and aggregations.  Spans are in code
 points, the end exclusive; within a kind they run from left to right without overlaps.
@@ -31,17 +32,25 @@ NEEDED = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
-#: A label, its separator and a value without surrounding punctuation.
-LABELLED = r"[\p{L}_-]{2,30}+[:=#]\x20?[\"'(]?[\p{L}\p{N}+@_][^\s\"'<>,;)]*+"
-LABEL = r"^([^:=#]+[:=#])"
-BEFORE_VALUE = r"^[^:=#]+[:=#]\x20?[\"'(]?"
+#: A value that words may introduce: a token with a digit or an @ before any separator, or
+#: any token after a label with its separator.  Groups of digits after single spaces belong to it, closing
+#: punctuation does not.
+VALUE = (
+    r"(?:(?<=\p{L}[:=#]\x20?[\"'(]?)|(?<![^\s\"'<>,;():=#\[\]{}*|])(?=[^\s\"'<>,;():=#\[\]{}*|0-9@]*+[0-9@]))"
+    r"[\p{L}\p{N}+@_](?:[^\s\"'<>,;)]*[\p{L}\p{N}_])?+(?:(?<=[0-9])\x20[0-9]++(?:-[0-9]++)*+(?!\p{L}))*+"
+)
+#: Up to three words at the end of what stands before a value.
+WORDS_BEFORE = r"(?<![\p{L}\p{N}_'-])((?:\p{L}[\p{L}\p{M}_'-]*+\s++){0,2}\p{L}[\p{L}\p{M}_'-]*+)[\s.:=#\"'(]*+\z"
+#: Characters before a value in which these words are looked for.
+NEARBY = 100
 
 TURNS = 3
-#: A label is trusted from this score on, if it introduces so many distinct seeds.
+#: A pattern is trusted from this score on, if it introduces so many distinct seeds.
 TRUSTED = 0.8
 LEAST_SEEDS = 5
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
+PLACED = "array<struct<start:int,end:int,value:string,before:string>>"
 
 
 def matches_of(text: Column, pattern: str, needed: str = "") -> Column:
@@ -50,22 +59,25 @@ def matches_of(text: Column, pattern: str, needed: str = "") -> Column:
 
 
 def placed(matches: Column, text: Column, pattern: str) -> Column:
-    """Adds the places to all matches of ``pattern``.
+    """Adds the places to all matches of ``pattern``, and the ``NEARBY`` characters before each.
 
     Splitting by the same pattern gives the text between the matches, and the lengths of
     both add up to the places.
     """
-    none = F.array().cast(SPANS)
+    none = F.array().cast(PLACED)
+
+    def tail(*parts: Column) -> Column:
+        return F.substring(F.concat(*parts), -NEARBY, NEARBY)
 
     def add(found: Column, match: Column) -> Column:
         start = found["end"] + F.char_length(match["gap"])
         end = start + F.char_length(match["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"))
-        return F.struct(end.alias("end"), F.concat(found["spans"], F.array(span)).alias("spans"))
+        span = F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value"), tail(found["tail"], match["gap"]).alias("before"))
+        return F.struct(end.alias("end"), tail(found["tail"], match["gap"], match["value"]).alias("tail"), F.concat(found["spans"], F.array(span)).alias("spans"))
 
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
     pairs = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("value"), g.alias("gap")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), none.alias("spans")), add, lambda found: found["spans"])
+    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"), none.alias("spans")), add, lambda found: found["spans"])
     return F.when(F.size(matches) > 0, spans).otherwise(none)
 
 
@@ -93,51 +105,57 @@ def accepted(kind: str, value: Column) -> Column:
 
 
 def with_spans(texts: DataFrame) -> DataFrame:
-    """``key, row`` and one array of spans per fixed format and for ``labelled`` values.
+    """``key, row`` and one array of spans per fixed format and for ``introduced`` values.
+
+    The latter have the ``words`` before them.
 
     ``texts`` has ``key, text``.  The matches are a step of their own, because the places
     refer to them several times.
     """
-    patterns = FORMATS | {"labelled": LABELLED}
+    patterns = FORMATS | {"introduced": VALUE}
     found = texts.select("*", *(matches_of(F.col("text"), p, NEEDED.get(kind, "")).alias(kind) for kind, p in patterns.items()))
 
     def spans(kind: str) -> Column:
         all_spans = placed(F.col(kind), F.col("text"), patterns[kind])
-        return all_spans if kind == "labelled" else F.filter(all_spans, lambda s: accepted(kind, s["value"]))
+        if kind == "introduced":
+            words = F.transform(all_spans, lambda s: s.withField("words", F.lower(F.regexp_extract(s["before"], WORDS_BEFORE, 1))).dropFields("before"))
+            return F.filter(words, lambda s: s["words"] != "")
+        return F.transform(F.filter(all_spans, lambda s: accepted(kind, s["value"])), lambda s: s.dropFields("before"))
 
     return found.select("key", F.monotonically_increasing_id().alias("row"), *(spans(kind).alias(kind) for kind in patterns))
 
 
-def labelled_values(found: DataFrame) -> DataFrame:
-    """Every value after a label: ``row, label, value, start, end, seed``."""
-    spans = found.select("row", F.concat(*FORMATS).alias("known"), F.explode("labelled").alias("s"))
-    start = F.col("s.start") + F.char_length(F.regexp_extract("s.value", BEFORE_VALUE, 0))
-    seed = F.get(F.filter("known", lambda k: (k["start"] < F.col("s.end")) & (k["end"] > start)), F.lit(0))
+def introduced_values(found: DataFrame) -> DataFrame:
+    """Every value with each pattern before it: ``row, pattern, value, start, end, seed``."""
+    spans = found.select("row", F.concat(*FORMATS).alias("known"), F.explode("introduced").alias("s"))
+    seed = F.get(F.filter("known", lambda k: (k["start"] < F.col("s.end")) & (k["end"] > F.col("s.start"))), F.lit(0))
+    words = F.split("s.words", r"\s+")
+    patterns = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
     return spans.select(
         "row",
-        F.lower(F.regexp_extract("s.value", LABEL, 1)).alias("label"),
-        F.coalesce(seed["value"], F.regexp_replace("s.value", BEFORE_VALUE, "")).alias("value"),
-        start.alias("start"),
-        F.col("s.end").alias("end"),
+        F.explode(patterns).alias("pattern"),
+        F.coalesce(seed["value"], "s.value").alias("value"),
+        "s.start",
+        "s.end",
         seed.isNotNull().alias("seed"),
     )
 
 
-def trusted_labels(values: DataFrame) -> DataFrame:
-    """Labels whose values are personal data, by scoring the graph of labels and values."""
+def trusted_patterns(values: DataFrame) -> DataFrame:
+    """Patterns whose values are personal data, by scoring the graph of patterns and values."""
     spark = values.sparkSession
-    graph = materialize(values.groupBy("label", "value").agg(F.max("seed").alias("seed")), new_folder(spark, "label-graph"))
+    graph = materialize(values.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), new_folder(spark, "pattern-graph"))
     worth = graph.withColumn("worth", F.col("seed").cast("double"))
     for turn in range(TURNS):
-        # one more value than there are keeps labels with few values below the threshold
-        labels = worth.groupBy("label").agg(
+        # one more value than there are keeps patterns with few values below the threshold
+        patterns = worth.groupBy("pattern").agg(
             (F.sum("worth") / (F.count(F.lit(1)) + 1)).alias("score"), F.count_if("seed").alias("seeds")
         )
-        labels = materialize(labels, new_folder(spark, "labels"))
+        patterns = materialize(patterns, new_folder(spark, "patterns"))
         if turn < TURNS - 1:
-            best = graph.join(labels, "label").groupBy("value").agg(F.max("score").alias("best"))
+            best = graph.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
             worth = graph.join(best, "value").withColumn("worth", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
-    return labels.where((F.col("score") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS)).select("label")
+    return patterns.where((F.col("score") >= TRUSTED) & (F.col("seeds") >= LEAST_SEEDS)).select("pattern")
 
 
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -145,9 +163,9 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text_col: str
     spark = documents.sparkSession
     found = with_spans(documents.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
     found = materialize(found, new_folder(spark, "personal-data"))
-    values = labelled_values(found)
-    unseen = values.where(~F.col("seed")).join(trusted_labels(values), "label").groupBy("row").agg(
-        F.array_sort(F.collect_list(F.struct("start", "end", "value"))).alias("context")
+    values = introduced_values(found)
+    unseen = values.where(~F.col("seed")).join(trusted_patterns(values), "pattern").groupBy("row").agg(
+        F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("context")
     )
     context = F.coalesce("context", F.array().cast(SPANS)).alias("context")
     return found.join(unseen, "row", "left").select(F.col("key").alias(key), *FORMATS, context)

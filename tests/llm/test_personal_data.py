@@ -35,7 +35,7 @@ def test_fixed_formats_equal_plain_search(spark):
     pieces = ["a.b", "@", "mail", ".com", "-", "+", "+1", " (", ") ", "555", "0199", " ", "4111 1111 1111 1111", "192.168", ".0", ".255", ".256",
               "1", "00012", "é", "😀", "\n", "4539578763621486", "_x", "%"]
     texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(30))) for _ in range(3000)]
-    texts += [None, "", "1" * 100_000, "a@b" + ".c" * 50_000, "+1" + " 2" * 50_000, "x" * 3_000, "Luhn 4111-1111-1111-1111."]
+    texts += [None, "", "1" * 100_000, "a@b" + ".c" * 50_000, "+1" + " 2" * 50_000, "x" * 3_000, "a/b" * 50_000, "id:" * 50_000, "Luhn 4111-1111-1111-1111."]
     got = scan(spark, texts)
     for i, text in enumerate(texts):
         assert got[i].known == plain_spans(text or ""), (text or "")[:100]
@@ -48,6 +48,17 @@ def test_labels_of_known_data_reveal_other_formats(spark):
     assert {i: r.context for i, r in got.items() if r.context} == {20: "context:7:15"}
 
 
+def test_words_before_known_data_reveal_identifiers_in_running_text(spark):
+    known = [f"Please call me at +1 555 010 {1000 + i} today." for i in range(20)]
+    known += [f"My account number {v} is new" for v in ("4111 1111 1111 1111", "4539578763621486", "5555555555554444", "5105105105105100", "4012888888881881", "4222222222222220")]
+    known += [f"the id = user{i}@mail.example" for i in range(9)]
+    other = ["So call  me at 555 0134.", "an account number 123, closed", "its id = 44 (old)", "we met at noon", "the id # heading", "chapter 12"]
+    other += [f"we met at {i} and left room {i}" for i in range(100, 160)]
+    got = scan(spark, known + other)
+    spans = {(known + other)[i]: r.context for i, r in got.items() if r.context}
+    assert spans == {other[0]: "context:15:23", other[1]: "context:18:21", other[2]: "context:9:11"}
+
+
 def test_repeated_rows_and_clashing_names(spark):
     rows = [(1, "mail a@b.c", "x"), (1, "mail a@b.c", "x")]
     got = pd.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, row string")).collect()

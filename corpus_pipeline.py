@@ -41,10 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document that is left: ``doc_id, n_tokens, token_ids``."""
+    """Token ids of every document that is left, and the bytes they decode to: ``doc_id, n_tokens, token_ids, decoded``."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
-    ids = bpe.encode(F.col("text"), spark, bpe.read_vocabulary(vocabulary))
-    return docs.select("doc_id", ids.alias("token_ids")).select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
+    coded = bpe.encode_documents(docs.select("doc_id", "text"), vocabulary)
+    return coded.select("doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids", "decoded")
 
 
 STAGES = [

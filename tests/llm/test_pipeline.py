@@ -39,3 +39,10 @@ def test_every_stage_takes_effect_and_keeps_clean_documents(spark, tmp_path):
     assert all(r.n_tokens == len(r.token_ids) > 0 for r in docs.collect())
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 4
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_last_stage_decodes_its_tokens_to_the_text(spark):
+    texts = {1: "plain words", 2: "é 😀\n\ttabs  and spaces "}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    got = corpus_pipeline.encode_tokens(spark, docs, "").collect()
+    assert {r.doc_id: bytes(r.decoded).decode() for r in got} == texts

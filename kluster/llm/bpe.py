@@ -114,25 +114,34 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, p)) for p in parts]
 
 
-def encode(text: Column, spark: SparkSession, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of a text column, as ``array<int>``; a null text gives an empty array."""
+def _id_lists(ids: list[bytes]) -> pa.Array:
+    """Encoded texts as one array of integer lists."""
+    ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="int32")
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+
+
+def encode_and_decode(text: Column, spark: SparkSession, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
+    """A text column's ``token_ids`` and the bytes decoded from them, ``decoded``, as a struct; null gives none.
+
+    One function does both, so a task keeps one Python process, and results leave it in
+    small slices.
+    """
     shared = spark.sparkContext.broadcast(tokens)  # a vocabulary: its size does not depend on the corpus
 
-    @F.arrow_udf("array<int>")
-    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value, pattern)
+    @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, token = Encoder(shared.value, pattern), shared.value.__getitem__
         for texts in batches:
-            ids = []
             for i in range(0, len(texts), TOGETHER):
-                ids += encoder.encode([t or "" for t in texts[i : i + TOGETHER].to_pylist()])
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype="int32")
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), dtype="<i4")))
+                ids = encoder.encode([t or "" for t in texts[i : i + TOGETHER].to_pylist()])
+                decoded = [b"".join(map(token, np.frombuffer(row, dtype="<i4").tolist())) for row in ids]
+                yield pa.StructArray.from_arrays([_id_lists(ids), pa.array(decoded, pa.binary())], ["token_ids", "decoded"])
 
-    return ids_of(text)
+    return coded(text)
 
 
 def decode(ids: Column, spark: SparkSession, tokens: list[bytes]) -> Column:
-    """The bytes that an array of token ids stands for; null gives no bytes."""
+    """The bytes that an array of token ids stands for, for stored ids; null gives no bytes."""
     shared = spark.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
@@ -150,9 +159,10 @@ def encode_documents(documents: DataFrame, vocabulary: str, text_col: str = "tex
     ``vocabulary`` is the path of a rank file, read once where the job is submitted.
     Columns of those two names are replaced.
     """
-    spark, tokens = documents.sparkSession, read_vocabulary(vocabulary)
-    coded = documents.withColumn("token_ids", encode(F.col(text_col), spark, tokens))
-    return coded.withColumn("decoded", decode(F.col("token_ids"), spark, tokens))
+    kept = [F.col(c) for c in documents.columns if c not in ("token_ids", "decoded")]
+    coded = encode_and_decode(F.col(text_col), documents.sparkSession, read_vocabulary(vocabulary))
+    # the row travels as one column, so that no name in it can clash
+    return documents.select(F.struct(*kept).alias("row"), coded.alias("coded")).select("row.*", "coded.token_ids", "coded.decoded")
 
 
 def token_digests(documents: DataFrame, vocabulary: str) -> DataFrame:

@@ -5,15 +5,16 @@ wherever it falls below a threshold a piece ends.  Boundaries depend on nearby t
 edit changes the pieces it touches and no others.  Each piece gives one character, and the
 characters in order are the text's signature.
 
-The threshold is chosen per text as the strictest one that still ends at least 32 pieces; its
-inverse is the block size, a power of two.  A fingerprint ``size:signature:coarse`` also holds the
+The threshold follows from the block size, the average length of a piece.  It is the power of
+two that gives 32 to 64 pieces at the text's length, and smaller only where repetitive text has
+fewer than 16.  A fingerprint ``size:signature:coarse`` also holds the
 signature at twice the block size, so that texts whose sizes differ by one step can be compared
 at the size they share.  Likeness is one minus the edit distance of these signatures, relative
 to the longer one.  Signatures without three neighbouring pieces in common are not alike.
 
 Whole texts are read, as UTF-8.  A signature has at most 128 pieces, as texts that repeat
 themselves can end a piece at every byte; the last piece then holds the rest.  Null and
-empty texts have the fingerprint ``4::``, and are alike only to each other.  Equal texts have
+empty texts have the fingerprint ``2::``, and are alike only to each other.  Equal texts have
 equal fingerprints, whatever row they are in.
 """
 
@@ -25,12 +26,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LEAST_PIECES = 32
+#: Pieces that a text of average variety has at least, and that every text should have.
+USUAL_PIECES = 32
+LEAST_PIECES = 16
 MOST_PIECES = 128
 #: Pieces in a row that two signatures must share, unless one of them is shorter.
 SHARED = 3
 #: Smallest block size, as a power of two.
-LEAST_BITS = 2
+LEAST_BITS = 1
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 
@@ -57,10 +60,9 @@ def signature(data: bytes, ends: np.ndarray) -> str:
 def fingerprint_of(text: str) -> str:
     data = text.encode()
     hashes = rolling_hash(np.frombuffer(data, dtype=np.uint8)) if len(data) >= 8 else np.zeros(0, dtype=np.uint64)
-    bits = LEAST_BITS
-    if len(hashes) > LEAST_PIECES:
-        reached = int(np.partition(hashes, LEAST_PIECES - 1)[LEAST_PIECES - 1])
-        bits = max(bits, 64 - reached.bit_length())
+    bits = max((len(data) // USUAL_PIECES).bit_length() - 1, LEAST_BITS)
+    while bits > LEAST_BITS and np.count_nonzero(hashes < np.uint64(2 ** (64 - bits))) < LEAST_PIECES:
+        bits -= 1
     fine = np.flatnonzero(hashes < np.uint64(2 ** (64 - bits)))
     coarse = fine[hashes[fine] < np.uint64(2 ** (63 - bits))]
     return f"{2**bits}:{signature(data, fine + 8)}:{signature(data, coarse + 8)}"

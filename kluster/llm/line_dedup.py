@@ -7,8 +7,8 @@ the buckets for one more line.  Suffixes that are alone in their bucket drop out
 stops at ``min_lines``: a bucket with two or more suffixes at that depth is exactly an
 interval of the suffix array whose common prefix has at least ``min_lines`` lines.  A
 common prefix of fewer lines counts if it has ``min_words`` words, because a line can be a
-whole paragraph.  All members but the first are later copies, and overlapping copies join
-into maximal repeated runs.
+whole paragraph.  Blank lines alone never count, as they only set paragraphs apart.  All
+members but the first are later copies, and overlapping copies join into maximal repeated runs.
 
 "Earlier" means a smaller document id, or an earlier line of the same document.  Lines
 are separated by ``\n`` and compared exactly.  Rows that repeat both id and text are the
@@ -63,7 +63,7 @@ def shared_buckets(suffixes: DataFrame) -> DataFrame:
 def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
     """Runs that occur twice or more: ``doc_id, text_key, line, depth, bucket``.
 
-    A run has ``depth`` lines from ``line`` on: ``min_lines``, or fewer with ``min_words`` words.
+    A run has ``depth`` lines from ``line`` on: ``min_lines`` with a word, or fewer with ``min_words`` words.
     Runs of one depth and bucket are equal.
     """
     spark = documents.sparkSession
@@ -85,7 +85,7 @@ def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES, min_words
         pairs = single.withColumnRenamed("bucket", "a").join(later, ["id", "line"])
         pairs = pairs.withColumn("words", F.col("words") + F.col("more")).drop("more")
         suffixes = stored(shared_buckets(stored(pairs)))
-    return reduce(DataFrame.unionByName, found, windows(suffixes, min_lines))
+    return reduce(DataFrame.unionByName, found, windows(suffixes.where("words > 0"), min_lines))
 
 
 def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:

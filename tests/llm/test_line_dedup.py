@@ -37,7 +37,7 @@ def plain_dedup_by_words(documents, n, min_words):
         for i in range(len(lines)):
             for depth in range(1, min(n, len(lines) - i) + 1):
                 window = tuple(lines[i : i + depth])
-                if depth == n or len(" ".join(window).split()) >= min_words:
+                if len(" ".join(window).split()) >= (1 if depth == n else min_words):
                     if window in seen:
                         drop.update(range(i, i + depth))
                     seen.add(window)
@@ -62,6 +62,12 @@ def test_a_repeated_paragraph_is_deleted_and_a_licence_line_stays(spark):
     assert got == {0: rows[0][1], 1: f"own 1\nmore 1\n{licence}", 2: f"own 2\nmore 2\n{licence}"}
 
 
+def test_blank_lines_between_paragraphs_stay(spark):
+    rows = [(1, "title one\n\n\n\nbody one"), (2, "title two\n\n\n\nbody two"), (3, "a\n \n\t\n\nb")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == rows
+
+
 def test_odd_rows_have_defined_results(spark):
     text = "a\nb\nc"
     rows = [(1, None, 7), (1, "", 7), (2, text, 7), (2, text, 7), (3, f"x\n{text}\ny", 7), (None, "p\nq\nr", 7), (None, "p\nq\nr", 7)]

@@ -5,8 +5,8 @@ windows, and fails if it is too short, repeats itself too much or is ridden with
 symbols.  ``base_failed`` tells of the first two rules only.  Failures are then summed by
 host.  Most hosts have few documents, so their plain failure rates are
 noisy: an empirical beta prior, fitted to the rates of all hosts, shrinks them
-towards the corpus-wide rate.  Documents of a host whose shrunk rate is too high are
-rejected along with it.
+towards the mean rate of all hosts.  Documents of a host whose shrunk rate lies far above that
+mean are rejected along with it.
 
 A null or empty text has no words and fails.  Documents without a host are judged on
 their own text only.  Repeated rows count as often as they occur.  An empty table
@@ -32,8 +32,8 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 #: Symbols per hundred words; prose stays below, leftovers of markup and tables do not.
 MAX_SYMBOL_PERCENT = 10
-#: A host is rejected when more than this share of its documents is expected to fail.
-MAX_HOST_FAILURE = 0.9
+#: A host is rejected when its expected share of failures exceeds the mean of all hosts by more than this.
+MAX_EXCESS = 0.3
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -99,7 +99,7 @@ def is_poor(measures: Column) -> Column:
     return fails_rules(n_words, measures["n_repeat_words"]) | (100 * measures["n_symbols"] > MAX_SYMBOL_PERCENT * n_words)
 
 
-def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE, failed: str = "base_failed") -> DataFrame:
+def host_verdicts(judged: DataFrame, max_excess: float = MAX_EXCESS, failed: str = "base_failed") -> DataFrame:
     """One row per host: ``host, n_docs, n_failed, failure_rate, host_kept``.
 
     ``judged`` has ``host`` and the boolean column that ``failed`` names.  The beta prior's mean is
@@ -118,7 +118,7 @@ def host_verdicts(judged: DataFrame, max_failure: float = MAX_HOST_FAILURE, fail
     return (
         hosts.join(F.broadcast(prior))  # the prior is one row
         .withColumn("failure_rate", shrunk)
-        .select("host", "n_docs", "n_failed", "failure_rate", (F.col("failure_rate") <= max_failure).alias("host_kept"))
+        .select("host", "n_docs", "n_failed", "failure_rate", (F.col("failure_rate") - F.col("mean") <= max_excess).alias("host_kept"))
     )
 
 

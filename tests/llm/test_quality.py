@@ -44,13 +44,25 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id bigint, text string, source string, n_words bigint")
 
 
-def test_hosts_that_nearly_always_fail_are_rejected(spark):
+def test_hosts_that_fail_far_more_than_others_are_rejected(spark):
     got = quality.judge_documents(documents(spark)).collect()
     kept = sorted(r.doc_id or -1 for r in got if r.kept)
     assert kept == sorted([-1, 200, 200, 400, *range(300, 320)])
     assert len(got) == 87
 
 
+def test_a_host_is_compared_with_the_other_hosts(spark):
+    def verdicts(failures):
+        """Verdicts on hosts of 100 documents with so many failures each."""
+        rows = [(f"h{i}", k < n) for i, n in enumerate(failures) for k in range(100)]
+        judged = spark.createDataFrame(rows, "host string, base_failed boolean")
+        return [r.host_kept for r in quality.host_verdicts(judged).orderBy("host").collect()]
+
+    assert verdicts([8, 10, 12, 15, 60]) == [True, True, True, True, False]
+    assert verdicts([8, 10, 12, 15, 19]) == [True] * 5
+    assert verdicts([80, 90, 85]) == [True] * 3
+
+
 def test_failure_rate_is_shrunk_by_the_fitted_prior(spark):
     judged = spark.createDataFrame(
         [("a", True)] + [("b", False)] * 3 + [("b", True)] + [("c", False)] * 10, "host string, base_failed boolean"

@@ -162,7 +162,7 @@ def update_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
 # full runs
 
 
-def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, distinct: bool = True) -> str:
+def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, distinct: bool = True, seed: int = SEED) -> str:
     """Saved-state folder of a Lloyd run on this corpus with these parameters."""
     return workdir.run_folder(
         spark,
@@ -171,7 +171,7 @@ def run_state(spark: SparkSession, tables_dir: str, mode: str, k: int = K, disti
         mode=mode,
         k=k,
         iterations=ITERATIONS,
-        seed=SEED,
+        seed=seed,
         distinct=distinct,
         features=NUM_FEATURES,
     )

@@ -48,6 +48,7 @@ def ingest_reviews(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Accepted review versions, each delivered version once, values unchanged.
 
     Writes the tables ``reviews`` and ``quarantine`` to ``output_dir``, by default a fresh folder.
+    A job that was stopped can be run again on the same folder.
     """
     output_dir = output_dir or workdir.new_folder(spark, "ingest")
     workdir.store(quarantine_reviews(spark, tables_dir), f"{output_dir}/quarantine", "quarantine")
@@ -60,8 +61,13 @@ def quarantine_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_review_versions(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
-    """One current row per review, its latest accepted version, written as a table."""
-    return workdir.store(_current(spark, tables_dir), output_path, "current-reviews")
+    """One current row per review, its latest accepted version, written as a table.
+
+    If ``output_path`` already holds such a table, the log is merged into it: reviews that the log
+    no longer has stay, and merging the same log again changes nothing.
+    """
+    current, before = _current(spark, tables_dir), workdir.stored(spark, output_path)
+    return workdir.store(current if before is None else rv.merge_into(before, current), output_path, "current-reviews")
 
 
 def prepare_review_corpus(spark: SparkSession, tables_dir: str, corpus_path: str | None = None) -> DataFrame:

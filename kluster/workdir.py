@@ -150,14 +150,50 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = _fs_path(spark, old)
+    if not fs.rename(source, _fs_path(spark, new)[1]):
+        raise RuntimeError(f"could not rename {old} to {new}")
+
+
+def finish_replacing(spark: SparkSession, path: str) -> None:
+    """Finish a :func:`store` that was stopped after it had moved the older table aside."""
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if folder and not exists(spark, path):
+        names = set(list_names(spark, folder))
+        for aside in names:
+            token = aside.removeprefix(f"{name}.before-")
+            if token != aside and f"{name}.next-{token}" in names:
+                _rename(spark, f"{folder}/{name}.next-{token}", path)
+                return
+
+
+def stored(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The complete table that an earlier :func:`store` left at ``path``, if there is one."""
+    if not path:
+        return None
+    finish_replacing(spark, path)
+    return spark.read.parquet(path) if exists(spark, f"{path}/_SUCCESS") else None
+
+
 def store(df: DataFrame, path: str | None, name: str) -> DataFrame:
     """Write a job's result as a parquet table and return the table.
 
-    ``path`` must not exist yet; without one the table goes to a fresh folder.
+    Without a ``path`` the table goes to a fresh folder.  A table that is already at ``path``
+    is replaced only after the new one is complete, so ``df`` may read it.  What was there
+    stays beside it as ``<path>.before-<number>``, as no earlier output is ever deleted.
     """
-    path = path or new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    if not path:
+        return materialize(df, new_folder(spark, name))
+    path = path.rstrip("/")
+    finish_replacing(spark, path)
+    token = uuid.uuid4().hex
+    df.write.parquet(f"{path}.next-{token}")
+    if exists(spark, path):
+        _rename(spark, path, f"{path}.before-{token}")
+    _rename(spark, f"{path}.next-{token}", path)
+    return spark.read.parquet(path)
 
 
 _AQE_LOCK = threading.Lock()

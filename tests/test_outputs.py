@@ -2,10 +2,12 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from kluster import workdir
 from kluster.operators.stats import nested_report
 from kluster.plans import corpus_jobs, corpus_quality, review_jobs
 from kluster.plans.library_jobs import library_run
@@ -34,6 +36,35 @@ def test_review_jobs_write_what_they_return(spark, tables, scratch):
         assert rows(spark.read.parquet(path)) == rows(result)
 
 
+def test_jobs_can_write_to_the_same_place_again(spark, tables, scratch):
+    first = rows(review_jobs.ingest_reviews(spark, tables, f"{scratch}/ingest"))
+    (Path(scratch) / "ingest/reviews/_SUCCESS").unlink()  # as if the job had been stopped while writing
+    assert rows(review_jobs.ingest_reviews(spark, tables, f"{scratch}/ingest")) == first
+    assert rows(spark.read.parquet(f"{scratch}/ingest/reviews")) == first
+
+
+def test_reviews_are_merged_into_the_stored_table(spark, tables, scratch):
+    log, path = spark.read.parquet(f"{tables}/reviews.parquet"), f"{scratch}/current"
+    everything = rows(review_jobs.merge_review_versions(spark, tables))
+    half = F.crc32("review_id") % 2 == 0
+    for name, part in (("early", log.where(half | (F.col("ingested_at") < "2017-06-01"))), ("late", log.where(~half))):
+        part.write.parquet(f"{scratch}/{name}/reviews.parquet")
+    for name in ("early", "late", "late", "early"):
+        merged = rows(review_jobs.merge_review_versions(spark, f"{scratch}/{name}", path))
+    assert merged == rows(spark.read.parquet(path)) == everything
+
+
+def test_a_replacement_that_was_stopped_is_finished(spark, scratch):
+    path = f"{scratch}/table"
+    workdir.store(spark.range(3), path, "numbers")
+    workdir.store(spark.range(5), path, "numbers")
+    (aside,) = Path(scratch).glob("table.before-*")
+    assert spark.read.parquet(str(aside)).count() == 3
+    Path(path).rename(str(aside).replace(".before-", ".next-"))  # both tables wait beside the path
+    assert workdir.stored(spark, path).count() == 5
+    assert workdir.stored(spark, f"{scratch}/nothing") is None
+
+
 def test_prepared_corpus_is_written_as_text(spark, tables, scratch):
     prepared = review_jobs.prepare_review_corpus(spark, tables, f"{scratch}/corpus")
     assert rows(read_corpus_files(spark, f"{scratch}/corpus").select("value")) == rows(prepared.select("value"))

@@ -14,7 +14,9 @@ Null and empty texts have none.  Rows are judged one by one, so repeated rows ge
 same spans.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kluster.workdir import materialize, new_folder
@@ -44,6 +46,10 @@ WORDS_BEFORE = r"(?<![\p{L}\p{N}_'-])((?:\p{L}[\p{L}\p{M}_'-]*+\s++){0,2}\p{L}[\
 #: Characters before a value in which these words are looked for.
 NEARBY = 100
 
+#: Matches whose places are added up in one list.  Lists are copied as they grow, so long ones are
+#: built from parts.
+PART = 200
+
 TURNS = 3
 #: A pattern is trusted from this score on, if it introduces so many distinct seeds.
 TRUSTED = 0.8
@@ -65,6 +71,7 @@ def placed(matches: Column, text: Column, pattern: str) -> Column:
     both add up to the places.
     """
     none = F.array().cast(PLACED)
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"), none.alias("spans"))
 
     def tail(*parts: Column) -> Column:
         return F.substring(F.concat(*parts), -NEARBY, NEARBY)
@@ -77,8 +84,16 @@ def placed(matches: Column, text: Column, pattern: str) -> Column:
 
     gaps = F.slice(F.split(text, pattern, -1), 1, F.size(matches))
     pairs = F.zip_with(matches, gaps, lambda m, g: F.struct(m.alias("value"), g.alias("gap")))
-    spans = F.aggregate(pairs, F.struct(F.lit(0).alias("end"), F.lit("").alias("tail"), none.alias("spans")), add, lambda found: found["spans"])
-    return F.when(F.size(matches) > 0, spans).otherwise(none)
+    firsts = F.sequence(F.lit(1), F.size(matches), F.lit(PART))
+    # as the element of an array, a value is computed once and not for every use
+    parts = F.transform(F.array(pairs), lambda whole: F.transform(firsts, lambda i: F.slice(whole, i, PART)))[0]
+
+    def add_part(found: Column, part: Column) -> Column:
+        added = F.array(F.aggregate(part, found.withField("spans", none), add))
+        return F.transform(added, lambda a: a.withField("spans", F.concat(found["spans"], F.array(a["spans"]))))[0]
+
+    whole = start.withField("spans", F.array().cast(f"array<{PLACED}>"))
+    return F.when(F.size(matches) > 0, F.flatten(F.aggregate(parts, whole, add_part, lambda found: found["spans"]))).otherwise(none)
 
 
 def luhn_holds(digits: Column) -> Column:
@@ -127,8 +142,19 @@ def with_spans(texts: DataFrame) -> DataFrame:
 
 def introduced_values(found: DataFrame) -> DataFrame:
     """Every value with each pattern before it: ``row, pattern, value, start, end, seed``."""
-    spans = found.select("row", F.concat(*FORMATS).alias("known"), F.explode("introduced").alias("s"))
-    seed = F.get(F.filter("known", lambda k: (k["start"] < F.col("s.end")) & (k["end"] > F.col("s.start"))), F.lit(0))
+
+    def placed_at(place: str, spans: Column, words: Callable[[Column], Column]) -> Column:
+        return F.transform(spans, lambda s: F.struct(s[place].alias("at"), s["start"], s["end"], s["value"], words(s).alias("words")))
+
+    known = placed_at("start", F.concat(*FORMATS), lambda s: F.lit(None).cast("string"))
+    introduced = placed_at("end", F.col("introduced"), lambda s: s["words"])
+    some = found.where(F.size("introduced") > 0)
+    spans = some.select("row", F.explode(F.concat(introduced, known)).alias("s"))
+    # of the known spans that start before a value's end, the one that reaches farthest overlaps it if any does
+    by_place = Window.partitionBy("row").orderBy("s.at", F.col("s.words").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    farthest = F.max(F.when(F.col("s.words").isNull(), F.struct("s.end", "s.value"))).over(by_place)
+    spans = spans.withColumn("farthest", farthest).where("s.words is not null")
+    seed = F.when(F.col("farthest.end") > F.col("s.start"), F.col("farthest"))
     words = F.split("s.words", r"\s+")
     patterns = F.transform(F.sequence(F.lit(1), F.size(words)), lambda n: F.array_join(F.slice(words, -n, n), " "))
     return spans.select(

@@ -67,3 +67,11 @@ def test_repeated_rows_and_clashing_names(spark):
 
 def test_empty_table(spark):
     assert scan(spark, []) == {}
+
+
+def test_places_in_a_text_with_many_values(spark):
+    text = " ".join(f"mail user{i}@example.org or call +1 555 {i:07d}," for i in range(1, 1500))  # made up for the test
+    found = pd.find_personal_data(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    for spans in (found.email, found.phone):
+        assert len(spans) == 1499
+        assert all(text[s.start : s.end] == s.value for s in spans)

@@ -413,6 +413,25 @@ def category_top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.where(F.col("rank") <= 10).select("category", "rank", "word", "score")
 
 
+def review_cluster_terms_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten top words of each review cluster per posting month, by summed TF-IDF over all reviews.
+
+    Words are counted per month and cluster before the join with the vocabulary.
+    """
+    current = _current(spark, tables_dir, ["review_id", "posted_at", "text"]).withColumn("month", rv.utc_month("posted_at"))
+    prepared = rv.cleaned(current).where(F.col("n_words") > rv.MIN_WORDS)
+    labelled = prepared.join(review_labels(spark, tables_dir).select("review_id", "cluster"), "review_id")
+    labelled = workdir.materialize(labelled.select("month", "cluster", F.split("cleaned", " ").alias("words")), workdir.new_folder(spark, "labelled"))
+    m = labelled.count()
+    df = labelled.select(F.explode(F.array_distinct("words")).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    counts = labelled.select("month", "cluster", F.explode("words").alias("term")).groupBy("month", "cluster", "term").agg(F.count(F.lit(1)).alias("tf"))
+    scored = counts.join(df, "term").withColumn("score", F.col("tf") * feat.idf_expr(F.lit(m), F.col("df"))).where("score > 0")
+    order = Window.partitionBy("month", "cluster").orderBy(F.round("score", 9).desc(), "term")
+    top = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= 10)
+    sizes = labelled.groupBy("month", "cluster").agg(F.count(F.lit(1)).alias("reviews"))
+    return top.join(sizes, ["month", "cluster"]).select("month", "cluster", "rank", "term", "score", "reviews")
+
+
 # ---------------------------------------------------------------------------
 # approximate statistics
 

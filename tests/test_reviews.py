@@ -4,11 +4,14 @@ All review texts, ids and names below are made up for the tests.
 """
 
 import datetime as dt
+import math
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from kluster.operators import reviews as rv
+from kluster.plans import review_jobs
 from kluster.sources.reviews import REVIEW_SCHEMA, read_reviews
 
 T0 = dt.datetime(2017, 3, 1, 12, 0, 0)
@@ -108,3 +111,22 @@ def test_merge_shuffles_once_and_only_what_is_asked_for(spark, data_root):
     plan = rv.current_reviews(log, ["business_id", "stars"])._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert all("text" not in line for line in plan.splitlines() if "partial_max_by" in line)
+
+
+def test_cluster_terms_by_month_equal_brute_force(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    month = {r.review_id: r.posted_at.strftime("%Y-%m-01") for r in review_jobs.merge_review_versions(spark, tables).collect()}
+    cluster = {r.review_id: r.cluster for r in review_jobs.assign_reviews_to_clusters(spark, tables).collect()}
+    texts = {r.review_id: r.value.split(" ") for r in review_jobs.prepare_review_corpus(spark, tables).collect()}
+    df = Counter(w for words in texts.values() for w in set(words))
+    groups = defaultdict(list)
+    for i, words in texts.items():
+        groups[month[i], cluster[i]].append(words)
+    expected = {}
+    for key, members in groups.items():
+        counts = Counter(w for words in members for w in words)
+        scores = {w: n * math.log((len(texts) + 1) / (df[w] + 1)) for w, n in counts.items()}
+        ranked = sorted((-round(s, 9), w) for w, s in scores.items() if s > 0)[:10]
+        expected |= {(*key, i + 1): (w, len(members)) for i, (_, w) in enumerate(ranked)}
+    got = review_jobs.review_cluster_terms_by_month(spark, tables).collect()
+    assert {(str(r.month), r.cluster, r["rank"]): (r.term, r.reviews) for r in got} == expected

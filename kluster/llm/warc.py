@@ -14,6 +14,8 @@ Records after a damaged one cannot be reached and are left out, as is a record c
 by the end of its file.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,7 +68,7 @@ def write_archives(pages: DataFrame, path: str, min_shared_bytes: int = 0, compr
         F.lit(f"{MAGIC}1{BREAK}"),
         header_line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         header_line("WARC-Record-ID", F.format_string("<urn:page:%s>", F.coalesce(F.col("page_id").cast("string"), F.lit("")))),
-        header_line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        header_line("WARC-Date", F.lit(datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"))),
         header_line("WARC-Target-URI", F.col("url")),
         header_line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
         header_line("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
@@ -232,7 +234,7 @@ def page_records(records: DataFrame) -> DataFrame:
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all ``pages`` as compressed WARC archives, read them back, and list their records."""
+    """Write all ``pages`` as WARC archives, read them back in blocks, and list their records."""
     path = new_folder(spark, "archives")
-    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path, compression="gzip")
+    write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), path)
     return page_records(read_archives(spark, path))

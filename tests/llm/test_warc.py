@@ -1,5 +1,6 @@
 import base64
 import hashlib
+from datetime import UTC, datetime
 
 from kluster.llm import warc
 
@@ -72,6 +73,18 @@ def test_what_follows_a_damaged_record_is_left_out(spark, tmp_path):
     assert sorted(bytes(r.payload) for r in got) == [b"one", b"two", b"\xff\xfe"]
 
 
+def test_dates_are_utc_in_any_session(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        warc.write_archives(pages_of(spark, [(1, "u", "x")]), f"{tmp_path}/warc")
+        [record] = warc.read_archives(spark, f"{tmp_path}/warc").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    written = datetime.fromisoformat(record.header.split("WARC-Date: ")[1].split("\r\n")[0])
+    assert abs((datetime.now(UTC) - written).total_seconds()) < 600
+
+
 def test_empty_table(spark, tmp_path):
     warc.write_archives(pages_of(spark, []), f"{tmp_path}/warc")
     assert warc.read_archives(spark, f"{tmp_path}/warc").collect() == []

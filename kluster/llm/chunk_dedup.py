@@ -5,10 +5,12 @@ at every other place within ``REACH`` bytes, so cuts depend on nearby bytes only
 insertion the cuts of the two texts fall in step again within a few dozen bytes.  Chunks
 are compared by a 128-bit digest.  Every chunk that occurred earlier (in a smaller
 document id, or earlier in the same document) is a repetition, and neighbouring ones join
-into a passage.  Passages shorter than ``MIN_BYTES`` are chance and are left out.
+into a passage.  Passages shorter than ``MIN_BYTES`` are chance and are left out, unless
+they are a whole text.
 
-Null and empty texts have no chunks.  Rows that repeat both id and text stand at the same
-place and are no repetitions of each other.
+Null and empty texts have no chunks.  A document is identified by its id and its text: rows
+that repeat both stand at the same place and are no repetitions of each other, while rows
+that share only the id, or have none, are documents of their own.
 """
 
 from collections.abc import Iterator
@@ -85,25 +87,29 @@ def chunks_of(text: Column) -> Column:
 
 
 def repeated_passages(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Passages that occurred earlier: ``doc_id, first_byte, last_byte, first_doc_id``.
+    """Passages that occurred earlier: ``doc_id, first_byte, last_byte, first_doc_id, text_key``.
 
     ``last_byte`` is exclusive, and ``first_doc_id`` is the earliest document with the
-    passage's first chunk.
+    passage's first chunk.  ``text_key`` is the hash of the text, which tells rows of one id apart.
     """
-    chunks = documents.select("doc_id", chunks_of(F.col("text")).alias("chunks"))
+    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), chunks_of(F.col("text")).alias("chunks"))
     # the outer form: for the plain one the planner adds a filter that cuts every text twice
-    chunks = chunks.select("doc_id", F.inline_outer("chunks")).where("a is not null")
-    place = F.struct("doc_id", "first")
+    chunks = texts.select("doc_id", "text_key", F.element_at("chunks", -1)["last"].alias("n_bytes"), F.inline_outer("chunks"))
+    chunks = chunks.where("a is not null").withColumn("ends_text", F.col("last") == F.col("n_bytes")).drop("n_bytes")
+    place = F.struct("doc_id", "text_key", "first")
     shared = chunks.groupBy("a", "b").agg(F.min(place).alias("start"), F.count(F.lit(1)).alias("n")).where("n > 1")
     later = chunks.join(shared.select("a", "b", "start"), ["a", "b"]).where(place > F.col("start"))
-    later = later.select("doc_id", "first", "last", F.col("start.doc_id").alias("first_doc_id")).distinct()
-    order = Window.partitionBy("doc_id").orderBy("first", "last")
+    later = later.select("doc_id", "text_key", "first", "last", "ends_text", F.col("start.doc_id").alias("first_doc_id")).distinct()
+    order = Window.partitionBy("doc_id", "text_key").orderBy("first", "last")
     apart = F.coalesce(F.col("first") > F.lag("last").over(order), F.lit(True)).cast("int")
     passages = later.withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
-    joined = passages.groupBy("doc_id", "passage").agg(
-        F.min("first").alias("first_byte"), F.max("last").alias("last_byte"), F.min_by("first_doc_id", "first").alias("first_doc_id")
+    joined = passages.groupBy("doc_id", "text_key", "passage").agg(
+        F.min("first").alias("first_byte"), F.max("last").alias("last_byte"), F.min_by("first_doc_id", "first").alias("first_doc_id"),
+        F.bool_or("ends_text").alias("ends_text"),
     )
-    return joined.where(F.col("last_byte") - F.col("first_byte") >= min_bytes).drop("passage")
+    whole = (F.col("first_byte") == 0) & F.col("ends_text")
+    long_enough = F.col("last_byte") - F.col("first_byte") >= min_bytes
+    return joined.where(whole | long_enough).select("doc_id", "first_byte", "last_byte", "first_doc_id", "text_key")
 
 
 def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,45 @@ def test_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (3, text, 0), (3, text, 0), (4, text, 0), (5, "a" * 100_000, 0), (6, "a" * 100_000, 0), (7, "short", 0), (8, "short", 0)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, chunks int")
     found = cd.repeated_passages(table).collect()
-    assert sorted((r.doc_id, r.first_byte, r.last_byte, r.first_doc_id) for r in found) == [(4, 0, len(text.encode()), 3), (6, 0, 100_000, 5)]
+    assert sorted((r.doc_id, r.first_byte, r.last_byte, r.first_doc_id) for r in found) == [
+        (4, 0, len(text.encode()), 3), (6, 0, 100_000, 5), (8, 0, 5, 7),
+    ]
+
+
+def test_rows_with_null_or_repeated_ids_are_documents_of_their_own(spark):
+    rng = random.Random(6)
+    shared = prose(rng, 60)
+    for doc_id in (None, 1):
+        rows = [(doc_id, f"{prose(rng, 20)} {shared}"), (doc_id, f"{prose(rng, 20)} {shared} {prose(rng, 20)}")]
+        [found] = cd.repeated_passages(spark.createDataFrame(rows * 2, "doc_id bigint, text string")).collect()
+        assert found.doc_id == doc_id and found.first_doc_id == doc_id
+        assert found.last_byte - found.first_byte > len(shared.encode()) - 120
+
+
+def plain_passages(rows, min_bytes):
+    """Bytes of chunks seen at an earlier place, per document, in stretches that are long enough or a whole text."""
+    seen, found = set(), set()
+    for doc_id, text in sorted(set(rows)):
+        data, last_end, stretches = text.encode(), 0, []
+        for end in ends(text):
+            chunk = data[last_end:end]
+            if chunk in seen:
+                if stretches and stretches[-1][1] == last_end:
+                    stretches[-1][1] = end
+                else:
+                    stretches.append([last_end, end])
+            seen.add(chunk)
+            last_end = end
+        found |= {(doc_id, i, k) for i, k in stretches if k - i >= min_bytes or k - i == len(data)}
+    return found
+
+
+def test_passages_equal_comparing_all_chunks(spark):
+    rng = random.Random(8)
+    parts = [prose(rng, rng.randrange(1, 40)) for _ in range(30)]
+    rows = [(i, " ".join(rng.choice(parts) for _ in range(rng.randrange(1, 6)))) for i in range(200)]
+    got = cd.repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r.doc_id, r.first_byte, r.last_byte) for r in got} == plain_passages(rows, cd.MIN_BYTES)
 
 
 def test_empty_table(spark):

@@ -12,13 +12,16 @@ from kluster import workdir
 from kluster.functions.text import NUM_FEATURES, split_on_space
 from kluster.operators import lloyd as ll
 from kluster.operators.association import log_likelihood, strongest
+from kluster.operators.sampling import weighted_sample
 from kluster.operators.separation import adjusted_rand_index, separation
 from kluster.operators.vectors import build_space
 from kluster.plans import corpus_jobs as corpus
 from kluster.plans import library_jobs as library
 from kluster.plans.clustering import ALGORITHM_NAMES, MODES, lloyd_run
+from kluster.sources.corpus import LINE_KEY
 
 PHRASES = 10
+SAMPLE_SIZE = 1000
 
 #: Starts of the stability report, and how many of them run at the same time.
 SEEDS = range(42, 52)
@@ -113,3 +116,8 @@ def rank_by_error(errors: dict[int, float]) -> list[int]:
         order += tied
         left = [seed for seed in left if seed not in tied]
     return order
+
+
+def weighted_corpus_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At most a thousand weighted corpus lines on which word-count clusterings cost nearly what they cost on all."""
+    return weighted_sample(corpus.corpus(spark, tables_dir), LINE_KEY, SAMPLE_SIZE, corpus.SEED)

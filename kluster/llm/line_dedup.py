@@ -1,11 +1,12 @@
 r"""Deletes runs of lines that already occurred earlier in the corpus.
 
 Every line of every document starts a suffix: the lines from there to the document's
-end.  The suffixes are sorted into buckets of equal beginnings.  Buckets of equal first
-lines come first; a suffix's bucket together with the bucket of the next suffix then gives
-the buckets for one more line.  Suffixes that are alone in their bucket drop out.  This
-stops at ``min_lines``: a bucket with two or more suffixes at that depth is exactly an
-interval of the suffix array whose common prefix has at least ``min_lines`` lines.  A
+end.  The suffixes are sorted into buckets of equal beginnings by prefix doubling.  Buckets of
+equal first lines come first; the bucket of a suffix together with that of the suffix one, two
+or four lines on then gives the buckets for up to twice as many lines.  Suffixes that are alone
+in their bucket drop out.  This stops at ``min_lines``: a bucket with two or more suffixes at
+that depth is exactly an interval of the suffix array whose common prefix has at least
+``min_lines`` lines, and longer prefixes would not change what is deleted.  A
 common prefix of fewer lines counts if it has ``min_words`` words, because a line can be a
 whole paragraph.  Blank lines alone never count, as they only set paragraphs apart.  All
 members but the first are later copies, and overlapping copies join into maximal repeated runs.
@@ -74,18 +75,21 @@ def repeated_windows(documents: DataFrame, min_lines: int = MIN_LINES, min_words
     def windows(suffixes: DataFrame, depth: int) -> DataFrame:
         return suffixes.select(*DOCUMENT, "line", F.lit(depth).alias("depth"), "bucket")
 
-    single = suffixes = stored(shared_buckets(stored(line_suffixes(documents))))
-    found = []
-    for depth in range(1, min_lines):
-        found.append(windows(suffixes.where(F.col("words") >= min_words), depth))
+    def joined(first: DataFrame, rest: DataFrame, n: int) -> DataFrame:
+        """Suffixes with their bucket for ``n`` lines beside the bucket of what follows these lines."""
         # the line is compared too: beyond the end of a document the ids go on with the next one
-        later = suffixes.select(
-            (F.col("id") - 1).alias("id"), (F.col("line") - 1).alias("line"), F.col("words").alias("more"), F.col("bucket").alias("b")
+        later = rest.select(
+            (F.col("id") - n).alias("id"), (F.col("line") - n).alias("line"), F.col("words").alias("more"), F.col("bucket").alias("b")
         )
-        pairs = single.withColumnRenamed("bucket", "a").join(later, ["id", "line"])
-        pairs = pairs.withColumn("words", F.col("words") + F.col("more")).drop("more")
-        suffixes = stored(shared_buckets(stored(pairs)))
-    return reduce(DataFrame.unionByName, found, windows(suffixes.where("words > 0"), min_lines))
+        pairs = first.withColumnRenamed("bucket", "a").join(later, ["id", "line"])
+        return pairs.withColumn("words", F.col("words") + F.col("more")).drop("more")
+
+    buckets = {1: stored(shared_buckets(stored(line_suffixes(documents))))}
+    for depth in range(2, min_lines + 1):
+        half = 1 << (depth - 1).bit_length() - 1  # the greatest power of two below the depth
+        buckets[depth] = stored(shared_buckets(stored(joined(buckets[half], buckets[depth - half], half))))
+    short = [windows(buckets[depth].where(F.col("words") >= min_words), depth) for depth in range(1, min_lines)]
+    return reduce(DataFrame.unionByName, short, windows(buckets[min_lines].where("words > 0"), min_lines))
 
 
 def repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:

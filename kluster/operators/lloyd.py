@@ -342,6 +342,22 @@ def _summary(spark: SparkSession, state_dir: str, r: int) -> tuple[dict[int, flo
     return {x.cluster: x.s for x in row.sizes}, int(row.changed)
 
 
+def _centroid_rounds(spark: SparkSession, state_dir: str, saved: list[int], k: int) -> dict[int, int]:
+    """The saved round that holds each cluster's current centroid: the last one in which it had members."""
+    rounds = {c: 0 for c in range(k)}
+    for r in saved:
+        rounds |= {c: r for c in _summary(spark, state_dir, r)[0]}
+    return rounds
+
+
+def saved_centroids(spark: SparkSession, state_dir: str, k: int, iterations: int) -> DataFrame | None:
+    """The reported centroids of a finished run, from its saved state alone; None if it isn't finished."""
+    saved = _saved_rounds(spark, state_dir)
+    if not saved or (saved[-1] < iterations and not workdir.exists(spark, f"{state_dir}/converged.json")):
+        return None
+    return centroids_from_sums(_current_sums(spark, state_dir, _centroid_rounds(spark, state_dir, saved, k)))
+
+
 def _state_view(spark: SparkSession, state_dir: str, r: int) -> str:
     """Temporary view of a saved state's sums rows (registered once per state)."""
     key = (id(spark), _round_path(state_dir, r))
@@ -423,10 +439,7 @@ def lloyd(
         seeds = sums_from_centroids(initial.select("cluster", "bucket", "value"), k)
         seeds.withColumn("changed", F.lit(True)).write.mode("overwrite").parquet(_round_path(state_dir, 0))
         saved = [0]
-    sources = {c: 0 for c in range(k)}
-    for j in saved:
-        for c in _summary(spark, state_dir, j)[0]:
-            sources[c] = j
+    sources = _centroid_rounds(spark, state_dir, saved, k)
     r = saved[-1]
 
     trace_rows = [] if trace else None

@@ -187,6 +187,12 @@ def mode_w_run(spark: SparkSession, tables_dir: str, distinct: bool = True, trac
     return keyed_run(spark, tables_dir, "W", distinct, trace)
 
 
+def mode_w_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported mode W centroids, ``cluster, bucket, value``; the corpus is read only if the run isn't saved yet."""
+    saved = ll.saved_centroids(spark, run_state(spark, tables_dir, "W"), K, ITERATIONS)
+    return mode_w_run(spark, tables_dir).lloyd.centroids if saved is None else saved
+
+
 def cluster_wordcount_lloyd(
     spark: SparkSession, tables_dir: str, report_path: str | None = None, assignments_path: str | None = None
 ) -> DataFrame:
@@ -222,9 +228,7 @@ def lloyd_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lloyd_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported mode W centroids as non-zero bucket values."""
-    return mode_w_run(spark, tables_dir).lloyd.centroids.where(F.col("value") != 0).select(
-        "cluster", "bucket", "value"
-    )
+    return mode_w_centroids(spark, tables_dir).where(F.col("value") != 0).select("cluster", "bucket", "value")
 
 
 def lloyd_round_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +304,7 @@ def cluster_feature_sums(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten largest distinct centroid weights per mode W cluster."""
-    return stats.top_features(mode_w_run(spark, tables_dir).lloyd.centroids)
+    return stats.top_features(mode_w_centroids(spark, tables_dir))
 
 
 def top_terms(spark: SparkSession, tables_dir: str) -> DataFrame:

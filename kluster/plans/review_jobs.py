@@ -17,6 +17,7 @@ from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import reviews as rv
 from kluster.operators import sketches
+from kluster.operators.vectors import wide_table_fits
 from kluster.plans import corpus_jobs
 from kluster.plans.clustering import lloyd_run
 from kluster.plans.library_jobs import library_run
@@ -314,12 +315,11 @@ def cluster_reviews_bisecting(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def review_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Prepared reviews scored against the mode W centroids of the corpus lines."""
-    run = corpus_jobs.mode_w_run(spark, tables_dir)
+    centroids = corpus_jobs.mode_w_centroids(spark, tables_dir)
     prepared = _prepared(spark, tables_dir)
     counts = feat.term_counts(prepared, ["review_id"], "value", NUM_FEATURES)
     vectors = counts.select("review_id", "bucket", F.col("count").cast("double").alias("val"))
-    ok = run.space.centroid_broadcast_ok(corpus_jobs.K)
-    return ll.nearest_centroids(vectors, prepared, "review_id", run.lloyd.centroids, corpus_jobs.K, ok)
+    return ll.nearest_centroids(vectors, prepared, "review_id", centroids, corpus_jobs.K, wide_table_fits(NUM_FEATURES, corpus_jobs.K))
 
 
 def assign_reviews_to_clusters(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:

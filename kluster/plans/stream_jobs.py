@@ -30,9 +30,8 @@ def stream_ingest_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_assign_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming labels of current prepared reviews against the mode W corpus centroids."""
-    run = corpus_jobs.mode_w_run(spark, tables_dir)
     store = workdir.new_folder(spark, "stream-assign")
-    return sr.assign_stream(spark, _source(tables_dir), store, run.lloyd.centroids, corpus_jobs.K)
+    return sr.assign_stream(spark, _source(tables_dir), store, corpus_jobs.mode_w_centroids(spark, tables_dir), corpus_jobs.K)
 
 
 def stream_term_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:

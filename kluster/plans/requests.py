@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from kluster import workdir
 from kluster.operators.stats import nested_report
+from kluster.operators.vectors import line_signatures
 from kluster.sources.corpus import read_corpus_table, with_doc_ids
 from kluster.sources.report import write_report
 from kluster.sources.reviews import read_run_requests
@@ -70,13 +71,15 @@ def run_one(lines: DataFrame, mode: str, k: int, iterations: int, seed: int, fol
     the same request on the same files resumes or reuses it.
     """
     from kluster.plans.clustering import lloyd_run
-    from kluster.plans.library_jobs import library_run
+    from kluster.plans.library_jobs import library_run, tfidf_long
 
     if mode in ("W", "T"):
         return lloyd_run(lines, mode, k, iterations, seed, state_dir=folder).report
-    distinct = lines.select("value").distinct().count()
+    _, weights = tfidf_long(lines)
+    vectors = line_signatures(weights.select("doc_id", "bucket", "count"), lines.select("doc_id"))
+    distinct = vectors.select("signature").distinct().count()
     if k > distinct:
-        raise ValueError(f"k={k} but only {distinct} distinct documents")
+        raise ValueError(f"k={k} but only {distinct} distinct vectors")
     return library_run(lines, mode, k, iterations, seed, model_dir=folder).report
 
 
@@ -90,8 +93,9 @@ def run_requests(
 ) -> DataFrame:
     """Validate, then run every accepted request, writing reports under ``output_root``.
 
-    Returns the validation table with ``run_status`` ('done', 'failed: ...' or
-    null for rejected requests).  With ``corpus_path`` (the files behind
+    Returns the validation table with how each run ended: ``run_status`` ('finished' or
+    'failed'), ``members`` and ``wsse`` as the report adds them up, and the ``message`` of a
+    failure in full.  All are null for rejected requests.  With ``corpus_path`` (the files behind
     ``corpus_lines``) each run's state is kept in a folder keyed by those files
     and the request's parameters.  Up to ``parallel_runs`` distinct runs go at
     the same time from separate threads.
@@ -120,18 +124,32 @@ def run_requests(
     keys = list(dict.fromkeys(key_of(r) for r in todo))
     with ThreadPoolExecutor(max_workers=parallel_runs) as pool:
         done = dict(zip(keys, pool.map(run, keys)))
-    outcome: dict[int, str] = {}
+    totals = {
+        key: tuple(report.agg(F.sum("size"), F.max("wsse")).first())
+        for key, report in done.items()
+        if not isinstance(report, Exception)
+    }
+    outcomes = []
     for r in todo:
         result = done[key_of(r)]
         if isinstance(result, Exception):
-            outcome[r.request_id] = f"failed: {type(result).__name__}: {result}"
+            outcomes.append((r.request_id, "failed", None, None, f"{type(result).__name__}: {result}"))
         else:
             write_report(nested_report(result), f"{output_root}/{r.output_path}")
-            outcome[r.request_id] = "done"
-    runs = spark.createDataFrame(list(outcome.items()) or [], "request_id bigint, run_status string")
+            outcomes.append((r.request_id, "finished", *totals[key_of(r)], None))
+    runs = spark.createDataFrame(outcomes, "request_id bigint, run_status string, members bigint, wsse double, message string")
     return checked.join(runs, "request_id", "left")
 
 
+def stored_runs(spark: SparkSession, tables_dir: str, output_root: str | None) -> DataFrame:
+    """Runs the table of requests on the corpus and stores how each ended."""
+    requests = read_run_requests(spark, f"{tables_dir}/run_requests.parquet")
+    lines = with_doc_ids(read_corpus_table(spark, f"{tables_dir}/review_lines.parquet"))
+    out = output_root or workdir.new_folder(spark, "requests")
+    result = run_requests(spark, requests, lines, out, corpus_path=f"{tables_dir}/review_lines.parquet")
+    return workdir.store(result, f"{out}/run_status", "run_status")
+
+
 def run_cluster_requests(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
     """Validate the requests table, run the accepted requests on the corpus and
     write their reports; one row per request with its status.
@@ -139,9 +157,13 @@ def run_cluster_requests(spark: SparkSession, tables_dir: str, output_root: str
     Reports go below ``output_root`` (by default a fresh folder), and so does the
     table ``run_status``, which tells how each run ended, with failures in full.
     """
-    requests = read_run_requests(spark, f"{tables_dir}/run_requests.parquet")
-    lines = with_doc_ids(read_corpus_table(spark, f"{tables_dir}/review_lines.parquet"))
-    out = output_root or workdir.new_folder(spark, "requests")
-    result = run_requests(spark, requests, lines, out, corpus_path=f"{tables_dir}/review_lines.parquet")
-    result = workdir.store(result, f"{out}/run_status", "run_status")
-    return result.select("request_id", "status", "effective_random_state", "reason")
+    return stored_runs(spark, tables_dir, output_root).select("request_id", "status", "effective_random_state", "reason")
+
+
+def cluster_request_outcomes(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """How the run of every accepted request ended: its members and total error, or why it failed.
+
+    Writes what :func:`run_cluster_requests` writes.
+    """
+    runs = stored_runs(spark, tables_dir, output_root).where("status = 'accepted'")
+    return runs.select("request_id", "run_status", "members", "wsse", "message")

@@ -11,7 +11,7 @@ from kluster import workdir
 from kluster.operators.stats import nested_report
 from kluster.plans import corpus_jobs, corpus_quality, review_jobs
 from kluster.plans.library_jobs import library_run
-from kluster.plans.requests import run_cluster_requests
+from kluster.plans.requests import cluster_request_outcomes, run_cluster_requests
 from kluster.sources.corpus import read_corpus_files, with_doc_ids
 from kluster.sources.report import read_report
 
@@ -104,14 +104,20 @@ def test_requests_store_reports_and_failures(spark, scratch):
         (2, None, "x", "corpus/", "W", 100, 3, None, "too_many.json"),
         (3, None, "x", "corpus/", "K", 1, 3, 7, "single.json"),
         (4, None, "x", "corpus/", "Z", 1, 3, 7, "no_mode.json"),
+        (5, None, "x", "nowhere/", "B", 1, 3, 7, "no_lines.json"),
+        (6, None, "x", "corpus/", "K", 6, 3, 7, "too_many_centres.json"),
     ]
     spark.createDataFrame(requests, columns).write.parquet(f"{scratch}/run_requests.parquet")
     result = {r.request_id: r.status for r in run_cluster_requests(spark, scratch, f"{scratch}/out").collect()}
-    assert result == {1: "accepted", 2: "accepted", 3: "accepted", 4: "rejected"}
-    ended = {r.request_id: r.run_status for r in spark.read.parquet(f"{scratch}/out/run_status").collect()}
-    assert (ended[1], ended[3], ended[4]) == ("done", "done", None)
-    assert ended[2] == "failed: ValueError: k=100 but only 5 distinct vectors"
-    assert len(read_report(spark, f"{scratch}/out/good.json").first().clusters) == 2
+    assert result == {i: "rejected" if i == 4 else "accepted" for i in range(1, 7)}
+    ended = {r.request_id: r for r in spark.read.parquet(f"{scratch}/out/run_status").collect()}
+    assert (ended[1].run_status, ended[3].run_status, ended[4].run_status) == ("finished", "finished", None)
+    assert ended[2].message == "ValueError: k=100 but only 5 distinct vectors"
+    report = read_report(spark, f"{scratch}/out/good.json").first()
+    assert len(report.clusters) == 2
+    outcomes = {r.request_id: tuple(r)[1:4] for r in cluster_request_outcomes(spark, scratch, f"{scratch}/again").collect()}
+    failed = ("failed", None, None)
+    assert outcomes == {1: ("finished", 5, report.WSSE), 2: failed, 3: ("finished", 5, ended[3].wsse), 5: failed, 6: failed}
     assert read_report(spark, f"{scratch}/out/single.json").first().clusters[0].size == 5
 
 

@@ -7,6 +7,7 @@ lexical pattern is the last one, two or three words in front of a value, as in `
 Patterns and the values they introduce form a graph that is scored in turns: a pattern is
 worth the average of its distinct values, a value that is no seed is worth its best
 pattern.  Identifier-like values behind trusted patterns are reported as kind ``context``.
+Words that mostly stand before ordinary words, such as ``the``, take no part.
 
 All of it is built from column functions, joins and aggregations.  Spans are in code
 points, the end exclusive; within a kind they run from left to right without overlaps.
@@ -54,6 +55,12 @@ TURNS = 3
 #: A pattern is trusted from this score on, if it introduces so many distinct seeds.
 TRUSTED = 0.8
 LEAST_SEEDS = 5
+#: Of all places where a pattern's words stand, the least share that introduces values.
+LEAST_INTRODUCING = 0.5
+
+#: Words with nothing but white space between them.
+WORD = r"\p{L}[\p{L}\p{M}_'-]*+(?![\p{N}@])"
+WORDS_IN_A_ROW = rf"(?<![\p{{L}}\p{{N}}_'-]){WORD}(?:\s++{WORD})*+"
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
 PLACED = "array<struct<start:int,end:int,value:string,before:string>>"
@@ -167,9 +174,32 @@ def introduced_values(found: DataFrame) -> DataFrame:
     )
 
 
-def trusted_patterns(values: DataFrame) -> DataFrame:
+def commonplace_patterns(values: DataFrame, texts: DataFrame) -> DataFrame:
+    """Patterns with enough seeds to be trusted that mostly stand before ordinary words.
+
+    ``texts`` has ``text``.  All places of one to three words in a row are counted, once the
+    table of patterns has sorted out the others.
+    """
+    spark = values.sparkSession
+    used = values.groupBy("pattern").agg(F.count(F.lit(1)).alias("introducing"), F.count_if("seed").alias("seeds"))
+    used = materialize(used.where(F.col("seeds") >= LEAST_SEEDS), new_folder(spark, "used-patterns"))
+    rows = texts.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORDS_IN_A_ROW), F.lit(0))).alias("words"))
+    words = rows.select(F.split("words", r"\s+").alias("words"))
+
+    def ending_at(word: Column, i: Column) -> Column:
+        before, first = F.get("words", i - 1), F.get("words", i - 2)
+        two = F.concat_ws(" ", before, word)
+        return F.array(word, F.when(i > 0, two), F.when(i > 1, F.concat_ws(" ", first, two)))
+
+    places = words.select(F.explode(F.flatten(F.transform("words", ending_at))).alias("pattern"))
+    counts = places.join(used.select("pattern"), "pattern").groupBy("pattern").agg(F.count(F.lit(1)).alias("places"))
+    return used.join(counts, "pattern").where(F.col("introducing") < LEAST_INTRODUCING * F.col("places")).select("pattern")
+
+
+def trusted_patterns(values: DataFrame, texts: DataFrame) -> DataFrame:
     """Patterns whose values are personal data, by scoring the graph of patterns and values."""
     spark = values.sparkSession
+    values = values.join(commonplace_patterns(values, texts), "pattern", "left_anti")
     graph = materialize(values.groupBy("pattern", "value").agg(F.max("seed").alias("seed")), new_folder(spark, "pattern-graph"))
     worth = graph.withColumn("worth", F.col("seed").cast("double"))
     for turn in range(TURNS):
@@ -187,10 +217,10 @@ def trusted_patterns(values: DataFrame) -> DataFrame:
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The key and one array of spans per kind: ``email, ip, card, phone, context``."""
     spark = documents.sparkSession
-    found = with_spans(documents.select(F.col(key).alias("key"), F.col(text_col).alias("text")))
-    found = materialize(found, new_folder(spark, "personal-data"))
+    texts = documents.select(F.col(key).alias("key"), F.col(text_col).alias("text"))
+    found = materialize(with_spans(texts), new_folder(spark, "personal-data"))
     values = introduced_values(found)
-    unseen = values.where(~F.col("seed")).join(trusted_patterns(values), "pattern").groupBy("row").agg(
+    unseen = values.where(~F.col("seed")).join(trusted_patterns(values, texts), "pattern").groupBy("row").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", "value"))).alias("context")
     )
     context = F.coalesce("context", F.array().cast(SPANS)).alias("context")

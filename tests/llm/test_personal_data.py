@@ -59,6 +59,13 @@ def test_words_before_known_data_reveal_identifiers_in_running_text(spark):
     assert spans == {other[0]: "context:15:23", other[1]: "context:18:21", other[2]: "context:9:11"}
 
 
+def test_words_that_mostly_stand_before_ordinary_words_reveal_nothing(spark):
+    known = [f"From the +1 555 010 {1000 + i}, my code: +1 555 020 {1000 + i}" for i in range(20)]
+    other = ["from the 555-0134", "my code: 555-0134"] + ["The end of the day, from the start.\nFrom the top"] * 20
+    got = scan(spark, known + other)
+    assert {i: r.context for i, r in got.items() if r.context} == {21: "context:9:17"}
+
+
 def test_repeated_rows_and_clashing_names(spark):
     rows = [(1, "mail a@b.c", "x"), (1, "mail a@b.c", "x")]
     got = pd.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string, row string")).collect()

@@ -27,16 +27,19 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from kluster import workdir
-from kluster.operators.vectors import MARKER_BUCKET, VectorSpace
+from kluster.operators.vectors import MARKER_BUCKET, VectorSpace, wide_table_columns
 
 ROUND_DIGITS = 6
 
+#: Clusters that one pass over the features is scored against at most.  More are scored in blocks.
+CLUSTERS_IN_BLOCK = 25
+
 
 # ---------------------------------------------------------------------------
 # seeds
@@ -60,16 +63,9 @@ def init_centroids(space: VectorSpace, k: int, seed: int = 42) -> DataFrame:
     if distinct < k:
         raise ValueError(f"k={k} but only {distinct} distinct vectors")
     top = seed_order(space.members, seed).orderBy("seed_key").limit(k)
-    rows = top.select("member", "signature", "file_path", "line_no", "seed_key").collect()
-    spark = space.members.sparkSession
-    m = space.members.schema
-    schema = T.StructType(
-        [T.StructField("cluster", T.IntegerType())]
-        + [T.StructField(f, m[f].dataType) for f in ("member", "signature", "file_path", "line_no")]
-    )
-    return spark.createDataFrame(
-        [(i, r.member, r.signature, r.file_path, r.line_no) for i, r in enumerate(rows)], schema
-    )
+    number = F.row_number().over(Window.orderBy("seed_key")) - 1  # over these k rows only
+    seeds = top.select(number.alias("cluster"), "member", "signature", "file_path", "line_no")
+    return workdir.materialize(seeds, workdir.new_folder(space.members.sparkSession, "seeds"))
 
 
 def seed_centroids(space: VectorSpace, seeds: DataFrame) -> DataFrame:
@@ -242,6 +238,44 @@ def score_with(space: VectorSpace, wide: DataFrame, k: int, distinct: bool = Tru
         spark.catalog.dropTempView(wide_name)
 
 
+def score_in_blocks(space: VectorSpace, sums: DataFrame, k: int, distinct: bool = True) -> DataFrame:
+    """Member feature rows with ``w``, ``cluster`` and ``sq_dist``, for any number of clusters.
+
+    ``sums`` gives the centroids as in :func:`_wide_from_sums`.  Every block of clusters yields the
+    nearest one per member, and the nearest of these wins.  One job takes as many blocks as may
+    be broadcast together, so what a task holds does not grow with k.
+    """
+    spark = space.features.sparkSession
+    folder = workdir.new_folder(spark, "nearest")
+    together = max(1, wide_table_columns(min(space.occupied, space.num_features)))
+    for start in range(0, k, together):
+        end = min(start + together, k)
+        nearest = []
+        for first in range(start, end, CLUSTERS_IN_BLOCK):
+            n = min(CLUSTERS_IN_BLOCK, end - first)
+            block = sums.where(F.col("cluster").between(first, first + n - 1)).withColumn("cluster", F.col("cluster") - first)
+            scored = score_with(space, _wide_from_sums(block, n), n, distinct).where(F.col("bucket") == MARKER_BUCKET)
+            best = F.struct(F.round("sq_dist", ROUND_DIGITS).alias("r"), (F.col("cluster") + first).alias("cluster"), "sq_dist")
+            nearest.append(scored.select("member", best.alias("best")))
+        reduce(DataFrame.unionByName, nearest).write.mode("append").parquet(folder)
+    best = spark.read.parquet(folder).groupBy("member").agg(F.min("best").alias("best"))
+    weight = F.lit(1).cast("bigint") if distinct else F.col("lines").cast("bigint")
+    return space.features.join(best, "member").select(
+        "member", "bucket", "count", "idf", "lines", weight.alias("w"), "best.cluster", "best.sq_dist"
+    )
+
+
+def score_sums(space: VectorSpace, sums: DataFrame, k: int, distinct: bool = True) -> DataFrame:
+    """Member feature rows scored against the centroids of sums rows, in one pass where k allows it."""
+    if needs_blocks(space, k):
+        return score_in_blocks(space, sums, k, distinct)
+    return score_with(space, _wide_from_sums(sums, k), k, distinct)
+
+
+def needs_blocks(space: VectorSpace, k: int) -> bool:
+    return k > CLUSTERS_IN_BLOCK or not space.centroid_broadcast_ok(k)
+
+
 def scored_rows(space: VectorSpace, centroids: DataFrame, k: int, distinct: bool = True) -> DataFrame:
     """:func:`score_with` for explicit centroids ``cluster, bucket, value``."""
     return score_with(space, _wide_from_sums(sums_from_centroids(centroids, k), k), k, distinct)
@@ -451,20 +485,28 @@ def lloyd(
         with workdir.planned_as_written(spark):
             cur = _current_sums_sql(spark, state_dir, sources)
             old = _state_view(spark, state_dir, r)
+            if needs_blocks(space, k):
+                in_blocks = _view(score_in_blocks(space, spark.sql(cur), k, distinct), "kluster_scored")
+                scoring = f"scored AS (SELECT * FROM {in_blocks})"
+            else:
+                scoring = (
+                    f"cur AS ({cur}), wide AS ({_wide_sql('cur', k)}), "
+                    f"scored AS ({_scored_sql(feats, 'wide', k, distinct, broadcast)})"
+                )
             statement = (
-                f"WITH cur AS ({cur}), wide AS ({_wide_sql('cur', k)}), "
-                f"scored AS ({_scored_sql(feats, 'wide', k, distinct, broadcast)}), upd AS ({_UPDATE_SQL}) "
+                f"WITH {scoring}, upd AS ({_UPDATE_SQL}) "
                 "SELECT coalesce(n.cluster, o.cluster) AS cluster, coalesce(n.bucket, o.bucket) AS bucket, "
                 "n.s AS s, n.idf AS idf, n.err AS err, NOT (n.s <=> o.s) AS changed "
                 f"FROM upd n FULL OUTER JOIN {old} o ON n.cluster = o.cluster AND n.bucket = o.bucket"
             )
             if trace:
-                scored = spark.sql(f"WITH cur AS ({cur}), wide AS ({_wide_sql('cur', k)}) "
-                                   + _scored_sql(feats, "wide", k, distinct, broadcast)).persist()
+                scored = spark.sql(f"WITH {scoring} SELECT * FROM scored").persist()
                 prev_assign = _trace_moves(trace_rows, r, scored, prev_assign)
                 scored.unpersist()
             # a run that was stopped while writing left a round without its end mark
             spark.sql(statement).write.mode("overwrite").parquet(_round_path(state_dir, r + 1))
+            if needs_blocks(space, k):
+                spark.catalog.dropTempView(in_blocks)
             sizes, changed = _summary(spark, state_dir, r + 1)
             if trace:
                 trace_rows[-1].update(_round_stats(_read_state(spark, state_dir, r + 1), k))
@@ -480,7 +522,7 @@ def lloyd(
     complete = r >= iterations or converged_at is not None
     current = _current_sums(spark, state_dir, sources)
     centroids = centroids_from_sums(current)
-    final_scored = score_with(space, _wide_from_sums(current, k), k, distinct)
+    final_scored = score_sums(space, current, k, distinct)
     final = final_scored.where(F.col("bucket") == MARKER_BUCKET).drop("bucket", "count", "idf")
     if converged_at is not None and r > 0:
         stats_from = _read_state(spark, state_dir, r)

@@ -39,6 +39,11 @@ def wide_table_fits(buckets: int, k: int) -> bool:
     return buckets * (8 * k + 24) <= MAX_BROADCAST_BYTES
 
 
+def wide_table_columns(buckets: int) -> int:
+    """The greatest k for which such a table may be broadcast."""
+    return (MAX_BROADCAST_BYTES // max(buckets, 1) - 24) // 8
+
+
 def signature_of(pairs: F.Column) -> F.Column:
     """Text form of a sparse vector: ``bucket:count`` in ascending bucket order, joined by ','.
 

@@ -1,6 +1,7 @@
 """Lloyd k-means: hand-worked cases and a brute-force model on the corpus."""
 
 import math
+import random
 
 import pytest
 from helpers import corpus_of
@@ -8,7 +9,7 @@ from helpers import corpus_of
 import bruteforce as bf
 from kluster.operators import lloyd as ll
 from kluster.operators.vectors import build_space
-from kluster.plans.clustering import lloyd_run
+from kluster.plans.clustering import line_assignments, lloyd_run
 
 
 def centroids_of(spark, rows):
@@ -162,3 +163,21 @@ def test_resume_after_a_stop_while_a_round_was_written(spark, data_root):
         # what a stopped write leaves: a folder without the mark of completion
         workdir.write_text(spark, f"{state}/round={stop + bool(stop):06d}/part-0.parquet", "torn")
         assert sorted(lloyd_run(lines, "W", 5, 20, state_dir=state).report.collect()) == full
+
+
+@pytest.mark.parametrize("distinct", [True, False])
+def test_many_clusters_are_scored_in_blocks(spark, monkeypatch, distinct):
+    rng = random.Random(8)
+    values = [" ".join(rng.choice("abcdefghijkl") for _ in range(rng.randrange(1, 9))) for _ in range(150)]
+    lines = corpus_of(spark, values)
+    space = build_space(lines, "W")
+    monkeypatch.setattr(ll, "CLUSTERS_IN_BLOCK", 7)
+    # two jobs of several blocks each
+    monkeypatch.setattr(ll, "wide_table_columns", lambda _: 16)
+    result = ll.lloyd(space, 30, 4, distinct=distinct)
+    _, expected, sizes, errors, _ = bf.lloyd([("corpus/part-0.txt", i + 1, v) for i, v in enumerate(values)], 30, 4, distinct=distinct)
+    got = line_assignments(space, result.assignments).collect()
+    assert {(r.file_path, r.line_no): r.cluster for r in got} == {key: a[0] for key, a in expected.items()}
+    stats = {r.cluster: (r.size, r.error) for r in result.stats.collect()}
+    assert {c: s for c, (s, _) in stats.items()} == {c: s for c, s in enumerate(sizes) if s}
+    assert sum(e for _, e in stats.values()) == pytest.approx(sum(errors))

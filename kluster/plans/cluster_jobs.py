@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 from kluster import workdir
 from kluster.functions.text import NUM_FEATURES, split_on_space
 from kluster.operators import lloyd as ll
+from kluster.operators import stats
+from kluster.operators.agglomerate import dot_products, join_order
 from kluster.operators.association import log_likelihood, strongest
 from kluster.operators.sampling import weighted_sample
 from kluster.operators.separation import adjusted_rand_index, separation
 from kluster.operators.vectors import build_space
 from kluster.plans import corpus_jobs as corpus
 from kluster.plans import library_jobs as library
-from kluster.plans.clustering import ALGORITHM_NAMES, MODES, lloyd_run
+from kluster.plans.clustering import ALGORITHM_NAMES, MODES, line_assignments, lloyd_run, word_lookup
 from kluster.sources.corpus import LINE_KEY
 
 PHRASES = 10
+FINE_CLUSTERS = 200
 SAMPLE_SIZE = 1000
 
 #: Starts of the stability report, and how many of them run at the same time.
@@ -121,3 +124,41 @@ def rank_by_error(errors: dict[int, float]) -> list[int]:
 def weighted_corpus_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most a thousand weighted corpus lines on which word-count clusterings cost nearly what they cost on all."""
     return weighted_sample(corpus.corpus(spark, tables_dir), LINE_KEY, SAMPLE_SIZE, corpus.SEED)
+
+
+def topic_tree(spark: SparkSession, tables_dir: str, k: int = FINE_CLUSTERS, lines_path: str | None = None) -> DataFrame:
+    """Joins k fine mode T clusters pair by pair until one is left; one row per join, with the joined topic's terms.
+
+    A reader picks a number of topics by the column ``clusters`` and follows the joins up to there.
+    The starting cluster of every line is stored at ``lines_path``, by default in a fresh folder.
+    """
+    lines = corpus.corpus(spark, tables_dir)
+    space = build_space(lines, "T", NUM_FEATURES)
+    k = min(k, space.member_count())
+    schema = "clusters int, kept int, absorbed int, members bigint, cost double"
+    if k == 0:
+        return spark.createDataFrame([], f"{schema}, terms array<string>")
+    run = ll.lloyd(space, k, corpus.ITERATIONS, corpus.SEED, state_dir=corpus.run_state(spark, tables_dir, "T", k))
+    labels = workdir.materialize(run.assignments.select("member", "cluster", "sq_dist"), workdir.new_folder(spark, "fine-clusters"))
+    workdir.store(line_assignments(space, labels), lines_path, "topic-lines")
+    sizes = [0] * k
+    for row in labels.groupBy("cluster").count().collect():  # at most k rows
+        sizes[row.cluster] = row["count"]
+    members = space.features.where("val != 0").join(labels, "member")
+    sums = members.groupBy("cluster", "bucket").agg(F.sum("val").alias("total"))
+    sums = workdir.materialize(sums, workdir.new_folder(spark, "topic-sums"))
+    size_of = F.element_at(F.lit(sizes), F.col("cluster") + 1)
+    joins = join_order(dot_products(sums.select("cluster", "bucket", (F.col("total") / size_of).alias("value")), k), sizes)
+
+    below = {c: [c] for c in range(k)}
+    rows, parts = [], []
+    for left, (kept, absorbed, n, cost) in zip(range(len(joins), 0, -1), joins):
+        below[kept] = below[kept] + below.pop(absorbed)
+        rows.append((left, kept, absorbed, n, cost))
+        parts += [(c, left, n) for c in below[kept]]
+    tree = spark.createDataFrame(rows, schema)
+    parts = spark.createDataFrame(parts, "cluster int, clusters int, members bigint")  # at most k x k / 2 rows
+    mean = (F.sum("total") / F.first("members")).alias("value")
+    means = sums.join(F.broadcast(parts), "cluster").groupBy(F.col("clusters").alias("cluster"), "bucket").agg(mean)
+    terms = stats.top_terms(stats.top_features(means), word_lookup(lines), tree.select(F.col("clusters").alias("cluster")))
+    return tree.join(terms.withColumnRenamed("cluster", "clusters"), "clusters")

@@ -17,7 +17,7 @@ Each round is one pass over the member features.  The features are partitioned
 and sorted by member, so a window over each member's rows gives its distances
 to all centroids without a shuffle; the new centroids are one aggregation by
 ``(cluster, bucket)`` whose map-side partial sums bound the shuffle by
-``k x buckets`` per task.  Centroid tables are written as parquet in a state
+``k x buckets`` per task.  Many clusters are scored in blocks.  Centroid tables are written as parquet in a state
 folder after every round; that cuts lineage, survives lost executors, and lets
 a stopped run resume from its last completed round.
 """

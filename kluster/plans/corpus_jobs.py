@@ -136,7 +136,7 @@ def _seeded(spark, tables_dir):
 def centroid_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from every line to every seed centroid."""
     space, seeds = _seeded(spark, tables_dir)
-    per_member = ll.assign(space, seeds, K)
+    per_member = ll.distances(space, seeds, K)
     dists = F.explode(
         F.array(*[F.struct(F.lit(c).alias("cluster"), F.col(f"sq{c}").alias("sq_dist")) for c in range(K)])
     )

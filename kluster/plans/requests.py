@@ -5,20 +5,22 @@ number of clusters, iterations, an optional random state and an output path.
 All requests are validated first, as one DataFrame expression, before any
 corpus is read.  Accepted requests then run one after another; identical
 parameter sets run once and their report is written to every output path that
-asked for it.  A run that fails (for example k larger than the number of
+asked for it, and runs on the same files share their vectors.  A run that fails (for example k larger than the number of
 distinct vectors) is recorded and the others go on.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kluster import workdir
 from kluster.operators.stats import nested_report
-from kluster.operators.vectors import line_signatures
+from kluster.operators.vectors import build_space, line_signatures
 from kluster.sources.corpus import read_corpus_table, with_doc_ids
 from kluster.sources.report import write_report
 from kluster.sources.reviews import read_run_requests
@@ -64,23 +66,51 @@ def corpus_for(lines: DataFrame, input_path: str) -> DataFrame:
     return lines.where((F.col("file_path") == path) | F.col("file_path").startswith(path + "/"))
 
 
-def run_one(lines: DataFrame, mode: str, k: int, iterations: int, seed: int, folder: str | None = None) -> DataFrame:
+class RequestInput:
+    """The lines of some corpus files, and what runs on them share.  Each part is built once, when a run needs it."""
+
+    def __init__(self, lines: DataFrame):
+        from kluster.plans.clustering import word_lookup
+        from kluster.plans.library_jobs import tfidf_vectors
+
+        spark = lines.sparkSession
+        self.lines = lines
+        self.lookup = _once(lambda: workdir.materialize(word_lookup(lines), workdir.new_folder(spark, "request-words")))
+        self.spaces = {mode: _once(lambda mode=mode: build_space(lines, mode)) for mode in ("W", "T")}
+        self.vectors = _once(lambda: tfidf_vectors(lines))
+        self.distinct = _once(self._count_distinct)
+
+    def _count_distinct(self) -> int:
+        weights = self.vectors().weights.select("doc_id", "bucket", F.col("weight").alias("count"))
+        return line_signatures(weights, self.lines.select("doc_id")).select("signature").distinct().count()
+
+
+def _once(build):
+    """A function that calls ``build`` the first time only, also if several threads ask at the same time."""
+    lock, built = Lock(), cache(build)
+
+    def get():
+        with lock:
+            return built()
+
+    return get
+
+
+def run_one(given: RequestInput, mode: str, k: int, iterations: int, seed: int, folder: str | None = None) -> DataFrame:
     """Run one validated request and return its flat report rows.
 
     ``folder`` keeps the run's saved state (Lloyd rounds or the fitted model), so
     the same request on the same files resumes or reuses it.
     """
     from kluster.plans.clustering import lloyd_run
-    from kluster.plans.library_jobs import library_run, tfidf_long
+    from kluster.plans.library_jobs import library_run
 
     if mode in ("W", "T"):
-        return lloyd_run(lines, mode, k, iterations, seed, state_dir=folder).report
-    _, weights = tfidf_long(lines)
-    vectors = line_signatures(weights.select("doc_id", "bucket", "count"), lines.select("doc_id"))
-    distinct = vectors.select("signature").distinct().count()
-    if k > distinct:
-        raise ValueError(f"k={k} but only {distinct} distinct vectors")
-    return library_run(lines, mode, k, iterations, seed, model_dir=folder).report
+        run = lloyd_run(given.lines, mode, k, iterations, seed, state_dir=folder, space=given.spaces[mode](), lookup=given.lookup())
+        return run.report
+    if k > given.distinct():
+        raise ValueError(f"k={k} but only {given.distinct()} distinct vectors")
+    return library_run(given.lines, mode, k, iterations, seed, model_dir=folder, prepared=given.vectors()).report
 
 
 def run_requests(
@@ -105,17 +135,22 @@ def run_requests(
         "request_id", "input_path", "mode", "num_clusters", "iterations", "effective_random_state", "output_path"
     ).orderBy("request_id").collect()
 
+    files = workdir.materialize(corpus_lines.select("file_path").distinct(), workdir.new_folder(spark, "request-files"))
+    # paths that lead to the same files are the same input
+    paths = {r.input_path.strip() for r in todo}
+    found = {path: tuple(sorted(x.file_path for x in corpus_for(files, path).collect())) for path in paths}
+    inputs = {names: RequestInput(corpus_for(corpus_lines, path)) for path, names in found.items()}
+
     def key_of(r):
-        return (r.input_path.strip(), r.mode, r.num_clusters, r.iterations, r.effective_random_state)
+        return (found[r.input_path.strip()], r.mode, r.num_clusters, r.iterations, r.effective_random_state)
 
     def run(key):
-        input_path, mode, k, iterations, seed = key
+        names, mode, k, iterations, seed = key
         try:
-            lines = corpus_for(corpus_lines, input_path)
             folder = None
             if corpus_path:
                 folder = workdir.run_folder(spark, "request", [corpus_path], key=list(key))
-            report = run_one(lines, mode, k, iterations, seed, folder)
+            report = run_one(inputs[names], mode, k, iterations, seed, folder)
             return workdir.materialize(report, workdir.new_folder(spark, "request-report"))
         except Exception as exc:  # recorded per request; the other runs go on
             return exc

@@ -5,11 +5,13 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from helpers import corpus_of
 from pyspark.sql import functions as F
 
 from kluster import workdir
 from kluster.operators.stats import nested_report
-from kluster.plans import corpus_jobs, corpus_quality, review_jobs
+from kluster.operators.vectors import build_space
+from kluster.plans import corpus_jobs, corpus_quality, requests, review_jobs
 from kluster.plans.library_jobs import library_run
 from kluster.plans.requests import cluster_request_outcomes, run_cluster_requests
 from kluster.sources.corpus import read_corpus_files, with_doc_ids
@@ -121,6 +123,17 @@ def test_requests_store_reports_and_failures(spark, scratch):
     assert read_report(spark, f"{scratch}/out/single.json").first().clusters[0].size == 5
 
 
+def test_requests_on_the_same_files_share_their_vectors(spark, monkeypatch, scratch):
+    built = []
+    monkeypatch.setattr(requests, "build_space", lambda lines, mode: built.append(mode) or build_space(lines, mode))
+    columns = "request_id bigint, input_path string, mode string, num_clusters int, iterations int, random_state bigint, output_path string"
+    asked = [(1, "corpus/", "W", 2, 1, None, "a.json"), (2, "corpus/part-0.txt", "W", 1, 0, None, "b.json"), (3, "corpus/", "W", 9, 1, None, "c.json")]
+    lines = corpus_of(spark, ["a b", "b c c", "d"])
+    ended = requests.run_requests(spark, spark.createDataFrame(asked, columns), lines, scratch).collect()
+    assert {r.request_id: (r.run_status, r.members) for r in ended} == {1: ("finished", 3), 2: ("finished", 3), 3: ("failed", None)}
+    assert built == ["W"]
+
+
 def test_lines_of_one_file_are_numbered_by_many_tasks(spark):
     lines = spark.range(1, 2001).selectExpr("'f' AS file_path", "id AS line_no", "'x' AS value")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold"), spark.conf.get("spark.sql.adaptive.enabled")

@@ -33,7 +33,7 @@ def test_sums_of_a_batch(block):
     rows = next(cluster_sums([batch], now, before, distinct=False)).to_pylist()
     got = {(r["cluster"], r["bucket"]): (r["s"], r["err"], r["moved"]) for r in rows}
     # the first two centroids are equal, so the lower one wins
-    assert got == {(0, -1): (2, 2.0, 0), (0, 3): (3, 0.0, 0), (0, 7): (1, 0.0, 0), (2, -1): (4, 0.0, 4 // 4)}
+    assert got == {(0, -1): (2, 2.0, 0), (0, 3): (3, 0.0, 0), (0, 7): (1, 0.0, 0), (2, -1): (4, 0.0, 1)}
 
 
 def test_a_round_reads_one_row_per_member(spark):

@@ -7,8 +7,6 @@ k=5, 20 iterations, seed 42, 2^20 hash buckets.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,7 +22,7 @@ from kluster.functions.text import (
 from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import stats
-from kluster.operators.vectors import build_space, distinct_members, line_signatures
+from kluster.operators.vectors import VectorSpace, build_space, distinct_members, line_signatures
 from kluster.plans.clustering import ClusterRun, line_assignments, lloyd_run, save_report
 from kluster.sources.corpus import LINE_KEY, read_corpus_table, with_doc_ids
 from kluster.sources.report import read_report, write_report
@@ -183,6 +181,14 @@ def keyed_run(spark: SparkSession, tables_dir: str, mode: str, distinct: bool =
     return lloyd_run(corpus(spark, tables_dir), mode, K, ITERATIONS, SEED, distinct, state_dir=state, trace=trace)
 
 
+def several_runs(spark: SparkSession, tables_dir: str, space: VectorSpace, starts: list[tuple[int, int]]) -> ll.LloydResult:
+    """Mode W runs from several starts ``(k, seed)`` together, with clusters numbered one run after another."""
+    files = [f"{tables_dir}/review_lines.parquet"]
+    state = workdir.run_folder(spark, "lloyd-runs", files, starts=starts, iterations=ITERATIONS, features=NUM_FEATURES)
+    ks = [k for k, _ in starts]
+    return ll.lloyd(space, sum(ks), ITERATIONS, state_dir=state, initial=ll.start_centroids(space, starts), runs=ks)
+
+
 def mode_w_run(spark: SparkSession, tables_dir: str, distinct: bool = True, trace: bool = False) -> ClusterRun:
     return keyed_run(spark, tables_dir, "W", distinct, trace)
 
@@ -348,31 +354,23 @@ def resume_lloyd_after_stop(spark: SparkSession, tables_dir: str, report_path: s
     return save_report(lloyd_run(lines, "W", K, ITERATIONS, SEED, state_dir=state).report, report_path)
 
 
-#: Lloyd runs of the elbow sweep that run at the same time
-ELBOW_PARALLEL_RUNS = 3
+ELBOW_CLUSTERS = range(2, 11)
 
 
 def elbow_wsse_by_k(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mode W total error for k = 2..10 on one shared vector space.
-
-    The nine runs are independent, so a few run at the same time from separate
-    threads (Spark schedules their jobs side by side); each has its own saved
-    state, keyed by its k.
-    """
-    lines = corpus(spark, tables_dir)
-    space = build_space(lines, "W", NUM_FEATURES)
-
-    def one(k: int):
-        try:
-            res = ll.lloyd(space, k, ITERATIONS, SEED, state_dir=run_state(spark, tables_dir, "W", k))
-        except ValueError:
-            return None
-        sizes = stats.fill_clusters(res.stats, k).collect()
-        return (k, float(sum(r.error for r in sizes)), sum(1 for r in sizes if r.size == 0))
-
-    with ThreadPoolExecutor(max_workers=ELBOW_PARALLEL_RUNS) as pool:
-        rows = [r for r in pool.map(one, range(2, 11)) if r is not None]
-    return spark.createDataFrame(rows, "k int, wsse double, empty_clusters int")
+    """Mode W total error for k = 2..10, all runs in one pass over the vectors a round."""
+    schema = "k int, wsse double, empty_clusters int"
+    space = build_space(corpus(spark, tables_dir), "W", NUM_FEATURES)
+    most = space.member_count()
+    ks = [k for k in ELBOW_CLUSTERS if k <= most]
+    if not ks:
+        return spark.createDataFrame([], schema)
+    result = several_runs(spark, tables_dir, space, [(k, SEED) for k in ks])
+    run_of = [run for run, k in enumerate(ks) for _ in range(k)]
+    errors: list[list[float]] = [[] for _ in ks]
+    for row in result.stats.collect():  # one row per cluster with members
+        errors[run_of[row.cluster]].append(row.error)
+    return spark.createDataFrame([(k, float(sum(e)), k - len(e)) for k, e in zip(ks, errors)], schema)
 
 
 def nearest_lines_to_centroid(spark: SparkSession, tables_dir: str) -> DataFrame:

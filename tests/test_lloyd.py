@@ -181,3 +181,23 @@ def test_many_clusters_are_scored_in_blocks(spark, monkeypatch, distinct):
     stats = {r.cluster: (r.size, r.error) for r in result.stats.collect()}
     assert {c: s for c, (s, _) in stats.items()} == {c: s for c, s in enumerate(sizes) if s}
     assert sum(e for _, e in stats.values()) == pytest.approx(sum(errors))
+
+
+def test_runs_made_together_equal_separate_runs(spark):
+    rng = random.Random(3)
+    space = build_space(corpus_of(spark, [" ".join(rng.choices("abcdefgh", k=rng.randrange(1, 9))) for _ in range(80)]), "W")
+    starts = [(2, 42), (5, 42), (3, 7)]
+    together = ll.lloyd(space, 10, 6, initial=ll.start_centroids(space, starts), runs=[k for k, _ in starts])
+    labels = {(r.cluster, r.member): r.sq_dist for r in together.assignments.collect()}
+    stats = {r.cluster: (r.size, r.error) for r in together.stats.collect()}
+    first = 0
+    for k, seed in starts:
+        alone = ll.lloyd(space, k, 6, seed)
+        for r in alone.assignments.collect():
+            assert labels.pop((first + r.cluster, r.member)) == pytest.approx(r.sq_dist)
+        for r in alone.stats.collect():
+            assert stats.pop(first + r.cluster) == (r.size, pytest.approx(r.error))
+        first += k
+    assert not labels and not stats
+    with pytest.raises(ValueError, match="distinct"):
+        ll.start_centroids(space, [(2, 42), (81, 42)])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +25,8 @@ PHRASES = 10
 FINE_CLUSTERS = 200
 SAMPLE_SIZE = 1000
 
-#: Starts of the stability report, and how many of them run at the same time.
+#: Starts of the stability report.
 SEEDS = range(42, 52)
-PARALLEL_RUNS = 4
 
 
 def cluster_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,26 +84,21 @@ def compare_cluster_modes(spark: SparkSession, tables_dir: str, k: int = library
 def cluster_seed_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten mode W runs from different starts, ranked by error, and how far each agrees with the best.
 
-    The runs share one vector space, and a few of them run at the same time.  Agreement is the
-    adjusted Rand index over the distinct members.
+    The runs go together, in one pass over the vectors a round.  Agreement is the adjusted Rand
+    index over the distinct members.
     """
     space = build_space(corpus.corpus(spark, tables_dir), "W", NUM_FEATURES)
-
-    def run(seed: int) -> tuple[int, float, DataFrame]:
-        state = corpus.run_state(spark, tables_dir, "W", seed=seed)
-        result = ll.lloyd(space, corpus.K, corpus.ITERATIONS, seed, state_dir=state)
-        error = result.stats.agg(F.sum("error")).first()[0]
-        return seed, float(error), result.assignments.select(F.lit(seed).alias("seed"), "member", "cluster")
-
-    with ThreadPoolExecutor(PARALLEL_RUNS) as pool:
-        runs = list(pool.map(run, SEEDS))
-    labels = workdir.materialize(reduce(DataFrame.unionByName, [r[2] for r in runs]), workdir.new_folder(spark, "seed-labels"))
-    order = rank_by_error({seed: error for seed, error, _ in runs})
+    result = corpus.several_runs(spark, tables_dir, space, [(corpus.K, seed) for seed in SEEDS])
+    seed_of = F.lit(SEEDS[0]) + F.floor(F.col("cluster") / corpus.K).cast("int")
+    labels = result.assignments.select(seed_of.alias("seed"), "member", "cluster", "sq_dist")
+    labels = workdir.materialize(labels, workdir.new_folder(spark, "seed-labels"))
+    runs = [tuple(r) for r in labels.groupBy("seed").agg(F.sum("sq_dist")).collect()]
+    order = rank_by_error(dict(runs))
     best = labels.where(F.col("seed") == order[0]).select("member", F.col("cluster").alias("best"))
     # at most k x k rows per seed
     met = labels.join(best, "member").groupBy("seed", "cluster", "best").agg(F.count(F.lit(1)).alias("n")).collect()
     counts = {seed: {(r.cluster, r.best): r.n for r in met if r.seed == seed} for seed in order}
-    rows = [(seed, order.index(seed) + 1, error, adjusted_rand_index(counts[seed])) for seed, error, _ in runs]
+    rows = [(seed, order.index(seed) + 1, error, adjusted_rand_index(counts[seed])) for seed, error in runs]
     return spark.createDataFrame(rows, "seed bigint, rank int, wsse double, agreement double")
 
 

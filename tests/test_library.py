@@ -5,7 +5,7 @@ import math
 import pytest
 
 from kluster.operators import library as lib
-from kluster.plans.library_jobs import library_run
+from kluster.plans.library_jobs import library_run, tfidf_vectors
 from kluster.sources.corpus import read_corpus_table, with_doc_ids
 
 
@@ -69,3 +69,11 @@ def test_well_separated_groups_are_recovered(spark):
     assert len({labels[i] for i in ids[:10]}) == 1
     assert len({labels[i] for i in ids[10:]}) == 1
     assert labels[ids[0]] != labels[ids[10]]
+
+
+def test_weights_stay_with_their_document(spark):
+    from helpers import corpus_of
+
+    weights = tfidf_vectors(corpus_of(spark, ["a b b", "b c", "d"])).weights
+    plan = weights.groupBy("doc_id").sum("weight")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan

@@ -1,13 +1,17 @@
 """Packed vectors: nearest centroids and the sums of a round, without Spark, and how rounds are planned."""
 
+from collections import Counter
+
+import bruteforce as bf
 import numpy as np
 import pyarrow as pa
 import pytest
 from helpers import corpus_of
 from pyspark.sql import functions as F
 
+from kluster.functions.text import bucket as hashed
 from kluster.operators import lloyd as ll
-from kluster.operators.packed import Centroid, Scorer, cluster_sums
+from kluster.operators.packed import Centroid, Scorer, cluster_sums, squeezed, unsqueezed
 from kluster.operators.vectors import build_space
 
 
@@ -49,3 +53,29 @@ def test_ids_can_be_text(spark):
     space = build_space(lines, "W")
     assigned = ll.assign(space, ll.seed_centroids(space, ll.init_centroids(space, 2)), 2).collect()
     assert {(r.member, r.sq_dist) for r in assigned} == {("review 1", 0.0), ("review 2", 0.0)}
+
+
+def test_texts_are_scored_where_they_lie(spark):
+    texts = ["a a b", "b", "", None, "c  c", "zz"]
+    documents = spark.createDataFrame([(i % 2, i, t) for i, t in enumerate(texts)], "shop int, id int, value string")
+    centroids = [{"a": 2.0, "b": 1.0}, {"b": 3.0}, {"c": 2.5}]
+    hashes = spark.createDataFrame([(w,) for w in ("a", "b", "c", "zz", "")], "w string").select("w", hashed("w"))
+    buckets = dict(map(tuple, hashes.collect()))
+    vectors = [{buckets[w]: v for w, v in c.items()} for c in centroids]
+    table = spark.createDataFrame([(c, b, v) for c, x in enumerate(vectors) for b, v in x.items()], "cluster int, bucket int, value double")
+    labels = ll.nearest_to_texts(documents, ["shop", "id"], table, 3)
+    plan = labels._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan and "Generate" not in plan
+    got = {r.id: (r.shop, r.cluster, pytest.approx(r.sq_dist)) for r in labels.collect()}
+    words = [Counter(buckets[w] for w in (t.split(" ") if t is not None else [])) for t in texts]
+    assert got == {i: (i % 2, *bf.nearest(w, vectors)) for i, w in enumerate(words)}
+
+
+def test_centroids_are_sent_compressed():
+    rng = np.random.default_rng(1)
+    bucket = rng.permutation(np.arange(0, 60000, 6, dtype=np.int32))
+    columns = [rng.integers(0, 5, len(bucket)).astype(np.int32), bucket, rng.integers(1, 4, len(bucket)).astype(float)]
+    batch = pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["cluster", "bucket", "total"])
+    (sent,) = next(squeezed([batch])).column("part").to_pylist()
+    assert len(sent) < batch.nbytes / 4
+    assert sorted(zip(*map(list, unsqueezed(sent)))) == sorted(zip(*map(list, columns)))

@@ -28,10 +28,8 @@ from pyspark.sql import functions as F
 
 from kluster import workdir
 from kluster.functions.text import NUM_FEATURES
-from kluster.operators import features as feat
 from kluster.operators import lloyd as ll
 from kluster.operators import reviews as rv
-from kluster.operators.vectors import wide_table_fits
 from kluster.sources.reviews import REVIEW_SCHEMA
 
 
@@ -146,10 +144,7 @@ def ingest_stream(spark: SparkSession, source: str, store: str, max_files_per_tr
 
 def label_documents(current_rows: DataFrame, centroids: DataFrame, k: int, num_features: int = NUM_FEATURES) -> DataFrame:
     """Cluster label of each current review that has more than 50 cleaned words."""
-    prepared = rv.prepare_corpus(current_rows)
-    counts = feat.term_counts(prepared, ["review_id"], "value", num_features)
-    vectors = counts.select("review_id", "bucket", F.col("count").cast("double").alias("val"))
-    return ll.nearest_centroids(vectors, prepared, "review_id", centroids, k, wide_table_fits(num_features, k))
+    return ll.nearest_to_texts(rv.prepare_corpus(current_rows), ["review_id"], centroids, k, num_features=num_features)
 
 
 def assign_stream(spark: SparkSession, source: str, store: str, centroids: DataFrame, k: int, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -130,3 +130,8 @@ def test_cluster_terms_by_month_equal_brute_force(spark, data_root):
         expected |= {(*key, i + 1): (w, len(members)) for i, (_, w) in enumerate(ranked)}
     got = review_jobs.review_cluster_terms_by_month(spark, tables).collect()
     assert {(str(r.month), r.cluster, r["rank"]): (r.term, r.reviews) for r in got} == expected
+
+
+def test_texts_are_cleaned_once(log):
+    plan = rv.prepare_corpus(rv.current_reviews(log))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("A-Za-z0-9_") == 1

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kluster.operators import reviews as rv
 from kluster.plans import review_jobs
-from kluster.sources.reviews import REVIEW_SCHEMA, read_reviews
+from kluster.sources.reviews import BUSINESS_SCHEMA, REVIEW_SCHEMA, read_reviews
 
 T0 = dt.datetime(2017, 3, 1, 12, 0, 0)
 
@@ -135,3 +135,13 @@ def test_cluster_terms_by_month_equal_brute_force(spark, data_root):
 def test_texts_are_cleaned_once(log):
     plan = rv.prepare_corpus(rv.current_reviews(log))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("A-Za-z0-9_") == 1
+
+
+def test_category_terms_hold_counts_per_category_only(spark, log, scratch):
+    log.write.parquet(f"{scratch}/reviews.parquet")
+    spark.createDataFrame([], BUSINESS_SCHEMA).write.parquet(f"{scratch}/businesses.parquet")
+    top = review_jobs.category_top_terms(spark, scratch)
+    plan = top._jdf.queryExecution().optimizedPlan().toString()
+    assert "review_id" not in plan and "business_id" not in plan
+    expected = [("unknown", i, word, pytest.approx(math.log(1.5))) for i, word in enumerate(["great", "meh", "pizza", "update"], 1)]
+    assert sorted(map(tuple, top.collect())) == expected

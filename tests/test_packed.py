@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kluster.functions.text import bucket as hashed
 from kluster.operators import lloyd as ll
-from kluster.operators.packed import Centroid, Scorer, cluster_sums, squeezed, unsqueezed
+from kluster.operators.packed import Centroid, Scorer, cluster_sums, count_words, squeezed, unsqueezed
 from kluster.operators.vectors import build_space
 
 
@@ -40,6 +40,16 @@ def test_sums_of_a_batch(block):
     assert got == {(0, -1): (2, 2.0, 0), (0, 3): (3, 0.0, 0), (0, 7): (1, 0.0, 0), (2, -1): (4, 0.0, 1)}
 
 
+def test_a_task_returns_one_row_per_cluster_and_bucket():
+    tokens = pa.RecordBatch.from_pydict({"lines": pa.array([1, 2]), "tokens": pa.array([[3, 5, 3], []], pa.list_(pa.int32()))})
+    (batch,) = count_words([tokens], 8)
+    now = Scorer([centroid({3: 2.0}), centroid({})], 8, 2)
+    (sums,) = cluster_sums([batch, batch.slice(1), batch], now, None, distinct=False)
+    got = {(r["cluster"], r["bucket"]): (r["s"], r["err"]) for r in sums.to_pylist()}
+    assert sums.num_rows == len(got)
+    assert got == {(0, -1): (2, 2.0), (0, 3): (4, 0.0), (0, 5): (2, 0.0), (1, -1): (6, 0.0)}
+
+
 def test_a_round_reads_one_row_per_member(spark):
     space = build_space(corpus_of(spark, ["a b c", "b c d", "c b a", ""]), "W")
     assert space.packed.count() == 3
